@@ -7,13 +7,19 @@ defaults, so it can be scheduled as is or called from another plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgelens import DEFAULT_AS_OF, DEFAULT_DAYS
+from forgelens.operators import compatibility as K
 from forgelens.operators import contributors as C
 from forgelens.operators import health as H
 from forgelens.operators import maintainers as M
+from forgelens.operators import profiles as Q_PROFILES
 from forgelens.operators import pulls as P
-from forgelens.session import prepare_session
+from forgelens.operators import quality as Q
+from forgelens.plans import report as R
+from forgelens.plans.snapshot import new_run_dir, publish
+from forgelens.session import output_dir, prepare_session
 from forgelens.sources.tables import Store
 
 
@@ -152,3 +158,167 @@ def health_radar(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFra
 
 def health_verdict(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
     return H.health_verdict(health_radar(spark, root, as_of, days))
+
+
+# Compatibility
+
+# Above this many repositories the feature table is not broadcast to every
+# profile partition; Spark's partitioned product is used instead.
+MAX_BROADCAST_REPOSITORIES = 200_000
+
+
+def repository_features(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
+    s = _store(spark, root)
+    return K.repository_features(s.repositories, s.commits, s.pull_requests, s.issues, s.reviews,
+                                 as_of, days)
+
+
+def _pairs(spark, root, as_of, days, profiles=None):
+    s = _store(spark, root)
+    features = repository_features(spark, root, as_of, days)
+    small = s.repositories.count() <= MAX_BROADCAST_REPOSITORIES
+    return K.profile_repository_pairs(profiles if profiles is not None else s.profiles, features,
+                                      broadcast_features=small)
+
+
+def score_tech_alignment(spark, root) -> DataFrame:
+    s = _store(spark, root)
+    features = s.repositories.select("repo_id", "primary_language")
+    small = s.repositories.count() <= MAX_BROADCAST_REPOSITORIES
+    return K.score_tech_alignment(K.profile_repository_pairs(s.profiles, features, broadcast_features=small))
+
+
+def score_community_fit(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
+    return K.score_community_fit(_pairs(spark, root, as_of, days))
+
+
+def score_entry_barrier(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
+    return K.score_entry_barrier(repository_features(spark, root, as_of, days))
+
+
+def score_time_commitment(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
+    return K.score_time_commitment(_pairs(spark, root, as_of, days))
+
+
+def compatibility_score(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
+    return K.compatibility_score(_pairs(spark, root, as_of, days))
+
+
+def compatibility_insights(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
+    return K.compatibility_insights(_pairs(spark, root, as_of, days))
+
+
+def profile_repo_comparison(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
+    return K.profile_repo_comparison(_pairs(spark, root, as_of, days))
+
+
+def compatibility_report(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS,
+                         out_dir: str | None = None) -> DataFrame:
+    """Reject empty-stack profiles to a side table, compute features once, write the report.
+
+    Returns the written report table.
+    """
+    s = _store(spark, root)
+    out = out_dir or output_dir(spark, "compatibility_report")
+    profiles = s.profiles
+    profiles.where(~K.has_stack(profiles)).write.mode("errorifexists").parquet(f"{out}/rejected_profiles")
+    features = repository_features(spark, root, as_of, days)
+    features.write.mode("errorifexists").parquet(f"{out}/repository_features")
+    stored = spark.read.parquet(f"{out}/repository_features")
+    small = s.repositories.count() <= MAX_BROADCAST_REPOSITORIES
+    pairs = K.profile_repository_pairs(profiles.where(K.has_stack(profiles)), stored, broadcast_features=small)
+    K.compatibility_report(pairs).write.mode("errorifexists").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
+def best_repositories_per_profile(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS, k=5) -> DataFrame:
+    s = _store(spark, root)
+    features = repository_features(spark, root, as_of, days)
+    return K.best_repositories_per_profile(s.profiles, features, s.repositories, k)
+
+
+def validate_profiles(spark, root, out_dir: str | None = None) -> DataFrame:
+    """Check every profile; write the invalid ones with their problems to a quarantine table."""
+    checked = Q_PROFILES.validate_profiles(_store(spark, root).profiles)
+    out = out_dir or output_dir(spark, "validate_profiles")
+    checked.where(~F.col("valid")).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return checked
+
+
+# Store hygiene
+
+def deduplicate_reviews(spark, root, out_dir: str | None = None) -> DataFrame:
+    """Collapse repeated review rows and write the cleaned table as a new snapshot."""
+    out = out_dir or output_dir(spark, "deduplicate_reviews")
+    run = new_run_dir(out)
+    deduped = Q.deduplicate_reviews(_store(spark, root).reviews)
+    deduped.write.mode("errorifexists").parquet(f"{run}/reviews_with_copies")
+    stored = spark.read.parquet(f"{run}/reviews_with_copies")
+    stored.drop("copies").write.mode("errorifexists").parquet(f"{run}/reviews.parquet")
+    publish(spark, out, run)
+    return stored
+
+
+def orphan_rows_report(spark, root) -> DataFrame:
+    s = _store(spark, root)
+    return Q.orphan_rows_report(s.repositories, s.commits, s.contributors, s.pull_requests, s.issues,
+                                s.reviews)
+
+
+# Reports
+
+def repository_health_report(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS,
+                             out_dir: str | None = None) -> DataFrame:
+    """All report sections for all repositories; section tables are written beside the summary."""
+    s = _store(spark, root)
+    out = out_dir or output_dir(spark, "repository_health_report")
+    report = R.repository_health_report(s.repositories, s.commits, s.pull_requests, s.issues, s.reviews,
+                                        as_of, days)
+    sections = {
+        "top_contributors": C.top_contributors(s.commits, as_of, days),
+        "contributor_retention": C.contributor_retention(s.commits),
+        "pr_size_analysis": P.pr_size_analysis(s.pull_requests),
+        "pr_weekly_activity": P.pr_weekly_activity(s.pull_requests, as_of, days),
+        "maintainer_activity": M.maintainer_activity(s.reviews, s.pull_requests, as_of, days),
+        "good_first_issues": H.good_first_issues(s.issues),
+        "weekly_activity_trend": H.weekly_activity_trend(s.commits, s.pull_requests, s.issues, as_of),
+    }
+    for name, df in sections.items():
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
+    report.write.mode("errorifexists").parquet(f"{out}/summary")
+    return spark.read.parquet(f"{out}/summary")
+
+
+def compare_repositories(spark, root, names=None, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
+    """Compare the listed repositories; by default those named in the sync requests."""
+    s = _store(spark, root)
+    if names is None:
+        listed = s.sync_requests.select(F.col("request_text").alias("name"))
+    elif isinstance(names, DataFrame):
+        listed = names
+    else:
+        listed = spark.createDataFrame([(n,) for n in names], "name string")
+    report = R.repository_health_report(s.repositories, s.commits, s.pull_requests, s.issues, s.reviews,
+                                        as_of, days)
+    return R.compare_repositories(listed, report)
+
+
+def export_health_reports(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS,
+                          out_dir: str | None = None) -> DataFrame:
+    """Write the report as CSV per owner into a new run folder, then publish it."""
+    s = _store(spark, root)
+    base = out_dir or output_dir(spark, "export_health_reports")
+    run = new_run_dir(base)
+    report = R.repository_health_report(s.repositories, s.commits, s.pull_requests, s.issues, s.reviews,
+                                        as_of, days)
+    report.write.mode("errorifexists").parquet(f"{run}/_report")
+    stored = spark.read.parquet(f"{run}/_report")
+    R.export_csv(stored, s.repositories, f"{run}/csv")
+    publish(spark, base, run)
+    return stored.select("repo_id", "full_name", "overall", "verdict")
+
+
+def health_history(spark, root, dates=None, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
+    s = _store(spark, root)
+    return R.health_history(s.repositories, s.commits, s.pull_requests, s.issues, s.reviews,
+                            dates or R.history_dates(as_of), days)
