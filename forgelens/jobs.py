@@ -13,14 +13,21 @@ from forgelens import DEFAULT_AS_OF, DEFAULT_DAYS
 from forgelens.operators import compatibility as K
 from forgelens.operators import contributors as C
 from forgelens.operators import health as H
+from forgelens.operators import likelihood as ML
+from forgelens.operators import load as L
 from forgelens.operators import maintainers as M
+from forgelens.operators import normalize as N
 from forgelens.operators import profiles as Q_PROFILES
 from forgelens.operators import pulls as P
 from forgelens.operators import quality as Q
+from forgelens.operators import sync as SY
 from forgelens.plans import report as R
 from forgelens.plans.snapshot import new_run_dir, publish
-from forgelens.session import output_dir, prepare_session
-from forgelens.sources.tables import Store
+from forgelens.session import checkpoint_root, output_dir, prepare_session
+from forgelens.sources import api_pages as A
+from forgelens.sources.tables import STORED_TABLES, Store, table_path
+from forgelens.streaming import ingest_stream as IS
+from forgelens.streaming import weekly_commits as WC
 
 
 def _store(spark: SparkSession, root: str) -> Store:
@@ -322,3 +329,167 @@ def health_history(spark, root, dates=None, as_of=DEFAULT_AS_OF, days=DEFAULT_DA
     s = _store(spark, root)
     return R.health_history(s.repositories, s.commits, s.pull_requests, s.issues, s.reviews,
                             dates or R.history_dates(as_of), days)
+
+
+# Landed pages and normalisation
+
+def scan_api_pages(spark, root) -> DataFrame:
+    return A.scan_api_pages(_store(spark, root).api_pages)
+
+
+def invalid_page_report(spark, root) -> DataFrame:
+    return A.invalid_page_report(_store(spark, root).api_pages)
+
+
+def scan_filtered(spark, root, since=None, state="all") -> DataFrame:
+    return A.scan_filtered(_store(spark, root).api_pages, since, state)
+
+
+def exclude_prs_from_issues(spark, root) -> DataFrame:
+    return A.exclude_prs_from_issues(_store(spark, root).api_pages)
+
+
+def attach_reviews(spark, root) -> DataFrame:
+    return A.attach_reviews(_store(spark, root).api_pages)
+
+
+def first_issue_response(spark, root) -> DataFrame:
+    return A.first_issue_response(_store(spark, root).api_pages)
+
+
+def normalize_repositories(spark, root, synced_at=None) -> DataFrame:
+    return N.normalize_repositories(_store(spark, root).api_pages, synced_at)
+
+
+def normalize_commits(spark, root) -> DataFrame:
+    return N.normalize_commits(_store(spark, root).api_pages)
+
+
+def normalize_pull_requests(spark, root) -> DataFrame:
+    return N.normalize_pull_requests(_store(spark, root).api_pages)
+
+
+def normalize_reviews(spark, root) -> DataFrame:
+    return N.normalize_reviews(_store(spark, root).api_pages)
+
+
+def normalize_issues(spark, root) -> DataFrame:
+    return N.normalize_issues(_store(spark, root).api_pages)
+
+
+def normalize_contributors(spark, root) -> DataFrame:
+    return N.normalize_contributors(_store(spark, root).api_pages)
+
+
+# Loading
+
+def write_snapshot(spark, tables: dict, base: str) -> str:
+    """Write every table to a new run folder, then publish it; returns the folder."""
+    run = new_run_dir(base)
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(table_path(run, name))
+    publish(spark, base, run)
+    return run
+
+
+def parsed_records(spark, api_pages: DataFrame) -> DataFrame:
+    """Parse the latest pages once and cut the lineage in the shared checkpoint folder."""
+    checkpoint_root(spark)
+    return A.page_records(api_pages).checkpoint(eager=True)
+
+
+def resolve_keys(spark, root) -> DataFrame:
+    s = _store(spark, root)
+    return L.resolve_keys(s.repositories, N.normalize_repositories(s.api_pages))
+
+
+def upsert_by_key(spark, root, out_dir: str | None = None) -> DataFrame:
+    """Merge the landed pull requests into the stored table; publish it as a new snapshot."""
+    s = _store(spark, root)
+    merged = L.upsert_pull_requests(s.pull_requests, s.repositories, s.api_pages)
+    run = write_snapshot(spark, {"pull_requests": merged}, out_dir or output_dir(spark, "upsert_by_key"))
+    return spark.read.parquet(table_path(run, "pull_requests"))
+
+
+def append_reviews(spark, root) -> DataFrame:
+    s = _store(spark, root)
+    return L.append_reviews(s.reviews, s.repositories, s.api_pages)
+
+
+def contributor_commit_span(spark, root) -> DataFrame:
+    s = _store(spark, root)
+    return L.contributor_commit_span(s.contributors, s.commits)
+
+
+def _stored_tables(s: Store) -> dict:
+    return {name: getattr(s, name) for name in STORED_TABLES}
+
+
+def ingest_repositories(spark, root, synced_at=None, out_dir: str | None = None) -> DataFrame:
+    """Load every landed repository into a new snapshot of the six tables.
+
+    Pages with a wrong-shaped body are written to ``invalid_pages`` beside the
+    snapshot. Returns the load report read back from the snapshot.
+    """
+    s = _store(spark, root)
+    base = out_dir or output_dir(spark, "ingest_repositories")
+    records = parsed_records(spark, s.api_pages)
+    tables, report = L.ingest(_stored_tables(s), records, synced_at)
+    tables = dict(tables)
+    tables["load_report"] = report
+    tables["invalid_pages"] = A.invalid_page_report(s.api_pages)
+    run = write_snapshot(spark, tables, base)
+    return spark.read.parquet(table_path(run, "load_report"))
+
+
+def repos_to_sync(spark, root, out_dir: str | None = None) -> DataFrame:
+    """Classify requests; write the distinct new (owner, name) pairs as the fetch work list."""
+    s = _store(spark, root)
+    classified = SY.repos_to_sync(s.sync_requests, s.repositories)
+    out = out_dir or output_dir(spark, "repos_to_sync")
+    SY.fetch_work_list(classified).write.mode("errorifexists").parquet(f"{out}/fetch_work_list")
+    return classified
+
+
+def sync_requested_repositories(spark, root, synced_at=None, out_dir: str | None = None) -> DataFrame:
+    """Serve the sync requests; landed new repositories are loaded into a new snapshot."""
+    s = _store(spark, root)
+    base = out_dir or output_dir(spark, "sync_requested_repositories")
+    result, tables, report = SY.sync_requested(s.sync_requests, _stored_tables(s), s.api_pages, synced_at,
+                                               prepare=lambda pages: parsed_records(spark, pages))
+    tables = dict(tables)
+    tables["load_report"] = report
+    tables["sync_results"] = result
+    run = write_snapshot(spark, tables, base)
+    return spark.read.parquet(table_path(run, "sync_results"))
+
+
+# Streaming
+
+def streaming_weekly_commits(spark, root, state_dir: str | None = None) -> DataFrame:
+    """Stream the commits table through the weekly counter and return the final counts."""
+    prepare_session(spark)
+    return WC.run_weekly_commits(spark, root, state_dir or output_dir(spark, "streaming_weekly_commits"),
+                                 file_glob="commits.parquet")
+
+
+def streaming_ingest(spark, root, state_dir: str | None = None, synced_at=None) -> DataFrame:
+    """Stream the landed pages into the store; report rows per landed repository and table."""
+    s = _store(spark, root)
+    store = IS.run_streaming_ingest(spark, root, _stored_tables(s),
+                                    state_dir or output_dir(spark, "streaming_ingest"),
+                                    file_glob="api_pages.parquet", synced_at=synced_at)
+    return IS.stored_rows_report(spark, store)
+
+
+# Prediction
+
+def pr_merge_likelihood(spark, root, out_dir: str | None = None) -> DataFrame:
+    """Score open pull requests; the held-out area under the ROC curve is written beside them."""
+    s = _store(spark, root)
+    scores, auc = ML.train_and_score(s.pull_requests)
+    out = out_dir or output_dir(spark, "pr_merge_likelihood")
+    scores.write.mode("errorifexists").parquet(f"{out}/scores")
+    spark.createDataFrame([("areaUnderROC", float(auc))], "metric string, value double") \
+        .write.mode("errorifexists").parquet(f"{out}/metrics")
+    return spark.read.parquet(f"{out}/scores")
