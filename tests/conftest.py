@@ -5,6 +5,7 @@ from forgelens.session import build_session
 
 
 def data_dir(sf: str = "sf0.01") -> str:
+    """A folder of test tables: ``sf0.001``, ``sf0.01``, ``sf0.1`` or the ``odd`` copy beside them."""
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 

@@ -10,9 +10,10 @@ from tests.oracle import compare
 NAMES = [n for n in available() if hasattr(jobs, n)]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name):
-    root = data_dir("sf0.01")
+def test_matches_reference_sql(spark, name, folder):
+    root = data_dir(folder)
     df = getattr(jobs, name)(spark, root)
     missing, extra = compare(df, root, name)
     assert not missing and not extra, (
