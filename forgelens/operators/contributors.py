@@ -16,8 +16,14 @@ from forgelens.functions.exprs import cutoff_ts, month_label, ratio_round, spine
 
 
 def distinct_commits(commits: DataFrame) -> DataFrame:
-    """Collapse repeated rows: rows equal in (repo_id, sha) are copies."""
-    return commits.dropDuplicates(["repo_id", "sha"])
+    """Collapse repeated rows: rows equal in (repo_id, sha) are copies.
+
+    Callers project the columns they need first; because copies are equal in
+    every column, a distinct over that projection is the same as keeping one
+    row per (repo_id, sha), and it plans as a hash aggregate keyed on all
+    projected columns (no sort, filters on them push below it).
+    """
+    return commits.distinct()
 
 
 def window_commits(commits: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -114,20 +120,25 @@ def author_window_counts(commits: DataFrame, as_of=DEFAULT_AS_OF, days: int = DE
 def bus_factor_stats(author_counts: DataFrame) -> DataFrame:
     """Bus factor per repository with activity, from per-author window counts.
 
+    ``author_counts`` may hold a NULL-author group: it is left out of the
+    shares but counted in ``window_commits``, so one aggregate feeds both.
     Shares are rounded to hundredths of a percent (basis points, as integers)
     before the running sum, so 50.00 is compared exactly. The window over a
     repository holds one row per author, never one per commit.
     """
-    authors = author_counts.where(F.col("author_username").isNotNull())
+    named = F.col("author_username").isNotNull()
     w_repo = Window.partitionBy("repo_id")
     w_run = w_repo.orderBy(F.desc("commits"), F.asc("author_username")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    shares = authors.withColumn("_total", F.sum("commits").over(w_repo)).withColumn(
-        "_bp", F.floor((F.col("commits") * 20000 + F.col("_total")) / (F.col("_total") * 2)).cast("long"))
-    running = shares.withColumn("_run", F.sum("_bp").over(w_run))
+    shares = author_counts.withColumn("_total", F.sum(F.when(named, F.col("commits"))).over(w_repo)).withColumn(
+        "_bp", F.when(named, F.floor((F.col("commits") * 20000 + F.col("_total")) / (F.col("_total") * 2)))
+        .cast("long"))
+    running = shares.withColumn("_run", F.sum(F.coalesce(F.col("_bp"), F.lit(0))).over(w_run))
     return running.groupBy("repo_id").agg(
-        F.least(F.count_if(F.col("_run") <= 5000) + 1, F.count(F.lit(1))).cast("long").alias("bus_factor"),
-        (F.max("_bp") / F.lit(100.0)).alias("top_contributor_share"))
+        F.least(F.count_if(named & (F.col("_run") <= 5000)) + 1, F.count("author_username"))
+        .cast("long").alias("bus_factor"),
+        (F.max("_bp") / F.lit(100.0)).alias("top_contributor_share"),
+        F.sum("commits").alias("window_commits"))
 
 
 def risk_band(bus: F.Column) -> F.Column:
@@ -137,7 +148,7 @@ def risk_band(bus: F.Column) -> F.Column:
 def bus_factor(repositories: DataFrame, commits: DataFrame, as_of=DEFAULT_AS_OF,
                days: int = DEFAULT_DAYS) -> DataFrame:
     """Authors needed to cover half of the recent commits, with top share and risk band."""
-    stats = bus_factor_stats(author_window_counts(commits, as_of, days))
+    stats = bus_factor_stats(author_window_counts(commits, as_of, days)).drop("window_commits")
     out = spine(repositories, stats, {"bus_factor": 0, "top_contributor_share": 0.0})
     return out.select("repo_id", F.col("bus_factor").cast("long"),
                       F.col("top_contributor_share").cast("double"),

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from forgelens import DEFAULT_AS_OF, DEFAULT_DAYS
 from forgelens.functions.exprs import ascii_lower, cutoff_ts, ratio_round, week_label
 from forgelens.operators.contributors import author_window_counts, bus_factor_stats, distinct_commits
-from forgelens.operators.maintainers import (coverage_tenths, first_review_stats, issue_window_stats,
-                                             responsiveness_columns)
+from forgelens.operators.maintainers import coverage_tenths, issue_window_stats, responsiveness_columns
 from forgelens.operators.pulls import pr_window_stats
 
 # Label fragments that mark a beginner issue in the health summary's count.
@@ -53,18 +52,17 @@ def community_health_summary(repositories: DataFrame, commits: DataFrame, prs: D
     ``with_parts`` also returns the unrounded parts other reports reuse
     (closed totals, bus-factor share, close rate inputs).
     """
-    pr_stats = pr_window_stats(prs, as_of, days)
-    iss_stats = issue_window_stats(issues, as_of, days)
-    rev_stats = first_review_stats(prs, reviews, as_of, days)
-    authors = author_window_counts(commits, as_of, days)
-    bus = bus_factor_stats(authors)
-    commit_total = authors.groupBy("repo_id").agg(F.sum("commits").alias("window_commits"))
-    hist = issue_history_stats(issues)
+    pr_stats = pr_window_stats(prs, as_of, days, reviews=reviews)
+    is_open = F.col("state") == "open"
+    iss_stats = issue_window_stats(issues, as_of, days, history=[
+        F.count_if(is_open).alias("open_issue_count"),
+        F.count_if(is_open & has_label_like(F.col("labels"), SUMMARY_BEGINNER_PATTERNS))
+        .alias("good_first_issues_count")])
+    bus = bus_factor_stats(author_window_counts(commits, as_of, days))
 
     base = (repositories.select("repo_id")
             .join(pr_stats, "repo_id", "left").join(iss_stats, "repo_id", "left")
-            .join(rev_stats, "repo_id", "left").join(bus, "repo_id", "left")
-            .join(commit_total, "repo_id", "left").join(hist, "repo_id", "left"))
+            .join(bus, "repo_id", "left"))
 
     def z(name):
         return F.coalesce(F.col(name), F.lit(0))

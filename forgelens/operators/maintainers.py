@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forgelens import DEFAULT_AS_OF, DEFAULT_DAYS
 from forgelens.functions.exprs import (cutoff_ts, exact_quantiles, histogram, ratio_round,
                                        secs_between, spine)
-from forgelens.operators.pulls import pr_window_stats, window_prs
+from forgelens.operators.pulls import first_review_times, pr_window_stats, window_prs
 
 
 def maintainer_activity(reviews: DataFrame, prs: DataFrame, as_of=DEFAULT_AS_OF,
@@ -69,19 +69,27 @@ def issue_response_histogram(issues: DataFrame, as_of=DEFAULT_AS_OF, days: int =
     return histogram(times, "repo_id", "response_time_hours", bins, "issue_count")
 
 
-def issue_window_stats(issues: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
-    """Per-repository counts over window issues, in one pass."""
+def issue_window_stats(issues: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS,
+                       history: list | None = None) -> DataFrame:
+    """Per-repository counts over window issues, in one pass.
+
+    ``history`` adds aggregates over all issues (not only the window); the
+    scan then reads every issue once instead of twice.
+    """
+    in_window = F.col("created_at") >= cutoff_ts(as_of, days)
     closed = F.col("state") == "closed"
-    closed_timed = closed & F.col("closed_at").isNotNull()
-    answered = F.col("response_at").isNotNull()
-    return window_issues(issues, as_of, days).groupBy("repo_id").agg(
-        F.count(F.lit(1)).alias("issues"),
-        F.count_if(closed).alias("closed"),
-        F.count_if(F.col("state") == "open").alias("open"),
+    closed_timed = in_window & closed & F.col("closed_at").isNotNull()
+    answered = in_window & F.col("response_at").isNotNull()
+    source = issues if history else window_issues(issues, as_of, days)
+    return source.groupBy("repo_id").agg(
+        F.count_if(in_window).alias("issues"),
+        F.count_if(in_window & closed).alias("closed"),
+        F.count_if(in_window & (F.col("state") == "open")).alias("open"),
         F.sum(F.when(closed_timed, secs_between(F.col("created_at"), F.col("closed_at")))).alias("close_secs"),
         F.count_if(closed_timed).alias("closed_timed"),
         F.sum(F.when(answered, secs_between(F.col("created_at"), F.col("response_at")))).alias("response_secs"),
-        F.count_if(answered).alias("answered"))
+        F.count_if(answered).alias("answered"),
+        *(history or []))
 
 
 def issue_close_rate(repositories: DataFrame, issues: DataFrame, as_of=DEFAULT_AS_OF,
@@ -119,8 +127,7 @@ def first_review_stats(prs: DataFrame, reviews: DataFrame, as_of=DEFAULT_AS_OF,
     Reviews are reduced to one earliest time per pull request before the join,
     and the join is on both ``repo_id`` and ``pr_number``.
     """
-    first = (reviews.where(F.col("submitted_at").isNotNull())
-             .groupBy("repo_id", "pr_number").agg(F.min("submitted_at").alias("_first")))
+    first = first_review_times(reviews)
     opened = window_prs(prs, as_of, days).select("repo_id", "pr_number", "created_at")
     joined = opened.join(first, ["repo_id", "pr_number"])
     return joined.groupBy("repo_id").agg(
@@ -165,10 +172,9 @@ def maintainer_responsiveness(repositories: DataFrame, issues: DataFrame, prs: D
                               days: int = DEFAULT_DAYS) -> DataFrame:
     """15-100 score from mean issue response, review coverage and time to first review."""
     iss = issue_window_stats(issues, as_of, days).select("repo_id", "response_secs", "answered")
-    cov = pr_window_stats(prs, as_of, days).select("repo_id", "prs", "reviewed_flag_prs")
-    rev = first_review_stats(prs, reviews, as_of, days)
-    base = repositories.select("repo_id").join(iss, "repo_id", "left").join(cov, "repo_id", "left") \
-        .join(rev, "repo_id", "left")
+    cov = pr_window_stats(prs, as_of, days, reviews=reviews).select(
+        "repo_id", "prs", "reviewed_flag_prs", "reviewed_prs", "first_review_secs")
+    base = repositories.select("repo_id").join(iss, "repo_id", "left").join(cov, "repo_id", "left")
     cols = responsiveness_columns(
         F.col("response_secs"), F.col("answered"),
         coverage_tenths(F.coalesce(F.col("prs"), F.lit(0)), F.coalesce(F.col("reviewed_flag_prs"), F.lit(0))),

@@ -25,14 +25,34 @@ def window_prs(prs: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) ->
     return prs.where(F.col("created_at") >= cutoff_ts(as_of, days))
 
 
-def pr_window_stats(prs: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
-    """Every per-repository count over the window's pull requests, in one pass."""
+def first_review_times(reviews: DataFrame) -> DataFrame:
+    """Earliest non-NULL review time per pull request (map-side combined)."""
+    return (reviews.where(F.col("submitted_at").isNotNull())
+            .groupBy("repo_id", "pr_number").agg(F.min("submitted_at").alias("_first")))
+
+
+def pr_window_stats(prs: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS,
+                    reviews: DataFrame | None = None) -> DataFrame:
+    """Every per-repository count over the window's pull requests, in one pass.
+
+    With ``reviews``, each window pull request is first given its earliest
+    review time, and the reviewed count and summed seconds to first review
+    come out of the same aggregate.
+    """
+    window = window_prs(prs, as_of, days)
+    extra = []
+    if reviews is not None:
+        window = window.join(first_review_times(reviews), ["repo_id", "pr_number"], "left")
+        reviewed = F.col("_first").isNotNull()
+        extra = [F.count_if(reviewed).alias("reviewed_prs"),
+                 F.sum(F.when(reviewed, secs_between(F.col("created_at"), F.col("_first"))))
+                 .alias("first_review_secs")]
     closed = F.col("state") == "closed"
     merged_timed = F.col("is_merged") & F.col("merged_at").isNotNull()
     secs = secs_between(F.col("created_at"), F.col("merged_at"))
     # merge_time_days rounded to 2 decimals, kept as integer hundredths
     day_hundredths = F.signum(secs) * F.floor((F.abs(secs) * 200 + 86400) / 172800)
-    return window_prs(prs, as_of, days).groupBy("repo_id").agg(
+    return window.groupBy("repo_id").agg(
         F.count(F.lit(1)).alias("prs"),
         F.count_if(closed).alias("closed_total"),
         F.count_if(closed & F.col("is_merged")).alias("closed_merged"),
@@ -41,6 +61,7 @@ def pr_window_stats(prs: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAY
         F.sum("comment_count").alias("comment_sum"),
         F.count("comment_count").alias("comment_n"),
         F.count_if(F.col("review_count") > 0).alias("reviewed_flag_prs"),
+        *extra,
     )
 
 
