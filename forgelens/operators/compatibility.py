@@ -116,6 +116,37 @@ def _lang() -> Column:
     return F.lower(F.coalesce(F.col("primary_language"), F.lit("")))
 
 
+def prepare_features(features: DataFrame) -> DataFrame:
+    """Repository-side values every pair reuses, computed once per repository.
+
+    The lower- and title-cased language, the entry-barrier result (it does not
+    depend on the profile) and the pull-request complexity band.
+    """
+    if "_lang" in features.columns:
+        return features
+    return features.select("*", *language_columns(), entry_barrier().alias("_entry"),
+                           complexity_column())
+
+
+def language_columns() -> list[Column]:
+    return [_lang().alias("_lang"), title_case(_lang()).alias("_lang_title")]
+
+
+def complexity_column() -> Column:
+    large = F.col("large_pr_pct")
+    return F.when(large > 50, "high").when(large > 25, "medium").otherwise("low").alias("_complexity")
+
+
+def prepare_profiles(profiles: DataFrame) -> DataFrame:
+    """Profile-side display values, computed once per profile rather than per pair."""
+    return profiles.select(
+        *PROFILE_COLUMNS, title_case(_experience()).alias("_exp_title"),
+        F.array_join(F.slice(_stack(), 1, 3), ", ").alias("_stack_shown"),
+        F.concat(_hours().cast("string"), F.lit(" hours/week")).alias("_hours_shown"),
+        F.array_join(F.coalesce(F.col("contribution_type"), F.array().cast("array<string>")), ", ")
+        .alias("_types_shown"))
+
+
 def _flag(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(False))
 
@@ -154,14 +185,20 @@ def stack_matches(stack: Column, lang: Column) -> Column:
     return F.coalesce(F.exists(stack, lambda t: lang.contains(F.lower(t))), F.lit(False))
 
 
-def tech_alignment() -> Column:
+def _tech_score() -> Column:
     stack = _stack()
-    lang = _lang()
     empty = F.size(stack) == 0
     bonus = F.least(F.size(stack), F.lit(2)) * 5
-    match = stack_matches(stack, lang)
-    shown = title_case(lang)
-    score = F.when(empty, F.lit(0)).when(match, F.lit(15) + bonus).otherwise(bonus)
+    match = stack_matches(stack, F.col("_lang"))
+    return F.when(empty, F.lit(0)).when(match, F.lit(15) + bonus).otherwise(bonus)
+
+
+def tech_alignment() -> Column:
+    stack = _stack()
+    empty = F.size(stack) == 0
+    match = stack_matches(stack, F.col("_lang"))
+    shown = F.col("_lang_title")
+    score = _tech_score()
     label = F.when(empty, F.lit(TECH_EMPTY[0])).when(match, F.lit(TECH_STRONG)).otherwise(F.lit(TECH_WEAK))
     detail = (F.when(empty, F.lit(TECH_EMPTY[1]))
               .when(match, F.concat(F.lit("Your "), shown, F.lit(" skills match the repo's primary language.")))
@@ -169,7 +206,7 @@ def tech_alignment() -> Column:
     return _dimension(score, label, detail)
 
 
-def community_fit() -> Column:
+def _community_score() -> Column:
     freq = F.col("commit_frequency_per_week")
     comments = F.col("pr_comment_avg")
     activity = F.when(_flag("prefers_active_community"),
@@ -181,8 +218,11 @@ def community_fit() -> Column:
                   .when(exp == "intermediate", F.when(F.col("merge_rate") > 60, 7).otherwise(0))
                   .when((F.col("merge_rate") > 70) & (F.col("good_first_issues_count") > 0), 7)
                   .otherwise(0))
-    score = F.least(activity + reviews + experience, F.lit(MAX_POINTS))
-    return _banded(score, COMMUNITY_BANDS)
+    return F.least(activity + reviews + experience, F.lit(MAX_POINTS))
+
+
+def community_fit() -> Column:
+    return _banded(_community_score(), COMMUNITY_BANDS)
 
 
 def entry_barrier() -> Column:
@@ -201,12 +241,11 @@ def _triple(t) -> tuple[Column, Column, Column]:
     return F.lit(t[0]), F.lit(t[1]), F.lit(t[2])
 
 
-def time_commitment() -> Column:
-    large = F.col("large_pr_pct")
-    complexity = F.when(large > 50, "high").when(large > 25, "medium").otherwise("low")
+def _time_parts(which=(0, 1, 2)) -> list[Column]:
+    complexity = F.col("_complexity")
     h = _hours()
     parts = []
-    for i in range(3):
+    for i in which:
         v = (F.when(F.col("closed_prs") == 0, _triple(TIME_UNKNOWN)[i])
              .when((h <= 5) & (complexity == "low"), _triple(TIME_UP_TO_5["low"])[i])
              .when((h <= 5) & (complexity == "medium"), _triple(TIME_UP_TO_5["medium"])[i])
@@ -215,7 +254,11 @@ def time_commitment() -> Column:
              .when(h <= 15, _triple(TIME_UP_TO_15["other"])[i])
              .otherwise(_triple(TIME_AMPLE)[i]))
         parts.append(v)
-    return _dimension(*parts)
+    return parts
+
+
+def time_commitment() -> Column:
+    return _dimension(*_time_parts())
 
 
 def grade_columns(total: Column) -> list[Column]:
@@ -266,7 +309,8 @@ def profile_repository_pairs(profiles: DataFrame, features: DataFrame, pairs: Da
     broadcast only when the caller has checked it is small
     (``broadcast_features``); otherwise Spark plans a partitioned product.
     """
-    prof = profiles.select(*PROFILE_COLUMNS)
+    prof = prepare_profiles(profiles)
+    features = prepare_features(features)
     if pairs is not None:
         return pairs.select("profile_id", "repo_id").join(prof, "profile_id").join(features, "repo_id")
     side = F.broadcast(features) if broadcast_features else features
@@ -276,7 +320,7 @@ def profile_repository_pairs(profiles: DataFrame, features: DataFrame, pairs: Da
 def scored_pairs(pairs: DataFrame) -> DataFrame:
     """All four dimension structs, total, grade and recommendation per pair."""
     dims = pairs.select("*", tech_alignment().alias("tech_alignment"), community_fit().alias("community_fit"),
-                        entry_barrier().alias("entry_barrier"), time_commitment().alias("time_commitment"))
+                        F.col("_entry").alias("entry_barrier"), time_commitment().alias("time_commitment"))
     total = (F.col("tech_alignment.score") + F.col("community_fit.score") + F.col("entry_barrier.score")
              + F.col("time_commitment.score"))
     return dims.select("*", total.cast("int").alias("total_score"), *grade_columns(total))
@@ -298,7 +342,8 @@ def score_community_fit(pairs: DataFrame) -> DataFrame:
 
 
 def score_entry_barrier(features: DataFrame) -> DataFrame:
-    return features.select("repo_id", entry_barrier().alias("d")).select("repo_id", *_dim_cols("d"))
+    return prepare_features(features).select("repo_id", F.col("_entry").alias("d")).select(
+        "repo_id", *_dim_cols("d"))
 
 
 def score_time_commitment(pairs: DataFrame) -> DataFrame:
@@ -307,13 +352,13 @@ def score_time_commitment(pairs: DataFrame) -> DataFrame:
 
 
 def compatibility_score(pairs: DataFrame) -> DataFrame:
-    s = scored_pairs(pairs)
-    return s.select("profile_id", "repo_id",
-                    F.col("tech_alignment.score").alias("tech_score"),
-                    F.col("community_fit.score").alias("community_score"),
-                    F.col("entry_barrier.score").alias("entry_score"),
-                    F.col("time_commitment.score").alias("time_score"),
-                    "total_score", "grade", "recommendation")
+    """Four scores, total, grade and recommendation; no label or detail text is built."""
+    scores = pairs.select(
+        "profile_id", "repo_id", _tech_score().cast("int").alias("tech_score"),
+        _community_score().cast("int").alias("community_score"),
+        F.col("_entry.score").alias("entry_score"), _time_parts((0,))[0].cast("int").alias("time_score"))
+    total = F.col("tech_score") + F.col("community_score") + F.col("entry_score") + F.col("time_score")
+    return scores.select("*", total.cast("int").alias("total_score"), *grade_columns(total))
 
 
 def compatibility_insights(pairs: DataFrame) -> DataFrame:
@@ -334,22 +379,21 @@ def match_tier(score: Column) -> Column:
 
 def profile_repo_comparison(pairs: DataFrame) -> DataFrame:
     """Four rows per pair: stack, experience, availability and contribution type."""
-    s = pairs.select("profile_id", "repo_id", "primary_language", "tech_stack", "experience_level",
-                     "weekly_hours_available", "contribution_type",
-                     tech_alignment().alias("t"), community_fit().alias("c"), time_commitment().alias("w"))
+    s = pairs.select("profile_id", "repo_id", "primary_language", "_exp_title", "_stack_shown",
+                     "_hours_shown", "_types_shown", _tech_score().alias("t_score"),
+                     _community_score().alias("c_score"), community_fit()["label"].alias("c_label"),
+                     *[c.alias(n) for c, n in zip(_time_parts((0, 1)), ("w_score", "w_label"))])
+
     def row(dimension, profile_value, repo_value, match):
         return F.struct(F.lit(dimension).alias("dimension"), profile_value.alias("profile_value"),
                         repo_value.alias("repo_value"), match.alias("match"))
 
     rows = F.array(
-        row("Tech Stack", F.array_join(F.slice(_stack(), 1, 3), ", "),
-            F.coalesce(F.col("primary_language"), F.lit("")), match_tier(F.col("t.score"))),
-        row("Experience Level", title_case(_experience()), F.col("c.label"), match_tier(F.col("c.score"))),
-        row("Weekly Availability", F.concat(_hours().cast("string"), F.lit(" hours/week")),
-            F.col("w.label"), match_tier(F.col("w.score"))),
-        row("Contribution Type",
-            F.array_join(F.coalesce(F.col("contribution_type"), F.array().cast("array<string>")), ", "),
-            F.lit("Code contributions"), F.lit("✓")),
+        row("Tech Stack", F.col("_stack_shown"), F.coalesce(F.col("primary_language"), F.lit("")),
+            match_tier(F.col("t_score"))),
+        row("Experience Level", F.col("_exp_title"), F.col("c_label"), match_tier(F.col("c_score"))),
+        row("Weekly Availability", F.col("_hours_shown"), F.col("w_label"), match_tier(F.col("w_score"))),
+        row("Contribution Type", F.col("_types_shown"), F.lit("Code contributions"), F.lit("✓")),
     )
     return s.select("profile_id", "repo_id", F.inline(rows))
 
@@ -403,6 +447,7 @@ def best_repositories_per_profile(profiles: DataFrame, features: DataFrame, repo
     language, not a product of entries and languages.
     """
     names = repositories.select("repo_id", "full_name")
+    features = prepare_features(features)
     feats = features.join(names, "repo_id")
     # Repository value per class: community + entry + time, with a representative profile row.
     per_class = feats.select("*", F.explode(_classes_literal()).alias("cls")).select(
@@ -415,8 +460,8 @@ def best_repositories_per_profile(profiles: DataFrame, features: DataFrame, repo
         rep_hours.alias("weekly_hours_available"), rep_exp.alias("experience_level"),
         *[c for c in features.columns if c not in ("repo_id", "primary_language")])
     valued = valued.select(
-        "repo_id", "full_name", "primary_language", *_CLASS_KEYS,
-        (community_fit()["score"] + entry_barrier()["score"] + time_commitment()["score"]).alias("base"))
+        "repo_id", "full_name", "primary_language", "_lang", *_CLASS_KEYS,
+        (_community_score() + F.col("_entry.score") + _time_parts((0,))[0]).alias("base"))
     order = [F.desc("base"), F.asc("full_name"), F.asc("repo_id")]
 
     top_any = (valued.withColumn("_r", F.row_number().over(Window.partitionBy(*_CLASS_KEYS).orderBy(*order)))
@@ -424,13 +469,13 @@ def best_repositories_per_profile(profiles: DataFrame, features: DataFrame, repo
 
     entries = (profiles.select(F.explode(_stack()).alias("t")).select(F.lower("t").alias("t"))
                .where(F.col("t").isNotNull()).distinct())
-    langs = features.select(_lang().alias("lang")).distinct()
+    langs = features.select(F.col("_lang").alias("lang")).distinct()
     # every substring of a language, the empty one included
     subs = langs.select("lang", F.explode(F.sequence(F.lit(0), F.length("lang"))).alias("i")).select(
         "lang", "i", F.explode(F.sequence(F.lit(0), F.length("lang") - F.col("i"))).alias("n")).select(
         "lang", F.substring(F.col("lang"), F.col("i") + 1, F.col("n")).alias("t")).distinct()
     lang_entry = subs.join(entries, "t")
-    matched = valued.withColumn("lang", _lang()).join(lang_entry, "lang")
+    matched = valued.withColumnRenamed("_lang", "lang").join(lang_entry, "lang")
     top_entry = (matched.withColumn("_r", F.row_number().over(
         Window.partitionBy(*_CLASS_KEYS, "t").orderBy(*order)))
         .where(F.col("_r") <= k).select(*_CLASS_KEYS, "t", "repo_id"))

@@ -78,19 +78,19 @@ def test_grades_at_thresholds(spark):
     (16, 60.0, 25), (None, 60.0, 8), (0, 30.0, 15), (168, 10.0, 25)])
 def test_time_commitment_matrix(spark, hours, large, want):
     df = spark.createDataFrame([(hours, large, 10)], "weekly_hours_available int, large_pr_pct double, closed_prs long")
-    assert df.select(K.time_commitment()["score"]).first()[0] == want
+    assert df.select("*", K.complexity_column()).select(K.time_commitment()["score"]).first()[0] == want
 
 
 def test_time_commitment_without_closed_prs(spark):
     df = spark.createDataFrame([(40, None, 0)], "weekly_hours_available int, large_pr_pct double, closed_prs long")
-    assert df.select(K.time_commitment()["label"]).first()[0] == "Unknown"
+    assert df.select("*", K.complexity_column()).select(K.time_commitment()["label"]).first()[0] == "Unknown"
 
 
 def test_tech_alignment_rules(spark):
     rows = [(["Java"], "JavaScript", 20), (["JavaScript"], "Java", 5), ([" python "], "Python", 5),
             ([], "Python", 0), (None, "Go", 0), (["go", "rust", "c"], None, 10), (["Go", "Rust"], "go", 25)]
     df = spark.createDataFrame([(a, b) for a, b, _ in rows], "tech_stack array<string>, primary_language string")
-    got = [r[0] for r in df.select(K.tech_alignment()["score"]).collect()]
+    got = [r[0] for r in df.select("*", *K.language_columns()).select(K.tech_alignment()["score"]).collect()]
     assert got == [w for _, _, w in rows]
 
 
