@@ -6,6 +6,8 @@ defaults, so it can be scheduled as is or called from another plan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -290,10 +292,8 @@ def repository_health_report(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS
         "good_first_issues": H.good_first_issues(s.issues),
         "weekly_activity_trend": H.weekly_activity_trend(s.commits, s.pull_requests, s.issues, as_of),
     }
-    for name, df in sections.items():
-        df.write.mode("errorifexists").parquet(f"{out}/{name}")
-    report.write.mode("errorifexists").parquet(f"{out}/summary")
-    return spark.read.parquet(f"{out}/summary")
+    write_tables({**sections, "summary": report}, out)
+    return spark.read.parquet(table_path(out, "summary"))
 
 
 def compare_repositories(spark, root, names=None, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
@@ -383,19 +383,41 @@ def normalize_contributors(spark, root) -> DataFrame:
 
 # Loading
 
+def write_tables(tables: dict, folder: str, parallel: int = 4) -> None:
+    """Write independent tables as concurrent Spark jobs; raise if any write fails."""
+    def write(item):
+        name, df = item
+        df.write.mode("errorifexists").parquet(table_path(folder, name))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        for _ in pool.map(write, tables.items()):
+            pass
+
+
 def write_snapshot(spark, tables: dict, base: str) -> str:
     """Write every table to a new run folder, then publish it; returns the folder."""
     run = new_run_dir(base)
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(table_path(run, name))
+    write_tables(tables, run)
     publish(spark, base, run)
     return run
 
 
-def parsed_records(spark, api_pages: DataFrame) -> DataFrame:
-    """Parse the latest pages once and cut the lineage in the shared checkpoint folder."""
+def materialized(spark, df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage in the shared checkpoint folder.
+
+    The rows are cached while the checkpoint is written, so they are computed
+    a single time; later readers use the checkpoint files, which survive the
+    loss of any executor.
+    """
     checkpoint_root(spark)
-    return A.page_records(api_pages).checkpoint(eager=True)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
+def parsed_records(spark, api_pages: DataFrame) -> DataFrame:
+    """Parse the latest pages once."""
+    return materialized(spark, A.page_records(api_pages))
 
 
 def resolve_keys(spark, root) -> DataFrame:
@@ -487,9 +509,9 @@ def streaming_ingest(spark, root, state_dir: str | None = None, synced_at=None)
 def pr_merge_likelihood(spark, root, out_dir: str | None = None) -> DataFrame:
     """Score open pull requests; the held-out area under the ROC curve is written beside them."""
     s = _store(spark, root)
-    scores, auc = ML.train_and_score(s.pull_requests)
     out = out_dir or output_dir(spark, "pr_merge_likelihood")
-    scores.write.mode("errorifexists").parquet(f"{out}/scores")
+    with ML.trained(s.pull_requests) as (scores, auc):
+        scores.write.mode("errorifexists").parquet(f"{out}/scores")
     spark.createDataFrame([("areaUnderROC", float(auc))], "metric string, value double") \
         .write.mode("errorifexists").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/scores")

@@ -9,12 +9,15 @@ or author holding a third of all pull requests never lands in one task.
 
 The model is Spark ML logistic regression. A fixed 20% of closed pull
 requests, chosen by a hash of ``(repo_id, pr_number)``, is held out to
-measure the area under the ROC curve of a model trained without them; the
-scores of open pull requests come from a model trained on every closed one.
+measure the area under the ROC curve of the model trained without them, and
+that model scores the open pull requests.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -103,18 +106,32 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[assembler, model])
 
 
-def train_and_score(prs: DataFrame, holdout_percent: int = 20) -> tuple[DataFrame, float]:
-    """Scores of open pull requests and the held-out area under the ROC curve."""
-    feats = merge_features(prs)
-    closed = feats.where(F.col("state") == "closed").withColumn("label", F.col("is_merged").cast("double"))
-    train = closed.where(~holdout_flag(closed, holdout_percent))
-    held = closed.where(holdout_flag(closed, holdout_percent))
-    eval_model = _pipeline().fit(train)
-    scored_held = eval_model.transform(held)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(scored_held)
-    final = _pipeline().fit(closed)
-    open_prs = feats.where(F.col("state") == "open")
-    scores = final.transform(open_prs).select(
-        "repo_id", "pr_number", vector_to_array("probability")[1].alias("merge_probability"))
-    return scores, auc
+@contextmanager
+def trained(prs: DataFrame, holdout_percent: int = 20):
+    """Fit once and yield (open pull-request scores, held-out area under the ROC curve).
+
+    The feature table is computed once and kept (memory and disk) while the
+    model trains, is evaluated and scores; it is released on exit. The model
+    is trained without the held-out rows, so the reported area is honest and
+    the same model scores the open pull requests.
+    """
+    feats = merge_features(prs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        closed = feats.where(F.col("state") == "closed").withColumn("label", F.col("is_merged").cast("double"))
+        train = closed.where(~holdout_flag(closed, holdout_percent))
+        held = closed.where(holdout_flag(closed, holdout_percent))
+        model = _pipeline().fit(train)
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+                                            metricName="areaUnderROC").evaluate(model.transform(held))
+        open_prs = feats.where(F.col("state") == "open")
+        scores = model.transform(open_prs).select(
+            "repo_id", "pr_number", vector_to_array("probability")[1].alias("merge_probability"))
+        yield scores, auc
+    finally:
+        feats.unpersist()
+
+
+def train_and_score(prs: DataFrame, holdout_percent: int = 20) -> tuple[list, float]:
+    """Collected scores and the held-out area, for small inputs and tests."""
+    with trained(prs, holdout_percent) as (scores, auc):
+        return scores.collect(), auc

@@ -118,14 +118,18 @@ TABLE_KEYS = {
 REPORTED = ("commits", "contributors", "pull_requests", "reviews", "issues")
 
 
-def ingest(stored: dict[str, DataFrame], api_pages: DataFrame, synced_at=None) -> tuple[dict, DataFrame]:
+def ingest(stored: dict[str, DataFrame], api_pages: DataFrame, synced_at=None,
+           materialize=None) -> tuple[dict, DataFrame]:
     """New contents of the six tables and the load report.
 
     ``stored`` maps table names to the current tables. Every path with a
     metadata object is loaded; its children take the repository id resolved
     by full_name. Rows of other repositories are left as they are.
+    ``materialize`` (for example a checkpoint) is applied once to each
+    normalised batch, which several tables and the report reuse.
     """
-    repos_batch = N.normalize_repositories(api_pages, synced_at)
+    keep = materialize or (lambda df: df)
+    repos_batch = keep(N.normalize_repositories(api_pages, synced_at))
     keys = resolve_keys(stored["repositories"], repos_batch)
     path_ids = repos_batch.select(*PATH, "full_name").join(keys.select("full_name", "repo_id"), "full_name")
 
@@ -139,12 +143,12 @@ def ingest(stored: dict[str, DataFrame], api_pages: DataFrame, synced_at=None) -
     new_tables = {"repositories": upsert(stored["repositories"].select(*repo_cols),
                                          repo_rows.select(*repo_cols), ["full_name"])}
 
-    landed_prs = N.normalize_pull_requests(api_pages, keep_order=True)
+    landed_prs = keep(N.normalize_pull_requests(api_pages, keep_order=True))
     batches = {
-        "commits": attach(N.normalize_commits(api_pages, keep_order=True)),
-        "contributors": attach(N.normalize_contributors(api_pages, keep_order=True)),
+        "commits": keep(attach(N.normalize_commits(api_pages, keep_order=True))),
+        "contributors": keep(attach(N.normalize_contributors(api_pages, keep_order=True))),
         "pull_requests": attach(landed_prs),
-        "issues": attach(N.normalize_issues(api_pages, keep_order=True)),
+        "issues": keep(attach(N.normalize_issues(api_pages, keep_order=True))),
     }
     order = ["repo_owner", "repo_name", "page", "position"]
     for name, key in TABLE_KEYS.items():
@@ -156,7 +160,7 @@ def ingest(stored: dict[str, DataFrame], api_pages: DataFrame, synced_at=None) -
         reduced = last_per_key(batch.select(*cols, *order), key, order).select(*cols)
         new_tables[name] = upsert(stored[name].select(*cols), reduced, key)
 
-    review_batch = attach(N.normalize_reviews(api_pages, landed_prs))
+    review_batch = keep(attach(N.normalize_reviews(api_pages, landed_prs)))
     review_cols = SCHEMAS["reviews"].fieldNames()
     new_tables["reviews"] = append_distinct(stored["reviews"].select(*review_cols), review_batch, review_cols)
 

@@ -39,7 +39,7 @@ def fetch_work_list(classified: DataFrame) -> DataFrame:
 
 
 def sync_requested(requests: DataFrame, stored: dict[str, DataFrame], api_pages: DataFrame,
-                   synced_at=None, prepare=None):
+                   synced_at=None, prepare=None, materialize=None):
     """Serve requests: load landed data of new repositories once, reuse stored ones.
 
     ``prepare`` may turn the selected pages into parsed records once (for
@@ -65,5 +65,5 @@ def sync_requested(requests: DataFrame, stored: dict[str, DataFrame], api_pages:
         status.alias("status"),
         F.when(F.col("status") == "cached", F.col("repo_id"))
         .when(status == "loaded", F.col("_lid")).alias("repo_id"))
-    tables, report = L.ingest(stored, pages, synced_at)
+    tables, report = L.ingest(stored, pages, synced_at, materialize=materialize)
     return result, tables, report

@@ -11,12 +11,12 @@ def test_auc_and_determinism(spark):
     prs = read_table(spark, data_dir("sf0.01"), "pull_requests")
     scores, auc = train_and_score(prs)
     assert auc >= 0.60
-    first = sorted(map(tuple, scores.collect()))
+    first = sorted(map(tuple, scores))
     assert len(first) == prs.where(F.col("state") == "open").count()
     assert all(0.0 <= p <= 1.0 for _, _, p in first)
     again, auc2 = train_and_score(prs)
     assert auc2 == auc
-    assert sorted(map(tuple, again.collect())) == first
+    assert sorted(map(tuple, again)) == first
 
 
 def test_features_use_only_earlier_months(spark):
