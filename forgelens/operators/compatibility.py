@@ -124,8 +124,12 @@ def prepare_features(features: DataFrame) -> DataFrame:
     """
     if "_lang" in features.columns:
         return features
-    return features.select("*", *language_columns(), entry_barrier().alias("_entry"),
-                           complexity_column())
+    extra = language_columns()
+    if "beginner_issue_rows" in features.columns:
+        extra.append(entry_barrier().alias("_entry"))
+    if "large_pr_pct" in features.columns:
+        extra.append(complexity_column())
+    return features.select("*", *extra)
 
 
 def language_columns() -> list[Column]:
