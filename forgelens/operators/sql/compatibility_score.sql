@@ -1,0 +1,47 @@
+-- Every profile with every repository: four 0-25 scores, total, grade and recommendation.
+-- uses: repository_features
+WITH pairs AS (
+  SELECT p.profile_id, f.*, coalesce(p.tech_stack, []) AS stack,
+         coalesce(p.prefers_active_community, false) AS active,
+         coalesce(p.comfortable_with_reviews, false) AS reviews_ok,
+         coalesce(p.experience_level, 'beginner') AS exp,
+         coalesce(p.weekly_hours_available, 5) AS hours,
+         lower(coalesce(f.primary_language, '')) AS lang
+  FROM profiles p CROSS JOIN repository_features f
+), s AS (
+  SELECT profile_id, repo_id,
+    CASE WHEN len(stack) = 0 THEN 0
+         WHEN len(list_filter(stack, lambda t: contains(lang, lower(t)))) > 0 THEN 15 + least(len(stack), 2) * 5
+         ELSE least(len(stack), 2) * 5 END AS tech_score,
+    least(CASE WHEN active THEN CASE WHEN commit_frequency_per_week > 50 THEN 10 WHEN commit_frequency_per_week > 20 THEN 7
+                                     WHEN commit_frequency_per_week > 5 THEN 4 ELSE 2 END ELSE 0 END
+        + CASE WHEN reviews_ok THEN CASE WHEN pr_comment_avg > 3 THEN 8 WHEN pr_comment_avg > 1 THEN 5 ELSE 3 END ELSE 0 END
+        + CASE WHEN exp = 'advanced' THEN CASE WHEN bus_factor <= 2 THEN 7 ELSE 0 END
+               WHEN exp = 'intermediate' THEN CASE WHEN merge_rate > 60 THEN 7 ELSE 0 END
+               WHEN merge_rate > 70 AND good_first_issues_count > 0 THEN 7 ELSE 0 END, 25) AS community_score,
+    least(CASE WHEN beginner_issue_rows >= 10 THEN 10 WHEN beginner_issue_rows >= 5 THEN 7
+               WHEN beginner_issue_rows >= 1 THEN 4 ELSE 0 END
+        + CASE WHEN first_time_merge_rate >= 70 THEN 10 WHEN first_time_merge_rate >= 50 THEN 7
+               WHEN first_time_merge_rate >= 30 THEN 4 ELSE 2 END
+        + CASE WHEN small_buckets = 0 THEN 0 WHEN small_pr_hours IS NULL THEN 1 WHEN small_pr_hours <= 48 THEN 5
+               WHEN small_pr_hours <= 168 THEN 3 ELSE 1 END, 25) AS entry_score,
+    CASE WHEN closed_prs = 0 THEN 15
+         WHEN hours <= 5 THEN CASE WHEN large_pr_pct > 50 THEN 8 WHEN large_pr_pct > 25 THEN 15 ELSE 25 END
+         WHEN hours <= 15 THEN CASE WHEN large_pr_pct > 50 THEN 18 WHEN large_pr_pct > 25 THEN 25 ELSE 18 END
+         ELSE 25 END AS time_score
+  FROM pairs
+)
+SELECT profile_id, repo_id, CAST(tech_score AS INTEGER) AS tech_score,
+       CAST(community_score AS INTEGER) AS community_score, CAST(entry_score AS INTEGER) AS entry_score,
+       CAST(time_score AS INTEGER) AS time_score,
+       CAST(tech_score + community_score + entry_score + time_score AS INTEGER) AS total_score,
+       CASE WHEN tech_score + community_score + entry_score + time_score >= 80 THEN 'A'
+            WHEN tech_score + community_score + entry_score + time_score >= 65 THEN 'B'
+            WHEN tech_score + community_score + entry_score + time_score >= 50 THEN 'C'
+            WHEN tech_score + community_score + entry_score + time_score >= 35 THEN 'D' ELSE 'F' END AS grade,
+       CASE WHEN tech_score + community_score + entry_score + time_score >= 80 THEN 'Excellent fit. Start contributing today!'
+            WHEN tech_score + community_score + entry_score + time_score >= 65 THEN 'Good fit. A few things to consider.'
+            WHEN tech_score + community_score + entry_score + time_score >= 50 THEN 'Moderate fit. Read the codebase first.'
+            WHEN tech_score + community_score + entry_score + time_score >= 35 THEN 'Challenging fit. Be prepared for friction.'
+            ELSE 'Poor fit. Consider a different repo.' END AS recommendation
+FROM s
