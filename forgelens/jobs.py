@@ -515,3 +515,8 @@ def pr_merge_likelihood(spark, root, out_dir: str | None = None) -> DataFrame:
     spark.createDataFrame([("areaUnderROC", float(auc))], "metric string, value double") \
         .write.mode("errorifexists").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/scores")
+
+
+def stale_pull_requests(spark, root, as_of=DEFAULT_AS_OF, min_age_days=30) -> DataFrame:
+    s = _store(spark, root)
+    return M.stale_pull_requests(s.pull_requests, s.reviews, as_of, min_age_days)

@@ -180,3 +180,22 @@ def maintainer_responsiveness(repositories: DataFrame, issues: DataFrame, prs: D
         coverage_tenths(F.coalesce(F.col("prs"), F.lit(0)), F.coalesce(F.col("reviewed_flag_prs"), F.lit(0))),
         F.col("first_review_secs"), F.col("reviewed_prs"))
     return base.select("repo_id", *cols)
+
+
+def stale_pull_requests(prs: DataFrame, reviews: DataFrame, as_of=DEFAULT_AS_OF,
+                        min_age_days: int = 30) -> DataFrame:
+    """Maintainer backlog: open pull requests opened before ``as_of - min_age_days``.
+
+    Per repository with at least one such pull request: how many there are,
+    how many never received a review with a submission time, and when the
+    oldest was opened. Reviews are reduced to one row per pull request before
+    the join.
+    """
+    reviewed = (reviews.where(F.col("submitted_at").isNotNull())
+                .select("repo_id", "pr_number").distinct().withColumn("_reviewed", F.lit(True)))
+    old = prs.where((F.col("state") == "open") & (F.col("created_at") < cutoff_ts(as_of, min_age_days)))
+    joined = old.select("repo_id", "pr_number", "created_at").join(reviewed, ["repo_id", "pr_number"], "left")
+    return joined.groupBy("repo_id").agg(
+        F.count(F.lit(1)).alias("stale_prs"),
+        F.count_if(F.col("_reviewed").isNull()).alias("unreviewed_stale_prs"),
+        F.min("created_at").alias("oldest_created_at"))

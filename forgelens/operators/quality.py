@@ -21,23 +21,25 @@ def orphan_rows_report(repositories: DataFrame, commits: DataFrame, contributors
                        prs: DataFrame, issues: DataFrame, reviews: DataFrame) -> DataFrame:
     """Rows whose parent row is missing, counted per table and repository.
 
-    Children are anti-joined to the parent keys; every row counts, repeats
-    included. Reviews need a pull request with the same number.
+    Every row counts, repeats included. Rows are first counted per parent key
+    (combined map-side), and only those counts are anti-joined to the parent
+    keys, so a repository holding a third of a table adds one row to the
+    join, not a third of the table. Reviews need a pull request with the
+    same number.
     """
     repo_ids = repositories.select("repo_id").distinct()
     parts = []
     for name, df in (("commits", commits), ("contributors", contributors), ("pull_requests", prs),
                      ("issues", issues)):
-        orphans = df.select("repo_id").join(repo_ids, "repo_id", "left_anti")
-        parts.append(orphans.groupBy("repo_id").agg(F.count(F.lit(1)).alias("orphan_rows"))
+        counts = df.groupBy("repo_id").agg(F.count(F.lit(1)).alias("orphan_rows"))
+        parts.append(counts.join(repo_ids, "repo_id", "left_anti")
                      .select(F.lit(name).alias("table_name"), "repo_id", "orphan_rows"))
     pr_keys = prs.select("repo_id", "pr_number").distinct()
-    rev = reviews.select("repo_id", "pr_number").join(
-        pr_keys, (reviews["repo_id"].eqNullSafe(pr_keys["repo_id"]))
-        & (reviews["pr_number"].eqNullSafe(pr_keys["pr_number"])), "left_anti")
-    parts.append(rev.groupBy("repo_id").agg(F.count(F.lit(1)).alias("orphan_rows"))
+    review_counts = reviews.groupBy("repo_id", "pr_number").agg(F.count(F.lit(1)).alias("n"))
+    missing = review_counts.join(pr_keys, ["repo_id", "pr_number"], "left_anti")
+    parts.append(missing.groupBy("repo_id").agg(F.sum("n").alias("orphan_rows"))
                  .select(F.lit("reviews").alias("table_name"), "repo_id", "orphan_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select("table_name", "repo_id", F.col("orphan_rows").cast("long"))
