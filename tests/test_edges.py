@@ -151,3 +151,24 @@ def test_approx_percentiles_within_rank_error(spark):
                 assert any(int(target) <= r <= int(target) + 1 for r in ranks), (repo, p)
             else:
                 assert min(abs(r - target) for r in ranks) <= 0.01 * n, (repo, p)
+
+
+def test_approx_issue_median_on_real_tables(spark):
+    import os
+
+    from forgelens.operators.maintainers import approx_issue_response_median, issue_response_times
+    from forgelens.sources.tables import read_table
+    issues = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "issues")
+    values = {}
+    for r in issue_response_times(issues).collect():
+        values.setdefault(r.repo_id, []).append(r.response_time_hours)
+    for r in approx_issue_response_median(issues).collect():
+        v = sorted(values[r.repo_id])
+        n = len(v)
+        assert r.answered_issues == n
+        ranks = [i for i, x in enumerate(v) if x == r.median_response_hours]
+        target = 0.5 * (n - 1)
+        if n <= 100:
+            assert any(int(target) <= i <= int(target) + 1 for i in ranks)
+        else:
+            assert min(abs(i - target) for i in ranks) <= 0.01 * n

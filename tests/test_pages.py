@@ -178,3 +178,24 @@ def test_tricky_details(spark):
     filtered = A.scan_filtered(df, since="2024-01-02T12:00:00", state="closed")
     ents = [(r.entity, r.position) for r in filtered.collect() if r.entity in ("commits", "pulls")]
     assert sorted(ents) == [("commits", 5), ("pulls", 0)]
+
+
+@pytest.mark.parametrize("since,state", [(None, "all"), ("2026-11-01T00:00:00", "open"), ("2026-12-10T00:00:00", "closed")])
+def test_scan_filtered_matches(pages, since, state):
+    df, recs = pages
+    since_ts = ref.parse_time(since + "Z") if since else None
+    want = []
+    for r in recs:
+        ent, e = r["entity"], r["elem"]
+        if ent in ("commits", "pulls", "issues"):
+            if not isinstance(e, dict):
+                continue
+            if ent == "commits" and since_ts is not None:
+                t = ref.parse_time(ref.get(e, "commit", "author", "date"))
+                if t is None or t < since_ts:
+                    continue
+            if ent in ("pulls", "issues") and state != "all" and ref.get(e, "state") != state:
+                continue
+        want.append(tuple(str(r[c]) for c in ref.KEY) + (r["position"],))
+    got = [tuple(str(g[c]) for c in ref.KEY) + (g["position"],) for g in spark_rows(A.scan_filtered(df, since, state))]
+    assert sorted(got) == sorted(want)
