@@ -199,3 +199,21 @@ def test_scan_filtered_matches(pages, since, state):
         want.append(tuple(str(r[c]) for c in ref.KEY) + (r["position"],))
     got = [tuple(str(g[c]) for c in ref.KEY) + (g["position"],) for g in spark_rows(A.scan_filtered(df, since, state))]
     assert sorted(got) == sorted(want)
+
+
+def test_optional_fetch_caps(spark):
+    # made-up pages for the test: four pull requests and three issues on one path
+    pulls = json.dumps([{"number": n, "state": s} for n, s in ((10, "closed"), (11, "closed"), (12, "open"),
+                                                                (13, "closed"))])
+    issues = json.dumps([{"number": n} for n in (20, 21, 22)])
+    rev = json.dumps([{"user": {"login": "r"}}])
+    com = json.dumps([{"created_at": "2024-01-01T00:00:00Z"}])
+    rows = [("o", "r", "pulls", None, 1, ts(2024, 3, 1), pulls), ("o", "r", "issues", None, 1, ts(2024, 3, 1), issues)]
+    rows += [("o", "r", "reviews", n, 1, ts(2024, 3, 1), rev) for n in (10, 11, 12, 13)]
+    rows += [("o", "r", "comments", n, 1, ts(2024, 3, 1), com) for n in (20, 21, 22)]
+    df = spark.createDataFrame(rows, API_PAGES)
+    capped = {r.pr_number: r.review_count for r in A.attach_reviews(df, pr_cap=2).collect()}
+    assert capped == {10: 1, 11: 1, 12: 1, 13: 0}
+    assert {r.pr_number: r.review_count for r in A.attach_reviews(df).collect()} == {10: 1, 11: 1, 12: 1, 13: 1}
+    firsts = {r.issue_number: r.response_at for r in A.first_issue_response(df, issue_cap=2).collect()}
+    assert firsts[20] is not None and firsts[21] is not None and firsts[22] is None
