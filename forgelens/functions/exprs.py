@@ -23,10 +23,15 @@ def _as_date(as_of) -> date:
 
 
 def cutoff_ts(as_of, days: int) -> Column:
-    """00:00 UTC of ``as_of`` minus ``days`` as a timestamp literal.
+    """00:00 UTC of ``as_of`` minus ``days`` as a timestamp.
 
-    Windows have no upper bound: later and future-dated rows count.
+    Windows have no upper bound: later and future-dated rows count. ``as_of``
+    is normally a date literal (the cutoff folds to a constant and reaches the
+    Parquet scan); it may also be a date column, when each row carries its own
+    analysis date.
     """
+    if isinstance(as_of, Column):
+        return F.to_timestamp(F.date_sub(as_of, int(days)))
     start = _as_date(as_of) - timedelta(days=int(days))
     return F.lit(datetime(start.year, start.month, start.day, tzinfo=timezone.utc))
 

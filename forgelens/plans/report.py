@@ -84,27 +84,46 @@ def history_dates(as_of=DEFAULT_AS_OF, points: int = 6, step_days: int = 30) ->
     return [(end - timedelta(days=step_days * i)).isoformat() for i in range(points - 1, -1, -1)]
 
 
+def _dated(df: DataFrame, time_col: str, dates: Column, days: int | None) -> DataFrame:
+    """Tag each row with every analysis date it belongs to and key it by (repo_id, as_of).
+
+    A row belongs to date ``d`` when it existed by the end of ``d``; with
+    ``days`` it must also fall inside that date's window, so a row joins at
+    most ``days / step + 1`` dates.
+    """
+    t = F.col(time_col)
+
+    def belongs(d):
+        cond = t < F.to_timestamp(F.date_add(d, 1))
+        if days is not None:
+            cond = cond & (t >= F.to_timestamp(F.date_sub(d, int(days))))
+        return cond
+    tagged = df.withColumn("_as_of", F.explode(F.filter(dates, belongs)))
+    return tagged.withColumn("repo_id", F.struct(F.col("repo_id").alias("id"), F.col("_as_of").alias("as_of"))) \
+        .drop("_as_of")
+
+
 def health_history(repositories: DataFrame, commits: DataFrame, prs: DataFrame, issues: DataFrame,
                    reviews: DataFrame, dates: list[str], days: int = DEFAULT_DAYS) -> DataFrame:
     """Health summary, radar and verdict of every repository as seen on each date.
 
     For each date the tables are cut to what existed by the end of that day
     (commits by author time, pull requests and issues by creation, reviews by
-    submission), so later activity does not leak into earlier points.
+    submission), so later activity does not leak into earlier points. All
+    dates are computed in one pass: each fact row is tagged with the dates it
+    counts for, and the repository key becomes (repo_id, as_of), so every
+    aggregate of the summary runs once for all dates.
     """
-    from datetime import datetime, timezone
-    parts = []
-    for d in dates:
-        day = date.fromisoformat(d) + timedelta(days=1)
-        end = F.lit(datetime(day.year, day.month, day.day, tzinfo=timezone.utc))
-        c = commits.where(F.col("committed_at") < end)
-        p = prs.where(F.col("created_at") < end)
-        i = issues.where(F.col("created_at") < end)
-        r = reviews.where(F.col("submitted_at").isNull() | (F.col("submitted_at") < end))
-        s = community_health_summary(repositories, c, p, i, r, d, days)
-        parts.append(s.select(F.lit(d).cast("date").alias("as_of"), "*", *radar_columns())
-                     .select("*", *verdict_columns()))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    date_array = F.array(*[F.lit(date.fromisoformat(d)) for d in dates])
+    spine = repositories.select("repo_id").withColumn("_as_of", F.explode(date_array)).select(
+        F.struct(F.col("repo_id").alias("id"), F.col("_as_of").alias("as_of")).alias("repo_id"))
+    summary = community_health_summary(
+        spine,
+        _dated(commits, "committed_at", date_array, days),
+        _dated(prs, "created_at", date_array, days),
+        _dated(issues, "created_at", date_array, None),
+        _dated(reviews, "submitted_at", date_array, None),
+        F.col("repo_id.as_of"), days)
+    out = summary.select(F.col("repo_id.as_of").alias("as_of"), F.col("repo_id.id").alias("repo_id"),
+                         *[c for c in summary.columns if c != "repo_id"])
+    return out.select("*", *radar_columns()).select("*", *verdict_columns())
