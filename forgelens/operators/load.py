@@ -65,10 +65,16 @@ def last_per_key(batch: DataFrame, keys: list[str], order: list[str]) -> DataFra
 
 
 def append_distinct(stored: DataFrame, batch: DataFrame, columns: list[str]) -> DataFrame:
-    """Add each distinct batch row unless an equal row (NULL equal to NULL) is stored."""
+    """Add each distinct batch row unless an equal row (NULL equal to NULL) is stored.
+
+    Stored rows are reduced to distinct values (combined map-side) before the
+    anti join, so a row repeated by many earlier reloads is shuffled once per
+    task, not once per copy. Every stored row, repeats included, is kept.
+    """
     fresh = batch.select(*columns).distinct()
-    cond = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(stored[c]) for c in columns])
-    new_rows = fresh.join(stored.select(*columns), cond, "left_anti")
+    seen = stored.select(*columns).distinct()
+    cond = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(seen[c]) for c in columns])
+    new_rows = fresh.join(seen, cond, "left_anti")
     return stored.select(*columns).unionByName(new_rows)
 
 

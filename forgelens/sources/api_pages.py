@@ -173,13 +173,17 @@ def exclude_prs_from_issues(api_pages: DataFrame) -> DataFrame:
 
 
 def _first_in_api_order(records: DataFrame, cap: int, keep_also: Column | None = None) -> DataFrame:
-    """Records among the first ``cap`` of their repository path in API order (plus ``keep_also``)."""
+    """Records among the first ``cap`` of their repository path in API order (plus ``keep_also``).
+
+    The cap is a plain top-k per path, which Spark limits on each task before
+    the shuffle, so a path with a third of all records ships only ``cap`` rows
+    per task; records kept by ``keep_also`` are added without ranking.
+    """
     order = Window.partitionBy(*PATH).orderBy("page", "position")
-    ranked = records.withColumn("_rank", F.row_number().over(order))
-    cond = F.col("_rank") <= cap
-    if keep_also is not None:
-        cond = cond | keep_also
-    return ranked.where(cond).drop("_rank")
+    first = records.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= cap).drop("_rank")
+    if keep_also is None:
+        return first
+    return first.unionByName(records.where(keep_also)).dropDuplicates([*PATH, "page", "position"])
 
 
 def attach_reviews(api_pages: DataFrame, pr_cap: int | None = None) -> DataFrame:
