@@ -217,3 +217,29 @@ def test_optional_fetch_caps(spark):
     assert {r.pr_number: r.review_count for r in A.attach_reviews(df).collect()} == {10: 1, 11: 1, 12: 1, 13: 1}
     firsts = {r.issue_number: r.response_at for r in A.first_issue_response(df, issue_cap=2).collect()}
     assert firsts[20] is not None and firsts[21] is not None and firsts[22] is None
+
+
+def test_landing_files_round_trip(spark, tmp_path):
+    from forgelens.sources.landing import read_landing, write_landing
+    df = tricky_pages(spark).where(F.col("fetched_at") == ts(2024, 3, 1))
+    # an owner made of digits with a leading zero must stay text
+    df = df.unionByName(spark.createDataFrame([("007", "x.y_z-1", "meta", None, 1, ts(2024, 3, 1), '{"name": "x"}')],
+                                              API_PAGES))
+    root = str(tmp_path / "landing")
+    write_landing(df, root)
+    back = read_landing(spark, root)
+    cols = ["repo_owner", "repo_name", "entity", "parent_number", "page"]
+    want = sorted((tuple(r[c] for c in cols), json.loads(r.body)) for r in df.collect() if _json_ok(r.body))
+    got = sorted((tuple(r[c] for c in cols), json.loads(r.body)) for r in back.collect() if _json_ok(r.body))
+    assert got == want
+    assert back.where(F.col("repo_owner") == "007").count() == 1
+    assert sorted(r.body for r in back.collect()) == sorted(r.body for r in df.collect())
+    assert back.where(F.col("fetched_at").isNull()).count() == 0
+
+
+def _json_ok(text):
+    try:
+        json.loads(text)
+        return True
+    except ValueError:
+        return False
