@@ -1,0 +1,20 @@
+-- Community fit of every profile with every repository, 0-25.
+-- uses: community_health_summary
+WITH s AS (
+  SELECT p.profile_id, h.repo_id, least(
+      CASE WHEN coalesce(p.prefers_active_community, false) THEN
+        CASE WHEN h.commit_frequency_per_week > 50 THEN 10 WHEN h.commit_frequency_per_week > 20 THEN 7
+             WHEN h.commit_frequency_per_week > 5 THEN 4 ELSE 2 END ELSE 0 END
+    + CASE WHEN coalesce(p.comfortable_with_reviews, false) THEN
+        CASE WHEN h.pr_comment_avg > 3 THEN 8 WHEN h.pr_comment_avg > 1 THEN 5 ELSE 3 END ELSE 0 END
+    + CASE WHEN coalesce(p.experience_level, 'beginner') = 'advanced' THEN CASE WHEN h.bus_factor <= 2 THEN 7 ELSE 0 END
+           WHEN coalesce(p.experience_level, 'beginner') = 'intermediate' THEN CASE WHEN h.merge_rate > 60 THEN 7 ELSE 0 END
+           WHEN h.merge_rate > 70 AND h.good_first_issues_count > 0 THEN 7 ELSE 0 END, 25) AS score
+  FROM profiles p CROSS JOIN community_health_summary h
+)
+SELECT profile_id, repo_id, CAST(score AS INTEGER) AS score, 25 AS max,
+       CASE WHEN score >= 20 THEN 'Excellent Fit' WHEN score >= 12 THEN 'Good Fit' ELSE 'Moderate Fit' END AS label,
+       CASE WHEN score >= 20 THEN 'Community culture aligns well with your preferences.'
+            WHEN score >= 12 THEN 'Community is reasonably aligned with your preferences.'
+            ELSE 'Some aspects of the community may not match your preferences.' END AS detail
+FROM s

@@ -1,0 +1,29 @@
+-- Time commitment fit of every profile with every repository, 0-25.
+-- uses: repository_features
+WITH s AS (
+  SELECT p.profile_id, f.repo_id, coalesce(p.weekly_hours_available, 5) AS h, f.closed_prs,
+         CASE WHEN f.large_pr_pct > 50 THEN 'high' WHEN f.large_pr_pct > 25 THEN 'medium' ELSE 'low' END AS cx
+  FROM profiles p CROSS JOIN repository_features f
+), t AS (
+  SELECT profile_id, repo_id,
+    CASE WHEN closed_prs = 0 THEN 'unknown'
+         WHEN h <= 5 THEN 'small_' || cx
+         WHEN h <= 15 THEN CASE WHEN cx = 'medium' THEN 'mid_medium' ELSE 'mid_other' END
+         ELSE 'ample' END AS k
+  FROM s
+)
+SELECT profile_id, repo_id,
+       CASE k WHEN 'unknown' THEN 15 WHEN 'small_low' THEN 25 WHEN 'small_medium' THEN 15 WHEN 'small_high' THEN 8
+              WHEN 'mid_medium' THEN 25 WHEN 'mid_other' THEN 18 ELSE 25 END AS score,
+       25 AS max,
+       CASE k WHEN 'unknown' THEN 'Unknown' WHEN 'small_low' THEN 'Perfect Match' WHEN 'small_medium' THEN 'Tight Fit'
+              WHEN 'small_high' THEN 'Time Mismatch' WHEN 'mid_medium' THEN 'Perfect Match'
+              WHEN 'mid_other' THEN 'Good Match' ELSE 'Ample Time' END AS label,
+       CASE k WHEN 'unknown' THEN 'Not enough data to assess time commitment.'
+              WHEN 'small_low' THEN 'PRs are small and fit your available time.'
+              WHEN 'small_medium' THEN 'PRs may require focused time blocks.'
+              WHEN 'small_high' THEN 'PRs are large and may exceed your availability.'
+              WHEN 'mid_medium' THEN 'PR complexity matches your availability.'
+              WHEN 'mid_other' THEN 'You have enough time for most PRs.'
+              ELSE 'You have plenty of time for any PR size.' END AS detail
+FROM t
