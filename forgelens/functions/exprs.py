@@ -123,47 +123,105 @@ def spine(repositories: DataFrame, per_repo: DataFrame, defaults: dict) -> DataF
     return joined.select(*cols)
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str,
-                    probs: dict[str, float], count_name: str = "n",
-                    midpoint_for_half: bool = False) -> DataFrame:
-    """Exact linearly interpolated quantiles per group.
+def _interpolate(name: str, frac: Fraction, a: Column, b: Column, r: Column, midpoint: bool) -> Column:
+    den = frac.denominator
+    if midpoint and frac == Fraction(1, 2):
+        interp = F.when(r == 0, a).otherwise((a + b) / F.lit(2.0))
+    else:
+        interp = F.when(r == 0, a).otherwise(a + (r / F.lit(float(den))) * (b - a))
+    return interp.cast("double").alias(name)
 
-    Values are first counted per (group, value) with map-side combining, so a
-    group with a third of all rows shuffles only its distinct values. A
-    running count ordered by value then locates ranks ``floor(p * (n - 1))``
-    and the next one; the fraction is computed from exact rationals.
-    ``midpoint_for_half`` returns ``(a + b) / 2`` for p = 0.5, the usual median.
+
+def _targets(n: Column, frac: Fraction) -> tuple[Column, Column]:
+    """Rank ``floor(p * (n - 1))`` and the remainder ``p * (n - 1) - rank`` scaled by the denominator."""
+    pos = (n - 1) * F.lit(frac.numerator)
+    return F.floor(pos / F.lit(frac.denominator)).cast("long"), F.pmod(pos, F.lit(frac.denominator))
+
+
+def _ranked_quantiles(counted: DataFrame, keys: list[str], value: str, probs: dict, count_name: str,
+                      midpoint: bool, offsets: DataFrame | None = None) -> DataFrame:
+    """Locate target ranks with a running count over (group, distinct value) rows.
+
+    ``offsets`` (keys, ``_n``, ``_before``) gives each group's total and the
+    number of values below the rows present, when only a band is ranked.
     """
-    keys = list(keys)
-    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_all = Window.partitionBy(*keys)
-    w_run = w_all.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counted
-              .withColumn("_n", F.sum("_c").over(w_all))
-              .withColumn("_hi", F.sum("_c").over(w_run))
-              .withColumn("_lo", F.col("_hi") - F.col("_c")))
+    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if offsets is None:
+        ranked = counted.withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))).withColumn(
+            "_before", F.lit(0).cast("long"))
+    else:
+        ranked = counted.join(offsets, keys)
+    ranked = ranked.withColumn("_hi", F.col("_before") + F.sum("_c").over(w_run)) \
+        .withColumn("_lo", F.col("_hi") - F.col("_c"))
     aggs = [F.first("_n").alias(count_name)]
     post = []
     for name, p in probs.items():
         frac = Fraction(str(p))
-        num, den = frac.numerator, frac.denominator
-        pos = (F.col("_n") - 1) * F.lit(num)
-        idx = F.floor(pos / F.lit(den)).cast("long")
-        idx_next = idx + 1
+        idx, rem = _targets(F.col("_n"), frac)
 
         def at(rank):
             return (F.col("_lo") <= rank) & (rank < F.col("_hi"))
 
-        aggs.append(F.max(F.when(at(idx), F.col(value))).alias(f"_{name}_a"))
-        aggs.append(F.max(F.when(at(idx_next), F.col(value))).alias(f"_{name}_b"))
-        aggs.append(F.max(F.pmod(pos, F.lit(den))).alias(f"_{name}_r"))
-        a, b, r = F.col(f"_{name}_a"), F.col(f"_{name}_b"), F.col(f"_{name}_r")
-        if midpoint_for_half and frac == Fraction(1, 2):
-            interp = F.when(r == 0, a).otherwise((a + b) / F.lit(2.0))
-        else:
-            interp = F.when(r == 0, a).otherwise(a + (r / F.lit(float(den))) * (b - a))
-        post.append(interp.cast("double").alias(name))
-    return ranked.groupBy(*keys).agg(*aggs).select(*keys, F.col(count_name), *post)
+        aggs += [F.max(F.when(at(idx), F.col(value))).alias(f"_{name}_a"),
+                 F.max(F.when(at(idx + 1), F.col(value))).alias(f"_{name}_b"),
+                 F.max(rem).alias(f"_{name}_r")]
+        post.append(_interpolate(name, frac, F.col(f"_{name}_a"), F.col(f"_{name}_b"), F.col(f"_{name}_r"),
+                                 midpoint))
+    out = ranked.groupBy(*keys).agg(*aggs)
+    complete = None
+    for name in probs:
+        ok = F.col(f"_{name}_a").isNotNull() & ((F.col(f"_{name}_r") == 0) | F.col(f"_{name}_b").isNotNull())
+        complete = ok if complete is None else complete & ok
+    return out.select(*keys, F.col(count_name), *post, complete.alias("_complete"))
+
+
+def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str,
+                    probs: dict[str, float], count_name: str = "n",
+                    midpoint_for_half: bool = False, accuracy: int = 10000) -> DataFrame:
+    """Exact linearly interpolated quantiles per group.
+
+    Values are first counted per (group, value) with map-side combining. A
+    mergeable quantile sketch (``percentile_approx``, rank error at most
+    ``n / accuracy``) then brackets each target rank ``floor(p * (n - 1))`` and
+    the next one, and only the distinct values inside those brackets are
+    ranked exactly, after counting how many values lie below each bracket.
+    So a group holding a third of all rows sorts a thin band, not all of its
+    values. Should a bracket ever miss its rank, that group is ranked in full.
+    ``midpoint_for_half`` returns ``(a + b) / 2`` for p = 0.5, the usual median.
+    """
+    keys = list(keys)
+    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    margin = 2.0 / accuracy
+    lows = sorted({max(0.0, float(p) - margin) for p in probs.values()})
+    highs = sorted({min(1.0, float(p) + margin) for p in probs.values()})
+    qs = lows + highs
+    sketch = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, qs, accuracy).alias("_q"))
+    # one band per probability: [sketch(p - margin), sketch(p + margin)]
+    bands = []
+    for p in probs.values():
+        lo_i = lows.index(max(0.0, float(p) - margin))
+        hi_i = len(lows) + highs.index(min(1.0, float(p) + margin))
+        bands.append(F.struct(F.col("_q")[lo_i].alias("lo"), F.col("_q")[hi_i].alias("hi")))
+    band_tab = sketch.select(*keys, "_n", F.explode(F.array(*bands)).alias("_band")).select(
+        *keys, "_n", F.col("_band.lo").alias("_blo"), F.col("_band.hi").alias("_bhi"))
+    # merge the bands of a group into one range; values below it are only counted
+    span = band_tab.groupBy(*keys).agg(F.first("_n").alias("_n"), F.min("_blo").alias("_blo"),
+                                       F.max("_bhi").alias("_bhi"))
+    tagged = counted.join(span, keys)
+    below = tagged.groupBy(*keys).agg(
+        F.first("_n").alias("_n"),
+        F.coalesce(F.sum(F.when(F.col(value) < F.col("_blo"), F.col("_c"))), F.lit(0)).cast("long")
+        .alias("_before"))
+    in_band = tagged.where((F.col(value) >= F.col("_blo")) & (F.col(value) <= F.col("_bhi"))).select(
+        *keys, value, "_c")
+    banded = _ranked_quantiles(in_band, keys, value, probs, count_name, midpoint_for_half, offsets=below)
+    good = banded.where(F.col("_complete"))
+    missed = below.select(*keys).join(good.select(*keys), keys, "left_anti")
+    full = _ranked_quantiles(counted.join(missed, keys, "left_semi"), keys, value, probs, count_name,
+                             midpoint_for_half)
+    cols = [*keys, count_name, *probs.keys()]
+    return good.select(*cols).unionByName(full.select(*cols))
 
 
 def histogram(values: DataFrame, key: str, value: str, bins: int, count_name: str) -> DataFrame:

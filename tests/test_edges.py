@@ -172,3 +172,25 @@ def test_approx_issue_median_on_real_tables(spark):
             assert any(int(target) <= i <= int(target) + 1 for i in ranks)
         else:
             assert min(abs(i - target) for i in ranks) <= 0.01 * n
+
+
+def test_exact_quantiles_large_skewed_group(spark):
+    rng = random.Random(11)
+    data = [(0, float(rng.choice([rng.randint(0, 100000), 42, 42, 7]) / 100)) for _ in range(30000)]
+    data += [(1, float(rng.randint(-500, 500))) for _ in range(997)] + [(2, 3.0)] * 5
+    df = spark.createDataFrame(data, "g long, v double")
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", {"med": 0.5, "p90": 0.9, "p1": 0.01}).collect()}
+    for g in (0, 1, 2):
+        vals = [v for k, v in data if k == g]
+        assert got[g].n == len(vals)
+        for name, p in (("med", 0.5), ("p90", 0.9), ("p1", 0.01)):
+            assert getattr(got[g], name) == pytest.approx(_brute_quantile(vals, p)), (g, name)
+
+
+def test_ranked_quantiles_flags_a_missed_band(spark):
+    from forgelens.functions.exprs import _ranked_quantiles
+    counted = spark.createDataFrame([(0, 5.0, 1), (0, 6.0, 1)], "g long, v double, _c long")
+    # the band holds ranks 3 and 4 of 10 values; the median needs ranks 4 and 5
+    offsets = spark.createDataFrame([(0, 10, 3)], "g long, _n long, _before long")
+    row = _ranked_quantiles(counted, ["g"], "v", {"med": 0.5}, "n", False, offsets=offsets).first()
+    assert row._complete is False
