@@ -177,20 +177,27 @@ def _ranked_quantiles(counted: DataFrame, keys: list[str], value: str, probs: di
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str,
                     probs: dict[str, float], count_name: str = "n",
-                    midpoint_for_half: bool = False, accuracy: int = 10000) -> DataFrame:
+                    midpoint_for_half: bool = False, banded: bool = False,
+                    accuracy: int = 10000) -> DataFrame:
     """Exact linearly interpolated quantiles per group.
 
-    Values are first counted per (group, value) with map-side combining. A
-    mergeable quantile sketch (``percentile_approx``, rank error at most
-    ``n / accuracy``) then brackets each target rank ``floor(p * (n - 1))`` and
-    the next one, and only the distinct values inside those brackets are
-    ranked exactly, after counting how many values lie below each bracket.
-    So a group holding a third of all rows sorts a thin band, not all of its
-    values. Should a bracket ever miss its rank, that group is ranked in full.
-    ``midpoint_for_half`` returns ``(a + b) / 2`` for p = 0.5, the usual median.
+    Values are first counted per (group, value) with map-side combining, then
+    a running count ordered by value locates ranks ``floor(p * (n - 1))`` and
+    the next one; fractions come from exact rationals. A group's distinct
+    values are ranked in one task.
+
+    ``banded`` is for groups too large for that: a mergeable quantile sketch
+    (``percentile_approx``, rank error at most ``n / accuracy``, a
+    deterministic bound) brackets each target rank, and only the distinct
+    values inside the brackets are ranked, after counting the values below
+    them. A bracket that missed its rank would fail the query rather than give
+    a wrong value. ``midpoint_for_half`` returns ``(a + b) / 2`` for p = 0.5.
     """
     keys = list(keys)
     counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    cols = [*keys, count_name, *probs.keys()]
+    if not banded:
+        return _ranked_quantiles(counted, keys, value, probs, count_name, midpoint_for_half).select(*cols)
     margin = 2.0 / accuracy
     lows = sorted({max(0.0, float(p) - margin) for p in probs.values()})
     highs = sorted({min(1.0, float(p) + margin) for p in probs.values()})
@@ -215,13 +222,10 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str,
         .alias("_before"))
     in_band = tagged.where((F.col(value) >= F.col("_blo")) & (F.col(value) <= F.col("_bhi"))).select(
         *keys, value, "_c")
-    banded = _ranked_quantiles(in_band, keys, value, probs, count_name, midpoint_for_half, offsets=below)
-    good = banded.where(F.col("_complete"))
-    missed = below.select(*keys).join(good.select(*keys), keys, "left_anti")
-    full = _ranked_quantiles(counted.join(missed, keys, "left_semi"), keys, value, probs, count_name,
-                             midpoint_for_half)
-    cols = [*keys, count_name, *probs.keys()]
-    return good.select(*cols).unionByName(full.select(*cols))
+    ranked = _ranked_quantiles(in_band, keys, value, probs, count_name, midpoint_for_half, offsets=below)
+    checked = F.when(F.col("_complete"), F.lit(True)).otherwise(
+        F.raise_error(F.lit("quantile band missed its target rank")))
+    return ranked.where(checked).select(*cols)
 
 
 def histogram(values: DataFrame, key: str, value: str, bins: int, count_name: str) -> DataFrame:

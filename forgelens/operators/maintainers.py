@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forgelens import DEFAULT_AS_OF, DEFAULT_DAYS
 from forgelens.functions.exprs import (cutoff_ts, exact_quantiles, histogram, ratio_round,
                                        secs_between, spine)
-from forgelens.operators.pulls import first_review_times, pr_window_stats, window_prs
+from forgelens.operators.pulls import first_review_times, pr_window_stats, use_banded_quantiles, window_prs
 
 
 def maintainer_activity(reviews: DataFrame, prs: DataFrame, as_of=DEFAULT_AS_OF,
@@ -44,12 +44,13 @@ def issue_response_times(issues: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEF
                            ratio_round(s, F.lit(3600), 2).alias("response_time_hours"))
 
 
-def issue_response_median(issues: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+def issue_response_median(issues: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS,
+                          banded: bool | None = None) -> DataFrame:
     """Exact median of rounded response hours; the mean of the middle two when even."""
     times = issue_response_times(issues, as_of, days).select("repo_id", "response_time_hours")
     q = exact_quantiles(times, ["repo_id"], "response_time_hours",
                         {"median_response_hours": 0.5}, count_name="answered_issues",
-                        midpoint_for_half=True)
+                        midpoint_for_half=True, banded=use_banded_quantiles(issues, banded))
     return q.select("repo_id", F.col("answered_issues").cast("long"), "median_response_hours")
 
 

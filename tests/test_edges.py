@@ -111,14 +111,15 @@ def _brute_quantile(values, p):
     return v[i] if f == 0 else v[i] + f * (v[i + 1] - v[i])
 
 
-def test_exact_quantiles_against_brute_force(spark):
+@pytest.mark.parametrize("banded", [False, True])
+def test_exact_quantiles_against_brute_force(spark, banded):
     rng = random.Random(7)
     data = []
     for g in range(6):
         n = rng.choice([1, 2, 3, 10, 57])
         data += [(g, float(rng.choice([rng.randint(-50, 500), 7]))) for _ in range(n)]
     df = spark.createDataFrame(data, "g long, v double")
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", {"med": 0.5, "p90": 0.9}).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", {"med": 0.5, "p90": 0.9}, banded=banded).collect()}
     for g in {d[0] for d in data}:
         vals = [v for k, v in data if k == g]
         assert got[g].n == len(vals)
@@ -174,12 +175,14 @@ def test_approx_issue_median_on_real_tables(spark):
             assert min(abs(i - target) for i in ranks) <= 0.01 * n
 
 
-def test_exact_quantiles_large_skewed_group(spark):
+@pytest.mark.parametrize("banded", [False, True])
+def test_exact_quantiles_large_skewed_group(spark, banded):
     rng = random.Random(11)
     data = [(0, float(rng.choice([rng.randint(0, 100000), 42, 42, 7]) / 100)) for _ in range(30000)]
     data += [(1, float(rng.randint(-500, 500))) for _ in range(997)] + [(2, 3.0)] * 5
     df = spark.createDataFrame(data, "g long, v double")
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", {"med": 0.5, "p90": 0.9, "p1": 0.01}).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", {"med": 0.5, "p90": 0.9, "p1": 0.01},
+                                           banded=banded).collect()}
     for g in (0, 1, 2):
         vals = [v for k, v in data if k == g]
         assert got[g].n == len(vals)

@@ -154,3 +154,11 @@ def test_compatibility(g):
     assert cmp_rows[(1, "Experience Level")]["profile_value"] == "Intermediate"
     assert cmp_rows[(1, "Weekly Availability")]["profile_value"] == "5 hours/week"
     assert cmp_rows[(2, "Tech Stack")]["repo_value"] == ""
+
+
+def test_banded_percentiles_match(g):
+    full = P.pr_merge_time_percentiles(g["pull_requests"], AS_OF, banded=False).collect()
+    band = P.pr_merge_time_percentiles(g["pull_requests"], AS_OF, banded=True).collect()
+    assert sorted(map(tuple, full)) == sorted(map(tuple, band))
+    med = M.issue_response_median(g["issues"], AS_OF, banded=True).collect()
+    assert [r.median_response_hours for r in med] == [12.0]
