@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Oracle SQL (DuckDB dialect) stating what each query returns.
 
 Each file computes one query over the tables registered as views under their
 own names. A file may start other queries' results as CTEs with a line

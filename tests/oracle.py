@@ -1,4 +1,4 @@
-"""Compare a Spark result with the DuckDB reference SQL over the same tables."""
+"""Compare a Spark result with DuckDB running the oracle SQL over the same tables."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from forgelens.operators import load as L
 from forgelens.operators import normalize as N
 from forgelens.operators import sync as SY
 from forgelens.sources.tables import STORED_TABLES, read_table
-from tests import pages_reference as ref
+from tests import pages_rules as ref
 from tests.conftest import data_dir
 
 

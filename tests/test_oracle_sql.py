@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB on that SQL."""
+"""Every query with oracle SQL returns the same rows as DuckDB running that SQL."""
 
 import pytest
 
@@ -12,7 +12,7 @@ NAMES = [n for n in available() if hasattr(jobs, n)]
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_oracle_sql(spark, name, folder):
     root = data_dir(folder)
     df = getattr(jobs, name)(spark, root)
     missing, extra = compare(df, root, name)

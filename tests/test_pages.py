@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forgelens.operators import normalize as N
 from forgelens.sources import api_pages as A
 from forgelens.sources.tables import API_PAGES, read_table
-from tests import pages_reference as ref
+from tests import pages_rules as ref
 from tests.conftest import data_dir
 
 
