@@ -20,6 +20,7 @@ from forgelens.streaming.sinks import read_current, versioned_writer
 
 COUNTS_SCHEMA = "repo_id bigint, week string, commit_count bigint"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 def weekly_commit_stream(commits: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def run_weekly_commits(spark: SparkSession, source_dir: str, state_dir: str,
     ``state_dir`` holds the stream checkpoint (progress and state) and the
     versioned result; rerunning with the same folder resumes where it stopped.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
+    # the dedup state holds every commit key; keep it in RocksDB unless the cluster chose a store
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, "", DEFAULT_STATE_STORE):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(COMMITS)
     if file_glob:

@@ -107,6 +107,7 @@ def test_reviews_append_without_duplicates(spark, store):
 
 
 def test_repos_to_sync(spark):
+    # made-up requests for the test, typed with padding, case changes and missing parts
     reqs = spark.createDataFrame([
         (1, datetime(2026, 12, 1, tzinfo=timezone.utc), "acme/widget"),
         (2, datetime(2026, 12, 1, tzinfo=timezone.utc), "  acme /\twidget \n"),

@@ -22,6 +22,7 @@ def ts(*a):
 
 
 def commit(repo, sha, when, author="a"):
+    """A made-up commit row for the test."""
     return (repo, sha, author, "e", "m", when, 1, 1, 2)
 
 
