@@ -241,8 +241,10 @@ def compatibility_report(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS,
 
 
 def best_repositories_per_profile(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS, k=5) -> DataFrame:
+    """Top ``k`` repositories per profile; the feature table (one row per repository) is
+    computed once and checkpointed, as three branches of the plan read it."""
     s = _store(spark, root)
-    features = repository_features(spark, root, as_of, days)
+    features = materialized(spark, K.prepare_features(repository_features(spark, root, as_of, days)))
     return K.best_repositories_per_profile(s.profiles, features, s.repositories, k)
 
 
