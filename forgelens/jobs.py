@@ -522,3 +522,7 @@ def pr_merge_likelihood(spark, root, out_dir: str | None = None) -> DataFrame:
 def stale_pull_requests(spark, root, as_of=DEFAULT_AS_OF, min_age_days=30) -> DataFrame:
     s = _store(spark, root)
     return M.stale_pull_requests(s.pull_requests, s.reviews, as_of, min_age_days)
+
+
+def contributor_churn(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return C.contributor_churn(_store(spark, root).commits, as_of)

@@ -8,6 +8,8 @@ partial (map-side) before they shuffle on their keys.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -153,3 +155,38 @@ def bus_factor(repositories: DataFrame, commits: DataFrame, as_of=DEFAULT_AS_OF,
     return out.select("repo_id", F.col("bus_factor").cast("long"),
                       F.col("top_contributor_share").cast("double"),
                       risk_band(F.col("bus_factor")).alias("risk"))
+
+
+def contributor_churn(commits: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Quarterly author churn per repository over all history.
+
+    Per repository and UTC quarter with at least one commit by a non-NULL
+    author: active authors, authors new in that quarter (first commit ever in
+    the repository), authors who return in the following quarter, and the
+    churned rest with their share (1 decimal). The quarter holding ``as_of``
+    and any later one have no complete following quarter yet, so their
+    returning and churned counts are NULL. Authors are reduced to one row per
+    (repository, author, quarter) first.
+    """
+    active = (commits.where(F.col("committed_at").isNotNull() & F.col("author_username").isNotNull())
+              .select("repo_id", "author_username",
+                      (F.year("committed_at") * 4 + F.quarter("committed_at") - 1).alias("q"))
+              .distinct())
+    w_author = Window.partitionBy("repo_id", "author_username").orderBy("q")
+    flagged = (active.withColumn("_next", F.lead("q").over(w_author))
+               .withColumn("_first", F.min("q").over(Window.partitionBy("repo_id", "author_username"))))
+    day = date.fromisoformat(str(as_of)[:10])
+    current_q = day.year * 4 + (day.month - 1) // 3
+    out = flagged.groupBy("repo_id", "q").agg(
+        F.count(F.lit(1)).alias("active_authors"),
+        F.count_if(F.col("q") == F.col("_first")).alias("new_authors"),
+        F.count_if(F.col("_next") == F.col("q") + 1).alias("_returning"))
+    open_quarter = F.col("q") >= F.lit(current_q)
+    returning = F.when(~open_quarter, F.col("_returning"))
+    churned = F.when(~open_quarter, F.col("active_authors") - F.col("_returning"))
+    return out.select(
+        "repo_id", F.format_string("%04d-Q%d", F.floor(F.col("q") / 4).cast("int"),
+                                   (F.pmod(F.col("q"), F.lit(4)) + 1).cast("int")).alias("quarter"),
+        F.col("active_authors").cast("long"), F.col("new_authors").cast("long"),
+        returning.cast("long").alias("returning_authors"), churned.cast("long").alias("churned_authors"),
+        ratio_round(churned * 100, F.col("active_authors"), 1).alias("churn_pct"))
