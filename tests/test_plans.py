@@ -17,6 +17,7 @@ ANALYTICS = [
     "weekly_activity_all_weeks", "health_radar", "health_verdict", "repository_features",
     "score_entry_barrier", "compatibility_score", "best_repositories_per_profile", "orphan_rows_report",
     "scan_api_pages", "normalize_commits", "normalize_pull_requests", "normalize_issues", "stale_pull_requests",
+    "contributor_churn", "health_history",
 ]
 
 
