@@ -43,15 +43,21 @@ def prepare_session(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints and job output.
 
-    Read from the session. Only when the session names none (a local test
-    run) is a fresh private folder created and registered.
+    Read from the session (``spark.checkpoint.dir``). Only a local-mode
+    session that names none gets a fresh private folder; on a cluster a
+    machine-local folder would not survive the loss of an executor, so the
+    setting is required there.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
+        if current:
+            spark.sparkContext.setCheckpointDir(current)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="forgelens-ckpt-")
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
