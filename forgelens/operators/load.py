@@ -103,7 +103,8 @@ def upsert_pull_requests(stored_prs: DataFrame, repositories: DataFrame, api_pag
     batch = last_per_key(batch.drop(*PATH), ["full_name", "pr_number"], ["page", "position"]) \
         .drop("page", "position")
     stored = with_full_name(stored_prs, repositories).drop("repo_id")
-    return upsert(stored, batch, ["full_name", "pr_number"])
+    cols = ["full_name"] + [c for c in stored.columns if c != "full_name"]
+    return upsert(stored.select(*cols), batch, ["full_name", "pr_number"])
 
 
 def append_reviews(stored_reviews: DataFrame, repositories: DataFrame, api_pages: DataFrame) -> DataFrame:
