@@ -130,8 +130,3 @@ def trained(prs: DataFrame, holdout_percent: int = 20):
     finally:
         feats.unpersist()
 
-
-def train_and_score(prs: DataFrame, holdout_percent: int = 20) -> tuple[list, float]:
-    """Collected scores and the held-out area, for small inputs and tests."""
-    with trained(prs, holdout_percent) as (scores, auc):
-        return scores.collect(), auc

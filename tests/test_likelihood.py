@@ -2,11 +2,16 @@
 
 from pyspark.sql import functions as F
 
-from forgelens.operators.likelihood import FEATURES, merge_features, train_and_score
+from forgelens.operators.likelihood import FEATURES, merge_features, trained
 from forgelens.sources.tables import read_table
 from tests.conftest import data_dir
 
 
+def train_and_score(prs):
+    with trained(prs) as (scores, auc):
+        return scores.collect(), auc
+
+
 def test_auc_and_determinism(spark):
     prs = read_table(spark, data_dir("sf0.01"), "pull_requests")
     scores, auc = train_and_score(prs)
