@@ -75,7 +75,9 @@ def repository_features(repositories: DataFrame, commits: DataFrame, prs: DataFr
                         issues: DataFrame, reviews: DataFrame, as_of=DEFAULT_AS_OF,
                         days: int = DEFAULT_DAYS, beginner_limit: int = 50) -> DataFrame:
     """Every repository-side value the four scores need, one row per repository."""
-    summary = community_health_summary(repositories, commits, prs, issues, reviews, as_of, days)
+    beginner = (F.col("state") == "open") & has_label_like(F.col("labels"), LISTING_BEGINNER_PATTERNS)
+    summary = community_health_summary(repositories, commits, prs, issues, reviews, as_of, days,
+                                       extra_issue_counts={"_cand": beginner})
     sizes = pr_size_analysis(prs)
     small = F.col("size_bucket").isin(SIZE_XS, SIZE_S)
     size_stats = sizes.groupBy("repo_id").agg(
@@ -84,12 +86,9 @@ def repository_features(repositories: DataFrame, commits: DataFrame, prs: DataFr
         F.sum("total_prs").cast("long").alias("closed_prs"),
         F.sum(F.when(F.col("size_bucket").isin(SIZE_L, SIZE_XL), F.col("total_prs"))).alias("_large"))
     firsts = first_pr_stats(prs)
-    beginner = issues.where((F.col("state") == "open")
-                            & has_label_like(F.col("labels"), LISTING_BEGINNER_PATTERNS)) \
-        .groupBy("repo_id").agg(F.count(F.lit(1)).alias("_cand"))
     out = (repositories.select("repo_id", "primary_language")
            .join(summary, "repo_id", "left").join(size_stats, "repo_id", "left")
-           .join(firsts, "repo_id", "left").join(beginner, "repo_id", "left"))
+           .join(firsts, "repo_id", "left"))
     first_rate = F.when(F.coalesce(F.col("first_time_pr_count"), F.lit(0)) > 0, F.floor(
         (F.col("_first_merged") * 2000 + F.col("first_time_pr_count")) / (F.col("first_time_pr_count") * 2))
         / F.lit(10.0)).otherwise(F.lit(0.0))

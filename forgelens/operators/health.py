@@ -46,18 +46,22 @@ def issue_history_stats(issues: DataFrame) -> DataFrame:
 
 def community_health_summary(repositories: DataFrame, commits: DataFrame, prs: DataFrame,
                              issues: DataFrame, reviews: DataFrame, as_of=DEFAULT_AS_OF,
-                             days: int = DEFAULT_DAYS, with_parts: bool = False) -> DataFrame:
+                             days: int = DEFAULT_DAYS, with_parts: bool = False,
+                             extra_issue_counts: dict | None = None) -> DataFrame:
     """Eight health signals per repository for the recent window.
 
     ``with_parts`` also returns the unrounded parts other reports reuse
     (closed totals, bus-factor share, close rate inputs).
+    ``extra_issue_counts`` maps output names to conditions over all issues;
+    they are counted in the same pass over the issues table.
     """
     pr_stats = pr_window_stats(prs, as_of, days, reviews=reviews)
     is_open = F.col("state") == "open"
+    extra = [F.count_if(cond).alias(name) for name, cond in (extra_issue_counts or {}).items()]
     iss_stats = issue_window_stats(issues, as_of, days, history=[
         F.count_if(is_open).alias("open_issue_count"),
         F.count_if(is_open & has_label_like(F.col("labels"), SUMMARY_BEGINNER_PATTERNS))
-        .alias("good_first_issues_count")])
+        .alias("good_first_issues_count"), *extra])
     bus = bus_factor_stats(author_window_counts(commits, as_of, days))
 
     base = (repositories.select("repo_id")
@@ -92,7 +96,8 @@ def community_health_summary(repositories: DataFrame, commits: DataFrame, prs: D
             F.coalesce(F.try_divide(z("closed") * F.lit(100.0), z("issues")), F.lit(0.0))
             .cast("double").alias("close_rate"),
         ]
-    return base.select("repo_id", *summary, *parts)
+    extra_cols = [F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in (extra_issue_counts or {})]
+    return base.select("repo_id", *summary, *parts, *extra_cols)
 
 
 def good_first_issues(issues: DataFrame, limit: int = 20) -> DataFrame:
