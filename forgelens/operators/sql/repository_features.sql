@@ -5,7 +5,7 @@ SELECT p.repo_id, p.primary_language, s.commit_frequency_per_week, s.pr_comment_
        least(coalesce(g.n, 0), 50) AS beginner_issue_rows,
        f.first_time_merge_rate,
        z.small_pr_hours, CAST(coalesce(z.small_buckets, 0) AS INTEGER) AS small_buckets,
-       coalesce(z.closed_prs, 0) AS closed_prs,
+       CAST(coalesce(z.closed_prs, 0) AS BIGINT) AS closed_prs,
        CASE WHEN coalesce(z.closed_prs, 0) > 0 THEN 100.0 * coalesce(z.large, 0) / z.closed_prs END AS large_pr_pct
 FROM repositories p
 JOIN community_health_summary s USING (repo_id)
