@@ -243,3 +243,20 @@ def _json_ok(text):
         return True
     except ValueError:
         return False
+
+
+def test_record_level_queries_match(pages):
+    df, recs = pages
+    issues = ref.true_issues(recs)
+    want = sorted((r["repo_owner"], r["repo_name"], r["page"], r["position"], ref.integer(r["elem"], "number"))
+                  for r in issues)
+    got = sorted(tuple(r) for r in A.exclude_prs_from_issues(df).collect())
+    assert got == want
+    counts = ref.review_counts(recs)
+    pulls = {(r["repo_owner"], r["repo_name"], ref.integer(r["elem"], "number")) for r in ref.objects(recs, "pulls")
+             if ref.integer(r["elem"], "number") is not None}
+    assert {tuple(r[:3]): r[3] for r in A.attach_reviews(df).collect()} == {k: counts.get(k, 0) for k in pulls}
+    firsts = ref.first_responses(recs)
+    numbers = {(r["repo_owner"], r["repo_name"], ref.integer(r["elem"], "number")) for r in issues
+               if ref.integer(r["elem"], "number") is not None}
+    assert {tuple(r[:3]): r[3] for r in A.first_issue_response(df).collect()} == {k: firsts.get(k) for k in numbers}
