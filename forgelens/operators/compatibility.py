@@ -486,6 +486,7 @@ def best_repositories_per_profile(profiles: DataFrame, features: DataFrame, repo
     prof = _profile_class(profiles.select(*PROFILE_COLUMNS))
     prof = prof.withColumn("prefers_active_community", _flag("prefers_active_community")) \
         .withColumn("comfortable_with_reviews", _flag("comfortable_with_reviews"))
+    # top_any holds at most 36 classes times k rows, whatever the data size
     by_class = prof.select("profile_id", *_CLASS_KEYS).join(F.broadcast(top_any), _CLASS_KEYS)
     by_entry = (prof.select("profile_id", *_CLASS_KEYS, F.explode(_stack()).alias("t"))
                 .select("profile_id", *_CLASS_KEYS, F.lower("t").alias("t"))
