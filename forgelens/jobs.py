@@ -25,7 +25,7 @@ from forgelens.operators import quality as Q
 from forgelens.operators import sync as SY
 from forgelens.plans import report as R
 from forgelens.plans.snapshot import new_run_dir, publish
-from forgelens.session import checkpoint_root, output_dir, prepare_session
+from forgelens.session import materialized, output_dir, prepare_session
 from forgelens.sources import api_pages as A
 from forgelens.sources.tables import STORED_TABLES, Store, table_path
 from forgelens.streaming import ingest_stream as IS
@@ -403,20 +403,6 @@ def write_snapshot(spark, tables: dict, base: str) -> str:
     return run
 
 
-def materialized(spark, df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage in the shared checkpoint folder.
-
-    The rows are cached while the checkpoint is written, so they are computed
-    a single time; later readers use the checkpoint files, which survive the
-    loss of any executor.
-    """
-    checkpoint_root(spark)
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
-
 def parsed_records(spark, api_pages: DataFrame) -> DataFrame:
     """Parse the latest pages once."""
     return materialized(spark, A.page_records(api_pages))

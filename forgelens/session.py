@@ -83,3 +83,17 @@ def is_local_path(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def materialized(spark: SparkSession, df):
+    """Compute ``df`` once and cut its lineage in the shared checkpoint folder.
+
+    The rows are cached while the checkpoint is written, so they are computed
+    a single time; later readers use the checkpoint files, which survive the
+    loss of any executor.
+    """
+    checkpoint_root(spark)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
