@@ -50,7 +50,7 @@ def period_schedule(weights: DataFrame, period: int = 1_000) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", weights: dict[str, float] | None = None,
-                block_rows: int = 16, period: int = 1_000, chunk_rows: int = 4_000) -> DataFrame:
+                block_rows: int = 16, period: int = 1_000, chunk_rows: int = 500) -> DataFrame:
     """Add ``mix_slot`` and ``mix_row``; sorted by them, the sources interleave at their weights.
 
     ``weights`` maps sources to relative weights; sources it doesn't name, and
