@@ -82,7 +82,8 @@ def with_next_document(docs: DataFrame, key: str, columns: list[str], block_rows
     follows its last row; so the texts move once and no task sees the whole
     order. There are at most ``max_blocks`` such copies, which bounds the table
     that is broadcast. Rows with a NULL key come last; repeated keys follow each
-    other. An empty table stays empty.
+    other. Columns that already have such a name are replaced. An empty table
+    stays empty.
     """
     place = F.col(key).cast("double")
     knots = sorted(set(docs.approxQuantile(key, [i / 64 for i in range(65)], 0.002)))
@@ -93,18 +94,20 @@ def with_next_document(docs: DataFrame, key: str, columns: list[str], block_rows
     inner = F.least(F.lit(steps - 1), F.floor(F.coalesce((place - low) / (high - low), F.lit(0.0)) * steps))
     block = F.when(place.isNull(), F.lit(-1)).otherwise(at * steps + F.greatest(F.lit(0), inner)).cast("long")
 
-    heads = docs.select(key, block.alias("block")).groupBy("block").agg(F.max(key).alias("head"))
+    heads = docs.select(F.col(key).alias("id"), block.alias("block")).groupBy("block").agg(F.max("id").alias("head"))
     order = Window.orderBy("block")
-    first = F.last("head").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    guests = heads.select(F.coalesce(F.lag("head").over(order), first).alias("head"), F.col("block").alias("guest_of"))
+    top = F.last("head").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    guests = heads.select(F.coalesce(F.lag("head").over(order), top).alias("_next_head"), F.col("block").alias("_next_of"))
     copies = F.array_compact(F.array(
         F.struct(block.alias("block"), F.lit(False).alias("guest")),
-        F.when(F.col("guest_of").isNotNull(), F.struct(F.col("guest_of").alias("block"), F.lit(True).alias("guest")))))
-    placed = docs.join(F.broadcast(guests), F.col(key).eqNullSafe(F.col("head")), "left") \
-        .select(*docs.columns, F.explode(copies).alias("_at")).select(*docs.columns, "_at.block", "_at.guest")
-    within = Window.partitionBy("block").orderBy("guest", F.desc_nulls_last(key))
-    following = [F.lead(c).over(within).alias(f"next_{c}") for c in columns]
-    return placed.select(*docs.columns, "guest", *following).where("not guest").drop("guest")
+        F.when(F.col("_next_of").isNotNull(), F.struct(F.col("_next_of").alias("block"), F.lit(True).alias("guest")))))
+    added = [f"next_{c}" for c in columns]
+    kept = [c for c in docs.columns if c not in added]
+    placed = docs.join(F.broadcast(guests), F.col(key).eqNullSafe(F.col("_next_head")), "left") \
+        .select(*kept, F.explode(copies).alias("_next_at"))
+    within = Window.partitionBy("_next_at.block").orderBy("_next_at.guest", F.desc_nulls_last(key))
+    following = [F.lead(c).over(within).alias(name) for c, name in zip(columns, added, strict=True)]
+    return placed.select("*", *following).where("not _next_at.guest").drop("_next_at")
 
 
 def edited_text(text: str, following: str) -> Column:

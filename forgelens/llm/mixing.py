@@ -57,7 +57,7 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", we
     all by default, get tempered ones. Every row is kept once. When a source
     runs out its slots stay empty and the others go on at their own weights.
     Within a source the order is random but the same on every run. NULL is a
-    source of its own. Existing columns stay; an empty table stays empty.
+    source of its own. Other columns stay; an empty table stays empty.
 
     The schedule holds one number per slot of the period and is broadcast. It
     suits up to some thousands of sources.
@@ -67,21 +67,22 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", we
     if weights:
         given = F.coalesce(*[F.when(F.col("source") == s, F.lit(float(w))) for s, w in weights.items()])
         scales = scales.withColumn("weight", F.coalesce(given, "weight"))
-    plan = period_schedule(scales, period).withColumnRenamed("source", "_source")
+    plan = period_schedule(scales, period).toDF("_mix_source", "_mix_period", "_mix_slots")
 
     # Rows are numbered within random chunks of a source, so a large source has many tasks.
     chunks = max(1, docs.count() // chunk_rows)
     order = F.xxhash64(F.lit("order within the source"), F.col(key))
-    chunked = docs.withColumn("_order", order).withColumn("_chunk", F.pmod("_order", F.lit(chunks)))
-    counts = docs.select(F.col(source).alias("_from"), F.pmod(order, F.lit(chunks)).alias("_part")) \
-        .groupBy("_from", "_part").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("_from").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_from", "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_start"))
-    number = F.row_number().over(Window.partitionBy(source, "_chunk").orderBy("_order", key))
-    numbered = chunked.withColumn("_number", number - 1).join(
-        starts, F.col(source).eqNullSafe(F.col("_from")) & (F.col("_chunk") == F.col("_part")))
-    at = F.col("_start") + F.col("_number")
-    block, blocks = F.floor(at / block_rows), F.size("slots")
-    slot = F.floor(block / blocks) * F.col("period") + F.get("slots", (block % blocks).cast("int"))
-    return numbered.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_source"))) \
-        .select(*docs.columns, slot.alias("mix_slot"), (at % block_rows).cast("int").alias("mix_row"))
+    chunked = docs.withColumn("_mix_order", order).withColumn("_mix_chunk", F.pmod("_mix_order", F.lit(chunks)))
+    counts = docs.select(F.col(source).alias("_mix_from"), F.pmod(order, F.lit(chunks)).alias("_mix_part")) \
+        .groupBy("_mix_from", "_mix_part").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("_mix_from").orderBy("_mix_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_mix_from", "_mix_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_mix_start"))
+    number = F.row_number().over(Window.partitionBy(source, "_mix_chunk").orderBy("_mix_order", key))
+    numbered = chunked.withColumn("_mix_number", number - 1).join(
+        starts, F.col(source).eqNullSafe(F.col("_mix_from")) & (F.col("_mix_chunk") == F.col("_mix_part")))
+    at = F.col("_mix_start") + F.col("_mix_number")
+    block, blocks = F.floor(at / block_rows), F.size("_mix_slots")
+    slot = F.floor(block / blocks) * F.col("_mix_period") + F.get("_mix_slots", (block % blocks).cast("int"))
+    kept = [c for c in docs.columns if c not in ("mix_slot", "mix_row")]
+    return numbered.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_mix_source"))) \
+        .select(*kept, slot.alias("mix_slot"), (at % block_rows).cast("int").alias("mix_row"))

@@ -103,9 +103,10 @@ def extend_ledger(versions: DataFrame, folder: str, ledger: DataFrame | None = N
 def findings_by_path(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Every version with ``content_id`` and the ``spans`` of its content (empty if clean).
 
-    The text column is dropped; all other columns stay.
+    The text column is dropped, columns named like the added ones are replaced,
+    and all others stay.
     """
-    paths = versions.withColumn("content_id", content_id()).drop("text")
+    paths = versions.drop("spans").withColumn("content_id", content_id()).drop("text")
     dirty = ledger.where((F.col("rules_version") == rules_version(rules)) & (F.size("spans") > 0)) \
         .select("content_id", "spans")
     return paths.join(dirty, "content_id", "left").withColumn("spans", F.coalesce("spans", F.expr(

@@ -88,5 +88,9 @@ class Encoder:
             rest = b"".join(map(self.words.__getitem__, words))
         except LookupError:  # runs of white space belong together
             head, *words = GAP.split(text)
-            rest = b"".join(map(self.words.__getitem__, words))
-        return np.array(self.encoding.encode_ordinary(head), dtype="<u4").tobytes() + rest
+            last = self._ids(" " + words.pop()) if words else b""  # may end in white space
+            rest = b"".join(map(self.words.__getitem__, words)) + last
+        return self._ids(head) + rest
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
