@@ -33,16 +33,6 @@ class LanguageModel:
     words: dict[str, np.ndarray]
     grams: dict[str, np.ndarray]
 
-    def score_unseen(self, word: str) -> np.ndarray:
-        """Mean log frequency of the word's longest known n-grams; zeros without any."""
-        padded = f" {word} "
-        for order in ORDERS:
-            text = padded if order > 1 else word
-            known = [self.grams[g] for i in range(len(text) - order + 1) if (g := text[i:i + order]) in self.grams]
-            if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages))
-
 
 def _log_frequencies(counts: pd.DataFrame, totals: pd.Series, languages: list[str]) -> dict[str, np.ndarray]:
     """Smoothed log frequency of each key in each language."""
@@ -101,33 +91,47 @@ class _Scorer:
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        self.base = len(model.words)
-        self.rows = np.zeros((self.base + REMEMBERED_WORDS, len(model.languages)))
-        for i, scores in enumerate(model.words.values()):
-            self.rows[i] = scores
+        self.grams = {gram: i for i, gram in enumerate(model.grams)}
+        self.gram_rows = np.array([*model.grams.values()]).reshape(len(model.grams), len(model.languages))
+        self.rows = np.zeros((len(model.words) + REMEMBERED_WORDS, len(model.languages)))
+        if model.words:
+            self.rows[:len(model.words)] = list(model.words.values())
         self.reset()
 
     def reset(self) -> None:
         self.index = {word: i for i, word in enumerate(self.model.words)}
 
-    def row(self, word: str) -> int:
-        if len(self.index) == len(self.rows):
-            self.reset()
-        i = self.index[word] = len(self.index)
-        self.rows[i] = self.model.score_unseen(word)
-        return i
+    def longest_grams(self, word: str) -> list[int]:
+        """Rows of the word's n-grams of the greatest length of which any is known."""
+        text, find = f" {word} ", self.grams.get
+        for order in ORDERS:
+            known = [i for at in range(len(text) - order + 1) if (i := find(text[at:at + order])) is not None]
+            if known:
+                return known
+        return []
+
+    def learn(self, words: list[str]) -> None:
+        """Score unseen words by the mean log frequency of their n-grams; 0 without any."""
+        grams = [self.longest_grams(w) for w in words]
+        first = len(self.index)
+        self.index.update(zip(words, range(first, first + len(words)), strict=True))
+        self.rows[first:first + len(words)] = 0
+        counts = np.array([len(g) for g in grams])
+        if counts.any():
+            sums = np.add.reduceat(self.gram_rows[[i for g in grams for i in g]], (counts.cumsum() - counts)[counts > 0])
+            self.rows[first + np.flatnonzero(counts)] = sums / counts[counts > 0, None]
 
     def totals(self, words: list[str]) -> np.ndarray:
-        total = np.zeros(len(self.model.languages))
-        counts = Counter(words)
+        """Sum of the scores of all words, repeats included."""
+        total, counts = np.zeros(len(self.model.languages)), Counter(words)
         keys = list(counts)
-        for at in range(0, len(keys), REMEMBERED_WORDS // 2):
+        for at in range(0, len(keys), REMEMBERED_WORDS // 2):  # very long texts in parts
             part = keys[at:at + REMEMBERED_WORDS // 2]
             if len(self.index) + len(part) > len(self.rows):
                 self.reset()
-            find = self.index.get
-            rows = [i if (i := find(w)) is not None else self.row(w) for w in part]
-            total += np.array([counts[w] for w in part], dtype=float) @ self.rows[rows]
+            if unseen := [w for w in part if w not in self.index]:
+                self.learn(unseen)
+            total += np.array([counts[w] for w in part], dtype=float) @ self.rows[[self.index[w] for w in part]]
         return total
 
     def predict(self, text: str | None) -> tuple[str, float]:
