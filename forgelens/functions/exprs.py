@@ -1,4 +1,4 @@
-"""Expression helpers: windows, week labels, exact rounding, ladders, quantiles.
+"""Expression helpers: windows, week labels, exact rounding, quantiles.
 
 All helpers build JVM-side Column expressions, so plans stay inside
 whole-stage code generation; nothing here evaluates rows in Python.
@@ -72,24 +72,6 @@ def ratio_round(num: Column, den: Column, digits: int) -> Column:
     return F.when(d > 0, value.cast("double"))
 
 
-def round_half_away(x: Column, digits: int) -> Column:
-    """Round a double half away from zero, as Python's decimal ROUND_HALF_UP."""
-    scale = float(10 ** digits)
-    return (F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)).cast("double")
-
-
-def ladder(value: Column, steps: Sequence[tuple], default, op: str = "<") -> Column:
-    """First matching threshold wins: ``[(t1, out1), (t2, out2)]`` and a default."""
-    ops = {"<": lambda a, b: a < b, "<=": lambda a, b: a <= b,
-           ">": lambda a, b: a > b, ">=": lambda a, b: a >= b}
-    cmp = ops[op]
-    expr = None
-    for threshold, out in steps:
-        cond = cmp(value, F.lit(threshold))
-        expr = F.when(cond, F.lit(out)) if expr is None else expr.when(cond, F.lit(out))
-    return expr.otherwise(F.lit(default))
-
-
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
@@ -138,23 +120,23 @@ def _targets(n: Column, frac: Fraction) -> tuple[Column, Column]:
     return F.floor(pos / F.lit(frac.denominator)).cast("long"), F.pmod(pos, F.lit(frac.denominator))
 
 
-def _ranked_quantiles(counted: DataFrame, keys: list[str], value: str, probs: dict, count_name: str,
-                      midpoint: bool, offsets: DataFrame | None = None) -> DataFrame:
-    """Locate target ranks with a running count over (group, distinct value) rows.
+def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str,
+                    probs: dict[str, float], count_name: str = "n",
+                    midpoint_for_half: bool = False) -> DataFrame:
+    """Exact linearly interpolated quantiles per group.
 
-    ``offsets`` (keys, ``_n``, ``_before``) gives each group's total and the
-    number of values below the rows present, when only a band is ranked.
+    Values are first counted per (group, value) with map-side combining, then
+    a running count ordered by value locates ranks ``floor(p * (n - 1))`` and
+    the next one; fractions come from exact rationals. A group's distinct
+    values are ranked in one task, so values should be rounded.
+    ``midpoint_for_half`` returns ``(a + b) / 2`` for p = 0.5.
     """
-    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if offsets is None:
-        ranked = counted.withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))).withColumn(
-            "_before", F.lit(0).cast("long"))
-    else:
-        ranked = counted.join(offsets, keys)
-    ranked = ranked.withColumn("_hi", F.col("_before") + F.sum("_c").over(w_run)) \
-        .withColumn("_lo", F.col("_hi") - F.col("_c"))
-    aggs = [F.first("_n").alias(count_name)]
-    post = []
+    keys = list(keys)
+    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))) \
+        .withColumn("_hi", F.sum("_c").over(running)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    aggs, post = [F.first("_n").alias(count_name)], []
     for name, p in probs.items():
         frac = Fraction(str(p))
         idx, rem = _targets(F.col("_n"), frac)
@@ -166,66 +148,8 @@ def _ranked_quantiles(counted: DataFrame, keys: list[str], value: str, probs: di
                  F.max(F.when(at(idx + 1), F.col(value))).alias(f"_{name}_b"),
                  F.max(rem).alias(f"_{name}_r")]
         post.append(_interpolate(name, frac, F.col(f"_{name}_a"), F.col(f"_{name}_b"), F.col(f"_{name}_r"),
-                                 midpoint))
-    out = ranked.groupBy(*keys).agg(*aggs)
-    complete = None
-    for name in probs:
-        ok = F.col(f"_{name}_a").isNotNull() & ((F.col(f"_{name}_r") == 0) | F.col(f"_{name}_b").isNotNull())
-        complete = ok if complete is None else complete & ok
-    return out.select(*keys, F.col(count_name), *post, complete.alias("_complete"))
-
-
-def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str,
-                    probs: dict[str, float], count_name: str = "n",
-                    midpoint_for_half: bool = False, banded: bool = False,
-                    accuracy: int = 10000) -> DataFrame:
-    """Exact linearly interpolated quantiles per group.
-
-    Values are first counted per (group, value) with map-side combining, then
-    a running count ordered by value locates ranks ``floor(p * (n - 1))`` and
-    the next one; fractions come from exact rationals. A group's distinct
-    values are ranked in one task.
-
-    ``banded`` is for groups too large for that: a mergeable quantile sketch
-    (``percentile_approx``, rank error at most ``n / accuracy``, a
-    deterministic bound) brackets each target rank, and only the distinct
-    values inside the brackets are ranked, after counting the values below
-    them. A bracket that missed its rank would fail the query rather than give
-    a wrong value. ``midpoint_for_half`` returns ``(a + b) / 2`` for p = 0.5.
-    """
-    keys = list(keys)
-    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    cols = [*keys, count_name, *probs.keys()]
-    if not banded:
-        return _ranked_quantiles(counted, keys, value, probs, count_name, midpoint_for_half).select(*cols)
-    margin = 2.0 / accuracy
-    lows = sorted({max(0.0, float(p) - margin) for p in probs.values()})
-    highs = sorted({min(1.0, float(p) + margin) for p in probs.values()})
-    qs = lows + highs
-    sketch = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, qs, accuracy).alias("_q"))
-    # one band per probability: [sketch(p - margin), sketch(p + margin)]
-    bands = []
-    for p in probs.values():
-        lo_i = lows.index(max(0.0, float(p) - margin))
-        hi_i = len(lows) + highs.index(min(1.0, float(p) + margin))
-        bands.append(F.struct(F.col("_q")[lo_i].alias("lo"), F.col("_q")[hi_i].alias("hi")))
-    band_tab = sketch.select(*keys, "_n", F.explode(F.array(*bands)).alias("_band")).select(
-        *keys, "_n", F.col("_band.lo").alias("_blo"), F.col("_band.hi").alias("_bhi"))
-    # merge the bands of a group into one range; values below it are only counted
-    span = band_tab.groupBy(*keys).agg(F.first("_n").alias("_n"), F.min("_blo").alias("_blo"),
-                                       F.max("_bhi").alias("_bhi"))
-    tagged = counted.join(span, keys)
-    below = tagged.groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
-        F.coalesce(F.sum(F.when(F.col(value) < F.col("_blo"), F.col("_c"))), F.lit(0)).cast("long")
-        .alias("_before"))
-    in_band = tagged.where((F.col(value) >= F.col("_blo")) & (F.col(value) <= F.col("_bhi"))).select(
-        *keys, value, "_c")
-    ranked = _ranked_quantiles(in_band, keys, value, probs, count_name, midpoint_for_half, offsets=below)
-    checked = F.when(F.col("_complete"), F.lit(True)).otherwise(
-        F.raise_error(F.lit("quantile band missed its target rank")))
-    return ranked.where(checked).select(*cols)
+                                 midpoint_for_half))
+    return ranked.groupBy(*keys).agg(*aggs).select(*keys, count_name, *post)
 
 
 def histogram(values: DataFrame, key: str, value: str, bins: int, count_name: str) -> DataFrame:

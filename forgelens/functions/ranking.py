@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelens.session import materialized
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Number rows 1..n in ``order`` over the whole frame.
 
     The frame is range-partitioned by the sort; each partition numbers its own
     rows, and a table of per-partition counts (one row per partition, a bound
-    set by the partition count) supplies each partition's offset.
+    set by the partition count) supplies each partition's offset. The sorted
+    rows are stored once, since a second sort may cut the partitions elsewhere.
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    sorted_df = materialized(df.sparkSession, df.orderBy(*order).withColumn("_pid", F.spark_partition_id()))
     local = sorted_df.withColumn("_local", F.row_number().over(
         Window.partitionBy("_pid").orderBy(*order)))
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

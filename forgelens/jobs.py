@@ -171,81 +171,45 @@ def health_verdict(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataF
 
 # Compatibility
 
-# Above this many repositories the feature table is not broadcast to every
-# profile partition; Spark's partitioned product is used instead.
-MAX_BROADCAST_REPOSITORIES = 200_000
-
-
 def repository_features(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
     s = _store(spark, root)
     return K.repository_features(s.repositories, s.commits, s.pull_requests, s.issues, s.reviews,
                                  as_of, days)
 
 
-def _pairs(spark, root, as_of, days, profiles=None):
-    s = _store(spark, root)
-    features = repository_features(spark, root, as_of, days)
-    small = s.repositories.count() <= MAX_BROADCAST_REPOSITORIES
-    return K.profile_repository_pairs(profiles if profiles is not None else s.profiles, features,
-                                      broadcast_features=small)
-
-
-def score_tech_alignment(spark, root) -> DataFrame:
-    s = _store(spark, root)
-    features = s.repositories.select("repo_id", "primary_language")
-    small = s.repositories.count() <= MAX_BROADCAST_REPOSITORIES
-    return K.score_tech_alignment(K.profile_repository_pairs(s.profiles, features, broadcast_features=small))
-
-
-def score_community_fit(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
-    return K.score_community_fit(_pairs(spark, root, as_of, days))
-
-
 def score_entry_barrier(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
     return K.score_entry_barrier(repository_features(spark, root, as_of, days))
 
 
-def score_time_commitment(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
-    return K.score_time_commitment(_pairs(spark, root, as_of, days))
-
-
-def compatibility_score(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
-    return K.compatibility_score(_pairs(spark, root, as_of, days))
+def _best_matches(spark, root, as_of, days, k):
+    """The ``k`` best repositories of every profile, and these pairs with all their features.
 
-
-def compatibility_insights(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
-    return K.compatibility_insights(_pairs(spark, root, as_of, days))
+    The feature table (one row per repository) is computed once and
+    checkpointed, as several branches of the plan read it.
+    """
+    s = _store(spark, root)
+    features = materialized(spark, K.prepare_features(repository_features(spark, root, as_of, days)))
+    best = K.best_repositories_per_profile(s.profiles, features, s.repositories, k)
+    return s.profiles, features, best
 
 
-def profile_repo_comparison(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
-    return K.profile_repo_comparison(_pairs(spark, root, as_of, days))
+def best_match_report(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS, k=5) -> DataFrame:
+    """Full compatibility report for the ``k`` best repositories of every profile."""
+    profiles, features, best = _best_matches(spark, root, as_of, days, k)
+    best = materialized(spark, best)
+    report = K.compatibility_report(K.profile_repository_pairs(profiles, features, best))
+    return best.select("profile_id", "rank", "repo_id", "full_name").join(report, ["profile_id", "repo_id"])
 
 
-def compatibility_report(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS,
-                         out_dir: str | None = None) -> DataFrame:
-    """Reject empty-stack profiles to a side table, compute features once, write the report.
-
-    Returns the written report table.
-    """
-    s = _store(spark, root)
-    out = out_dir or output_dir(spark, "compatibility_report")
-    profiles = s.profiles
-    profiles.where(~K.has_stack(profiles)).write.mode("errorifexists").parquet(f"{out}/rejected_profiles")
-    features = repository_features(spark, root, as_of, days)
-    features.write.mode("errorifexists").parquet(f"{out}/repository_features")
-    stored = spark.read.parquet(f"{out}/repository_features")
-    small = s.repositories.count() <= MAX_BROADCAST_REPOSITORIES
-    pairs = K.profile_repository_pairs(profiles.where(K.has_stack(profiles)), stored, broadcast_features=small)
-    K.compatibility_report(pairs).write.mode("errorifexists").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+def best_match_comparison(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS, k=5) -> DataFrame:
+    """Stack, experience, availability and contribution type side by side for the ``k`` best repositories."""
+    profiles, features, best = _best_matches(spark, root, as_of, days, k)
+    return K.profile_repo_comparison(K.profile_repository_pairs(profiles, features, best))
 
 
 def best_repositories_per_profile(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS, k=5) -> DataFrame:
-    """Top ``k`` repositories per profile; the feature table (one row per repository) is
-    computed once and checkpointed, as three branches of the plan read it."""
-    s = _store(spark, root)
-    features = materialized(spark, K.prepare_features(repository_features(spark, root, as_of, days)))
-    return K.best_repositories_per_profile(s.profiles, features, s.repositories, k)
+    """Top ``k`` repositories per profile."""
+    return _best_matches(spark, root, as_of, days, k)[2]
 
 
 def validate_profiles(spark, root, out_dir: str | None = None) -> DataFrame:
@@ -335,8 +299,12 @@ def health_history(spark, root, dates=None, as_of=DEFAULT_AS_OF, days=DEFAULT_DA
 
 # Landed pages and normalisation
 
-def scan_api_pages(spark, root) -> DataFrame:
-    return A.scan_api_pages(_store(spark, root).api_pages)
+def scan_api_pages(spark, root, out_dir: str | None = None) -> DataFrame:
+    """Records of all readable pages; the others are written to ``invalid_pages`` for refetching."""
+    pages = _store(spark, root).api_pages
+    out = out_dir or output_dir(spark, "scan_api_pages")
+    A.invalid_page_report(pages).write.mode("errorifexists").parquet(f"{out}/invalid_pages")
+    return A.scan_api_pages(pages)
 
 
 def invalid_page_report(spark, root) -> DataFrame:
@@ -414,11 +382,18 @@ def resolve_keys(spark, root) -> DataFrame:
 
 
 def upsert_by_key(spark, root, out_dir: str | None = None) -> DataFrame:
-    """Merge the landed pull requests into the stored table; publish it as a new snapshot."""
+    """Merge the landed pull requests into the stored table; publish it as a new snapshot.
+
+    The snapshot has the stored schema; the result names repositories instead
+    of giving their ids.
+    """
     s = _store(spark, root)
     merged = L.upsert_pull_requests(s.pull_requests, s.repositories, s.api_pages)
-    run = write_snapshot(spark, {"pull_requests": merged}, out_dir or output_dir(spark, "upsert_by_key"))
-    return spark.read.parquet(table_path(run, "pull_requests"))
+    names = materialized(spark, L.resolve_keys(s.repositories, N.normalize_repositories(s.api_pages))
+                         .select("full_name", "repo_id"))
+    rows = merged.join(names, "full_name", "left").select(s.pull_requests.columns)
+    run = write_snapshot(spark, {"pull_requests": rows}, out_dir or output_dir(spark, "upsert_by_key"))
+    return spark.read.parquet(table_path(run, "pull_requests")).join(names, "repo_id", "left").select(merged.columns)
 
 
 def append_reviews(spark, root) -> DataFrame:

@@ -302,22 +302,10 @@ PROFILE_COLUMNS = ("profile_id", "tech_stack", "experience_level", "contribution
                    "weekly_hours_available", "comfortable_with_reviews", "prefers_active_community")
 
 
-def profile_repository_pairs(profiles: DataFrame, features: DataFrame, pairs: DataFrame | None = None,
-                             broadcast_features: bool = False) -> DataFrame:
-    """Profile rows side by side with repository feature rows.
-
-    With ``pairs`` (``profile_id, repo_id``) only those pairs are built, by two
-    equi-joins. Without it every profile meets every repository: the result
-    is the product of the two tables by definition, and the feature table is
-    broadcast only when the caller has checked it is small
-    (``broadcast_features``); otherwise Spark plans a partitioned product.
-    """
-    prof = prepare_profiles(profiles)
-    features = prepare_features(features)
-    if pairs is not None:
-        return pairs.select("profile_id", "repo_id").join(prof, "profile_id").join(features, "repo_id")
-    side = F.broadcast(features) if broadcast_features else features
-    return prof.crossJoin(side)
+def profile_repository_pairs(profiles: DataFrame, features: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Profile rows side by side with repository feature rows for each ``(profile_id, repo_id)`` of ``pairs``."""
+    return pairs.select("profile_id", "repo_id").join(prepare_profiles(profiles), "profile_id") \
+        .join(prepare_features(features), "repo_id")
 
 
 def scored_pairs(pairs: DataFrame) -> DataFrame:
@@ -401,10 +389,6 @@ def profile_repo_comparison(pairs: DataFrame) -> DataFrame:
     return s.select("profile_id", "repo_id", F.inline(rows))
 
 
-def has_stack(profiles: DataFrame) -> Column:
-    return F.coalesce(F.size(F.col("tech_stack")), F.lit(0)) > 0
-
-
 # ---------------------------------------------------------------- top-k per profile
 
 _EXPERIENCE_CLASSES = ("advanced", "intermediate", "other")
@@ -493,7 +477,7 @@ def best_repositories_per_profile(profiles: DataFrame, features: DataFrame, repo
                 .join(top_entry, _CLASS_KEYS + ["t"]))
     candidates = (by_class.select("profile_id", "repo_id")
                   .unionByName(by_entry.select("profile_id", "repo_id")).distinct())
-    pairs = profile_repository_pairs(profiles, features, pairs=candidates)
+    pairs = profile_repository_pairs(profiles, features, candidates)
     scored = compatibility_score(pairs).join(names, "repo_id")
     w = Window.partitionBy("profile_id").orderBy(F.desc("total_score"), F.asc("full_name"), F.asc("repo_id"))
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

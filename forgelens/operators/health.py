@@ -35,15 +35,6 @@ def has_label_like(labels: Column, patterns) -> Column:
     return F.coalesce(F.exists(labels, test), F.lit(False))
 
 
-def issue_history_stats(issues: DataFrame) -> DataFrame:
-    """Open issues and open beginner issues per repository, all history."""
-    is_open = F.col("state") == "open"
-    return issues.groupBy("repo_id").agg(
-        F.count_if(is_open).alias("open_issue_count"),
-        F.count_if(is_open & has_label_like(F.col("labels"), SUMMARY_BEGINNER_PATTERNS))
-        .alias("good_first_issues_count"))
-
-
 def community_health_summary(repositories: DataFrame, commits: DataFrame, prs: DataFrame,
                              issues: DataFrame, reviews: DataFrame, as_of=DEFAULT_AS_OF,
                              days: int = DEFAULT_DAYS, with_parts: bool = False,

@@ -43,8 +43,11 @@ def _month(c: Column) -> Column:
 
 
 def _prior_history(prs: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Closed and merged counts per key strictly before each month, plus PRs opened before it."""
-    closed = prs.where((F.col("state") == "closed") & F.col("closed_at").isNotNull())
+    """Closed and merged counts per key strictly before each month, plus PRs opened before it.
+
+    Outcomes of held-out pull requests don't count, so training can't see them.
+    """
+    closed = prs.where((F.col("state") == "closed") & F.col("closed_at").isNotNull() & ~holdout_flag(prs))
     closed_m = closed.groupBy(*keys, _month(F.col("closed_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("_c"), F.count_if(F.col("is_merged")).alias("_m"), F.lit(0).alias("_o"))
     opened_m = prs.where(F.col("created_at").isNotNull()).groupBy(
@@ -107,7 +110,7 @@ def _pipeline() -> Pipeline:
 
 
 @contextmanager
-def trained(prs: DataFrame, holdout_percent: int = 20):
+def trained(prs: DataFrame):
     """Fit once and yield (open pull-request scores, held-out area under the ROC curve).
 
     The feature table is computed once and kept (memory and disk) while the
@@ -118,8 +121,8 @@ def trained(prs: DataFrame, holdout_percent: int = 20):
     feats = merge_features(prs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         closed = feats.where(F.col("state") == "closed").withColumn("label", F.col("is_merged").cast("double"))
-        train = closed.where(~holdout_flag(closed, holdout_percent))
-        held = closed.where(holdout_flag(closed, holdout_percent))
+        train = closed.where(~holdout_flag(closed))
+        held = closed.where(holdout_flag(closed))
         model = _pipeline().fit(train)
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                             metricName="areaUnderROC").evaluate(model.transform(held))

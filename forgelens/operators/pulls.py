@@ -88,25 +88,11 @@ def pr_merge_times(prs: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS
         ratio_round(s, F.lit(86400), 2).alias("merge_time_days"))
 
 
-# Above this many input rows a single repository may hold too many distinct
-# values to rank in one task, so exact percentiles rank a sketch-bracketed band.
-BANDED_QUANTILE_ROWS = 20_000_000
-
-
-def use_banded_quantiles(table: DataFrame, banded: bool | None) -> bool:
-    """The caller's choice, or a size check on the input table (a metadata count for Parquet)."""
-    if banded is not None:
-        return banded
-    return table.count() > BANDED_QUANTILE_ROWS
-
-
-def pr_merge_time_percentiles(prs: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS,
-                              banded: bool | None = None) -> DataFrame:
+def pr_merge_time_percentiles(prs: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     """Exact interpolated median and 90th percentile of rounded merge hours."""
     times = pr_merge_times(prs, as_of, days).select("repo_id", "merge_time_hours")
     q = exact_quantiles(times, ["repo_id"], "merge_time_hours",
-                        {"median_merge_hours": 0.5, "p90_merge_hours": 0.9}, count_name="merge_count",
-                        banded=use_banded_quantiles(prs, banded))
+                        {"median_merge_hours": 0.5, "p90_merge_hours": 0.9}, count_name="merge_count")
     return q.select("repo_id", F.col("merge_count").cast("long"), "median_merge_hours", "p90_merge_hours")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelens.operators import load as L
 from forgelens.operators import normalize as N
+from forgelens.sources.api_pages import PATH
 
 _TRIM = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
 
@@ -65,5 +66,7 @@ def sync_requested(requests: DataFrame, stored: dict[str, DataFrame], api_pages:
         status.alias("status"),
         F.when(F.col("status") == "cached", F.col("repo_id"))
         .when(status == "loaded", F.col("_lid")).alias("repo_id"))
-    tables, report = L.ingest(stored, pages, synced_at, materialize=materialize)
+    # A repository renamed since may be stored under its new name: it is answered, not reloaded.
+    known = landed.join(stored["repositories"], "full_name", "left_semi").select(*PATH)
+    tables, report = L.ingest(stored, pages.join(known, PATH, "left_anti"), synced_at, materialize=materialize)
     return result, tables, report

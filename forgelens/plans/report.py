@@ -62,21 +62,27 @@ def compare_repositories(names: DataFrame, report: DataFrame) -> DataFrame:
     return a.select(*out_cols).unionByName(b.select(*out_cols))
 
 
-def export_csv(report: DataFrame, repositories: DataFrame, target: str) -> None:
+# Text survives unchanged: quotes are doubled, white space stays, and NULL differs from ''.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N", "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def export_csv(report: DataFrame, repositories: DataFrame, target: str, rows_per_file: int = 100_000) -> None:
     """Write the report as CSV with a header, one folder per owner.
 
-    Quotes inside text are doubled (RFC 4180), so commas, quotes and line
-    breaks read back unchanged with a multi-line CSV reader.
+    An owner with many repositories gets several files of about
+    ``rows_per_file`` rows, written by as many tasks.
     """
-    owners = repositories.select("repo_id", "owner")
-    (report.join(owners, "repo_id", "left").repartition("owner")
-     .write.partitionBy("owner").option("header", True).option("escape", '"')
-     .option("encoding", "UTF-8").mode("errorifexists").csv(target))
+    owned = report.join(repositories.select("repo_id", "owner"), "repo_id", "left")
+    files = repositories.groupBy("owner").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    dealt = owned.join(files, "owner", "left").withColumn(
+        "_file", F.pmod(F.xxhash64("repo_id"), F.coalesce("_files", F.lit(1))))
+    dealt.repartition("owner", "_file").select(*report.columns, "owner") \
+        .write.partitionBy("owner").options(**CSV_OPTIONS).mode("errorifexists").csv(target)
 
 
 def read_exported_csv(spark, target: str, schema) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).csv(target))
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", True).csv(target)
 
 
 def history_dates(as_of=DEFAULT_AS_OF, points: int = 6, step_days: int = 30) -> list[str]:
@@ -103,27 +109,48 @@ def _dated(df: DataFrame, time_col: str, dates: Column, days: int | None) -> Dat
         .drop("_as_of")
 
 
+def _past_pull_requests(prs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Pull requests in the state they had by the end of their date; reviews are those sent by then."""
+    end = F.to_timestamp(F.date_add(F.col("repo_id.as_of"), 1))
+    merged = F.coalesce(F.col("is_merged") & (F.col("merged_at") < end), F.lit(False))
+    closed = merged | F.coalesce(F.col("closed_at") < end, F.lit(False))
+    sent = reviews.groupBy("repo_id", "pr_number").agg(F.count("*").alias("_sent"))
+    return prs.join(sent, ["repo_id", "pr_number"], "left").withColumns({
+        "is_merged": merged, "state": F.when(closed, "closed").otherwise("open"),
+        "merged_at": F.when(merged, F.col("merged_at")), "closed_at": F.when(closed, F.col("closed_at")),
+        "review_count": F.coalesce("_sent", F.lit(0)).cast("long")}).drop("_sent")
+
+
+def _past_issues(issues: DataFrame) -> DataFrame:
+    """Issues in the state they had by the end of their date."""
+    end = F.to_timestamp(F.date_add(F.col("repo_id.as_of"), 1))
+    closed = F.coalesce(F.col("closed_at") < end, F.lit(False))
+    return issues.withColumns({
+        "state": F.when(closed, "closed").otherwise("open"), "closed_at": F.when(closed, F.col("closed_at")),
+        "response_at": F.when(F.col("response_at") < end, F.col("response_at"))})
+
+
 def health_history(repositories: DataFrame, commits: DataFrame, prs: DataFrame, issues: DataFrame,
                    reviews: DataFrame, dates: list[str], days: int = DEFAULT_DAYS) -> DataFrame:
     """Health summary, radar and verdict of every repository as seen on each date.
 
-    For each date the tables are cut to what existed by the end of that day
-    (commits by author time, pull requests and issues by creation, reviews by
-    submission), so later activity does not leak into earlier points. All
-    dates are computed in one pass: each fact row is tagged with the dates it
-    counts for, and the repository key becomes (repo_id, as_of), so every
-    aggregate of the summary runs once for all dates.
+    For each date only what existed by the end of that day counts, in the
+    state it had then: a pull request merged later is still open, an issue
+    answered later has no response yet. Comment counts are today's, as their
+    history isn't stored. All dates are computed in one pass: each fact row is
+    tagged with the dates it counts for, and the repository key becomes
+    (repo_id, as_of), so every aggregate of the summary runs once for all dates.
     """
     date_array = F.array(*[F.lit(date.fromisoformat(d)) for d in dates])
     spine = repositories.select("repo_id").withColumn("_as_of", F.explode(date_array)).select(
         F.struct(F.col("repo_id").alias("id"), F.col("_as_of").alias("as_of")).alias("repo_id"))
+    past_reviews = _dated(reviews, "submitted_at", date_array, None)
     summary = community_health_summary(
         spine,
         _dated(commits, "committed_at", date_array, days),
-        _dated(prs, "created_at", date_array, days),
-        _dated(issues, "created_at", date_array, None),
-        _dated(reviews, "submitted_at", date_array, None),
-        F.col("repo_id.as_of"), days)
+        _past_pull_requests(_dated(prs, "created_at", date_array, days), past_reviews),
+        _past_issues(_dated(issues, "created_at", date_array, None)),
+        past_reviews, F.col("repo_id.as_of"), days)
     out = summary.select(F.col("repo_id.as_of").alias("as_of"), F.col("repo_id.id").alias("repo_id"),
                          *[c for c in summary.columns if c != "repo_id"])
     return out.select("*", *radar_columns()).select("*", *verdict_columns())

@@ -40,6 +40,7 @@ def build_session(master: str | None = None, app_name: str = "forgelens",
 def prepare_session(spark: SparkSession) -> None:
     """Apply the runtime settings to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # repeated keys are valid JSON
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -69,22 +70,6 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/forgelens/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """File-system path for a ``file:`` URI, unchanged otherwise."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def materialized(spark: SparkSession, df):
     """Compute ``df`` once and cut its lineage in the shared checkpoint folder.
 

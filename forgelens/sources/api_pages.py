@@ -9,7 +9,7 @@ survives every later step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAGE_KEY = ["repo_owner", "repo_name", "entity", "parent_number", "page"]
@@ -33,7 +33,9 @@ def _starts_with(body: Column, char: str) -> Column:
 
 def classified_pages(api_pages: DataFrame) -> DataFrame:
     """Latest pages with the parsed body and a ``reason`` when its shape is wrong."""
-    pages = latest_pages(api_pages).withColumn("v", F.try_parse_json("body"))
+    # In brackets, text behind the first value makes a second element or an error.
+    parsed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    pages = latest_pages(api_pages).withColumn("v", F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))))
     is_meta = F.col("entity") == "meta"
     reason = (F.when(F.col("v").isNull(), "unparseable")
               .when(is_meta & ~_starts_with(F.col("body"), "{"), "not_object")
@@ -117,7 +119,12 @@ def vinteger_only(path: str, elem: str = "elem") -> Column:
 
 def vtime(path: str, elem: str = "elem") -> Column:
     """ISO 8601 time at ``path`` as a UTC timestamp; NULL when absent or unparseable."""
-    return F.try_to_timestamp(vstring_only(path, elem))
+    return parsed_time(vstring_only(path, elem))
+
+
+def parsed_time(text: Column) -> Column:
+    """ISO 8601 text as a UTC timestamp; NULL unless it starts with a full date."""
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(text))
 
 
 def vhas_key(key: str, elem: str = "elem") -> Column:
@@ -172,63 +179,23 @@ def exclude_prs_from_issues(api_pages: DataFrame) -> DataFrame:
                                                 vinteger_only("$.number").alias("number"))
 
 
-def _first_in_api_order(records: DataFrame, cap: int, keep_also: Column | None = None) -> DataFrame:
-    """Records among the first ``cap`` of their repository path in API order (plus ``keep_also``).
-
-    The cap is a plain top-k per path, which Spark limits on each task before
-    the shuffle, so a path with a third of all records ships only ``cap`` rows
-    per task; records kept by ``keep_also`` are added without ranking.
-    """
-    order = Window.partitionBy(*PATH).orderBy("page", "position")
-    first = records.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= cap).drop("_rank")
-    if keep_also is None:
-        return first
-    return first.unionByName(records.where(keep_also)).dropDuplicates([*PATH, "page", "position"])
-
-
-def attach_reviews(api_pages: DataFrame, pr_cap: int | None = None) -> DataFrame:
-    """Landed review elements per landed pull request, counted raw; 0 when none.
-
-    Everything landed is used by default. ``pr_cap`` reproduces a fetch that
-    asked for reviews of only the first ``pr_cap`` pull requests of a
-    repository in API order plus every open one; the others get 0.
-    """
-    pull_recs = entity_records(api_pages, "pulls")
-    if pr_cap is not None:
-        pull_recs = _first_in_api_order(pull_recs, pr_cap, F.coalesce(vtext("$.state") == "open", F.lit(False)))
-    pulls = (pull_recs.select(*PATH, vinteger_only("$.number").alias("pr_number"))
+def attach_reviews(api_pages: DataFrame) -> DataFrame:
+    """Landed review elements per landed pull request, counted raw; 0 when none."""
+    pulls = (entity_records(api_pages, "pulls").select(*PATH, vinteger_only("$.number").alias("pr_number"))
              .where(F.col("pr_number").isNotNull()).distinct())
     elements = entity_records(api_pages, "reviews", objects_only=False)
     counts = elements.groupBy(*PATH, F.col("parent_number").alias("pr_number")).agg(
         F.count(F.lit(1)).alias("review_count"))
-    out = pulls.join(counts, PATH + ["pr_number"], "left").select(
-        *PATH, "pr_number", F.coalesce(F.col("review_count"), F.lit(0)).cast("long").alias("review_count"))
-    if pr_cap is None:
-        return out
-    every = (entity_records(api_pages, "pulls").select(*PATH, vinteger_only("$.number").alias("pr_number"))
-             .where(F.col("pr_number").isNotNull()).distinct())
-    return every.join(out, PATH + ["pr_number"], "left").select(
+    return pulls.join(counts, PATH + ["pr_number"], "left").select(
         *PATH, "pr_number", F.coalesce(F.col("review_count"), F.lit(0)).cast("long").alias("review_count"))
 
 
-def first_issue_response(api_pages: DataFrame, issue_cap: int | None = None) -> DataFrame:
-    """Creation time of the first landed comment object of each true issue, in API order.
-
-    ``issue_cap`` reproduces a fetch that asked for comments of only the first
-    ``issue_cap`` true issues of a repository in API order; the others get NULL.
-    """
-    issue_recs = true_issue_records(api_pages)
-    every = (issue_recs.select(*PATH, vinteger_only("$.number").alias("issue_number"))
-             .where(F.col("issue_number").isNotNull()).distinct())
-    if issue_cap is not None:
-        issue_recs = _first_in_api_order(issue_recs, issue_cap)
-    issues = (issue_recs.select(*PATH, vinteger_only("$.number").alias("issue_number"))
+def first_issue_response(api_pages: DataFrame) -> DataFrame:
+    """Creation time of the first landed comment object of each true issue, in API order."""
+    issues = (true_issue_records(api_pages).select(*PATH, vinteger_only("$.number").alias("issue_number"))
               .where(F.col("issue_number").isNotNull()).distinct())
     comments = entity_records(api_pages, "comments").groupBy(
         *PATH, F.col("parent_number").alias("issue_number")).agg(
         F.min_by(vstring_only("$.created_at"), F.struct("page", "position")).alias("_first"))
-    out = issues.join(comments, PATH + ["issue_number"], "left").select(
-        *PATH, "issue_number", F.try_to_timestamp(F.col("_first")).alias("response_at"))
-    if issue_cap is None:
-        return out
-    return every.join(out, PATH + ["issue_number"], "left").select(*PATH, "issue_number", "response_at")
+    return issues.join(comments, PATH + ["issue_number"], "left").select(
+        *PATH, "issue_number", parsed_time(F.col("_first")).alias("response_at"))

@@ -16,3 +16,10 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+def every_pair(profiles, features):
+    """All profiles with all repositories, for comparing small tables by brute force."""
+    from forgelens.operators.compatibility import profile_repository_pairs
+    ids = profiles.select("profile_id").crossJoin(features.select("repo_id"))
+    return profile_repository_pairs(profiles, features, ids)

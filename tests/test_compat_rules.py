@@ -4,7 +4,7 @@ import pytest
 
 from forgelens.operators import compatibility as K
 from forgelens.sources.tables import read_table
-from tests.conftest import data_dir
+from tests.conftest import data_dir, every_pair
 
 ACTIONS = {"AB": K.ACTIONS_AB, "C": K.ACTIONS_C, "DF": K.ACTIONS_DF}
 
@@ -89,7 +89,7 @@ def setup(request, spark):
                                                  "profiles")}
     feats = K.repository_features(t["repositories"], t["commits"], t["pull_requests"], t["issues"],
                                   t["reviews"]).cache()
-    pairs = K.profile_repository_pairs(t["profiles"], feats)
+    pairs = every_pair(t["profiles"], feats)
     profiles = {p.profile_id: p for p in t["profiles"].collect()}
     features = {f.repo_id: f for f in feats.collect()}
     return pairs, profiles, features

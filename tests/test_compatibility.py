@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from forgelens.operators import compatibility as K
 from forgelens.operators import profiles as PR
 from forgelens.sources.tables import read_table
-from tests.conftest import data_dir
+from tests.conftest import data_dir, every_pair
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -23,7 +23,7 @@ def tables(request, spark):
 @pytest.mark.parametrize("k", [1, 5])
 def test_best_repositories_equals_all_pairs_ranking(tables, k):
     fast = K.best_repositories_per_profile(tables["profiles"], tables["features"], tables["repositories"], k)
-    pairs = K.profile_repository_pairs(tables["profiles"], tables["features"])
+    pairs = every_pair(tables["profiles"], tables["features"])
     scored = K.compatibility_score(pairs).join(tables["repositories"].select("repo_id", "full_name"), "repo_id")
     w = Window.partitionBy("profile_id").orderBy(F.desc("total_score"), "full_name", "repo_id")
     brute = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
@@ -32,7 +32,7 @@ def test_best_repositories_equals_all_pairs_ranking(tables, k):
 
 
 def test_every_pair_is_scored_once(tables):
-    pairs = K.profile_repository_pairs(tables["profiles"], tables["features"])
+    pairs = every_pair(tables["profiles"], tables["features"])
     out = K.compatibility_score(pairs)
     n = tables["profiles"].count() * tables["repositories"].count()
     assert out.count() == n == out.select("profile_id", "repo_id").distinct().count()
@@ -42,7 +42,7 @@ def test_every_pair_is_scored_once(tables):
 
 
 def test_candidate_pairs_give_the_same_scores(tables):
-    all_pairs = K.compatibility_score(K.profile_repository_pairs(tables["profiles"], tables["features"]))
+    all_pairs = K.compatibility_score(every_pair(tables["profiles"], tables["features"]))
     some = all_pairs.select("profile_id", "repo_id").where(F.pmod(F.col("profile_id") + F.col("repo_id"), F.lit(3)) == 0)
     chosen = K.compatibility_score(K.profile_repository_pairs(tables["profiles"], tables["features"], pairs=some))
     assert sorted(map(tuple, chosen.collect())) == sorted(

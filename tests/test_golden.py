@@ -9,6 +9,7 @@ from forgelens.operators import health as H
 from forgelens.operators import maintainers as M
 from forgelens.operators import pulls as P
 from forgelens.plans import report as R
+from tests.conftest import every_pair
 from tests.golden import AS_OF, golden_tables
 
 
@@ -135,7 +136,7 @@ def test_report_matches_parts(g):
 def test_compatibility(g):
     feats = K.repository_features(g["repositories"], g["commits"], g["pull_requests"], g["issues"],
                                   g["reviews"], AS_OF)
-    pairs = K.profile_repository_pairs(g["profiles"], feats)
+    pairs = every_pair(g["profiles"], feats)
     score = {r["repo_id"]: r for r in K.compatibility_score(pairs).collect()}
     s1, s2 = score[1], score[2]
     assert (s1["tech_score"], s1["community_score"], s1["entry_score"], s1["time_score"]) == (20, 14, 16, 15)
@@ -154,11 +155,3 @@ def test_compatibility(g):
     assert cmp_rows[(1, "Experience Level")]["profile_value"] == "Intermediate"
     assert cmp_rows[(1, "Weekly Availability")]["profile_value"] == "5 hours/week"
     assert cmp_rows[(2, "Tech Stack")]["repo_value"] == ""
-
-
-def test_banded_percentiles_match(g):
-    full = P.pr_merge_time_percentiles(g["pull_requests"], AS_OF, banded=False).collect()
-    band = P.pr_merge_time_percentiles(g["pull_requests"], AS_OF, banded=True).collect()
-    assert sorted(map(tuple, full)) == sorted(map(tuple, band))
-    med = M.issue_response_median(g["issues"], AS_OF, banded=True).collect()
-    assert [r.median_response_hours for r in med] == [12.0]

@@ -10,18 +10,27 @@ from forgelens.sources.tables import read_table
 from tests.conftest import data_dir
 
 
-def test_compatibility_report_rejects_empty_stacks(spark, tmp_path):
+def test_best_match_report_covers_the_best_repositories(spark):
     root = data_dir("odd")
-    out = str(tmp_path / "compat")
-    report = jobs.compatibility_report(spark, root, out_dir=out)
-    profiles = read_table(spark, root, "profiles")
-    empty = profiles.where(F.coalesce(F.size("tech_stack"), F.lit(0)) == 0)
-    rejected = spark.read.parquet(f"{out}/rejected_profiles")
-    assert sorted(r.profile_id for r in rejected.collect()) == sorted(r.profile_id for r in empty.collect())
-    assert report.join(empty, "profile_id", "left_semi").count() == 0
-    kept = profiles.count() - empty.count()
-    assert report.count() == kept * read_table(spark, root, "repositories").count()
-    assert spark.read.parquet(f"{out}/repository_features").count() == read_table(spark, root, "repositories").count()
+    best = {(r.profile_id, r.rank, r.repo_id, r.total_score, r.grade)
+            for r in jobs.best_repositories_per_profile(spark, root).collect()}
+    report = jobs.best_match_report(spark, root).collect()
+    assert {(r.profile_id, r.rank, r.repo_id, r.total_score, r.grade) for r in report} == best
+    assert len(report) == len(best) and jobs.best_match_comparison(spark, root).count() == 4 * len(best)
+
+
+def test_upsert_snapshot_has_ids(spark, tmp_path):
+    base = str(tmp_path / "upsert")
+    result = jobs.upsert_by_key(spark, data_dir("odd"), out_dir=base)
+    stored = spark.read.parquet(f"{current(spark, base)}/pull_requests.parquet")
+    assert stored.columns == read_table(spark, data_dir("odd"), "pull_requests").columns
+    assert stored.count() == result.count() and stored.where("repo_id is null").count() == 0
+
+
+def test_scan_sets_unreadable_pages_aside(spark, tmp_path):
+    jobs.scan_api_pages(spark, data_dir("odd"), out_dir=str(tmp_path / "scan"))
+    aside = spark.read.parquet(str(tmp_path / "scan" / "invalid_pages"))
+    assert aside.count() == jobs.invalid_page_report(spark, data_dir("odd")).count() > 0
 
 
 def test_validate_profiles_quarantine(spark, tmp_path):

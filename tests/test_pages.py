@@ -201,22 +201,20 @@ def test_scan_filtered_matches(pages, since, state):
     assert sorted(got) == sorted(want)
 
 
-def test_optional_fetch_caps(spark):
-    # made-up pages for the test: four pull requests and three issues on one path
-    pulls = json.dumps([{"number": n, "state": s} for n, s in ((10, "closed"), (11, "closed"), (12, "open"),
-                                                                (13, "closed"))])
-    issues = json.dumps([{"number": n} for n in (20, 21, 22)])
-    rev = json.dumps([{"user": {"login": "r"}}])
-    com = json.dumps([{"created_at": "2024-01-01T00:00:00Z"}])
-    rows = [("o", "r", "pulls", None, 1, ts(2024, 3, 1), pulls), ("o", "r", "issues", None, 1, ts(2024, 3, 1), issues)]
-    rows += [("o", "r", "reviews", n, 1, ts(2024, 3, 1), rev) for n in (10, 11, 12, 13)]
-    rows += [("o", "r", "comments", n, 1, ts(2024, 3, 1), com) for n in (20, 21, 22)]
-    df = spark.createDataFrame(rows, API_PAGES)
-    capped = {r.pr_number: r.review_count for r in A.attach_reviews(df, pr_cap=2).collect()}
-    assert capped == {10: 1, 11: 1, 12: 1, 13: 0}
-    assert {r.pr_number: r.review_count for r in A.attach_reviews(df).collect()} == {10: 1, 11: 1, 12: 1, 13: 1}
-    firsts = {r.issue_number: r.response_at for r in A.first_issue_response(df, issue_cap=2).collect()}
-    assert firsts[20] is not None and firsts[21] is not None and firsts[22] is None
+def test_pages_are_read_strictly(spark):
+    # made-up pages for the test
+    bodies = ['[{"number":1}] garbage', '[{"number":1,"number":2}]', "", '[{"number":3}],[{"number":4}]', ' [ ] ', "{}"]
+    df = spark.createDataFrame([("o", "r", "pulls", None, i, ts(2024, 3, 1), b) for i, b in enumerate(bodies)], API_PAGES)
+    reasons = {r.page: r.reason for r in A.invalid_page_report(df).collect()}
+    assert reasons == {0: "unparseable", 2: "unparseable", 3: "unparseable", 5: "not_array"}
+    assert [r.page for r in A.scan_api_pages(df).collect()] == [1]
+
+
+def test_times_need_a_full_date(spark):
+    texts = ["12:30", "2024", "2024-05", "2024-05-06", "2024-05-06T07:08:09Z", "2024-05-06T07:08:09+02:00", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(A.parsed_time(F.col("t")).cast("string"))
+    assert [r[0] for r in df.collect()] == [None, None, None, "2024-05-06 00:00:00", "2024-05-06 07:08:09",
+                                            "2024-05-06 05:08:09", None, None]
 
 
 def test_landing_files_round_trip(spark, tmp_path):

@@ -15,7 +15,7 @@ ANALYTICS = [
     "issue_response_histogram", "issue_close_rate", "pr_review_coverage", "time_to_first_review",
     "maintainer_responsiveness", "community_health_summary", "good_first_issues", "weekly_activity_trend",
     "weekly_activity_all_weeks", "health_radar", "health_verdict", "repository_features",
-    "score_entry_barrier", "compatibility_score", "best_repositories_per_profile", "orphan_rows_report",
+    "score_entry_barrier", "best_match_report", "best_repositories_per_profile", "orphan_rows_report",
     "scan_api_pages", "normalize_commits", "normalize_pull_requests", "normalize_issues", "stale_pull_requests",
     "contributor_churn", "health_history",
 ]

@@ -16,6 +16,19 @@ SCHEMAS = {
         " p90_merge_hours double"
     ),
     "attach_reviews": "repo_owner string, repo_name string, pr_number bigint, review_count bigint",
+    "best_match_comparison": (
+        "profile_id bigint, repo_id bigint, dimension string, profile_value string,"
+        " repo_value string, match string"
+    ),
+    "best_match_report": (
+        "profile_id bigint, repo_id bigint, rank int, full_name string, total_score int, grade string,"
+        " recommendation string,"
+        " tech_alignment struct<score:int,max:int,label:string,detail:string>,"
+        " community_fit struct<score:int,max:int,label:string,detail:string>,"
+        " entry_barrier struct<score:int,max:int,label:string,detail:string>,"
+        " time_commitment struct<score:int,max:int,label:string,detail:string>,"
+        " strengths array<string>, concerns array<string>, action_items array<string>"
+    ),
     "best_repositories_per_profile": (
         "profile_id bigint, rank int, repo_id bigint, full_name string, total_score int,"
         " grade string"
@@ -32,24 +45,6 @@ SCHEMAS = {
         " maintainers double, beginner_friendly double, momentum double, overall double,"
         " verdict string, place int"
     ),
-    "compatibility_insights": (
-        "profile_id bigint, repo_id bigint, strengths array<string>,"
-        " concerns array<string>, action_items array<string>"
-    ),
-    "compatibility_report": (
-        "profile_id bigint, repo_id bigint, total_score int, grade string,"
-        " recommendation string,"
-        " tech_alignment struct<score:int,max:int,label:string,detail:string>,"
-        " community_fit struct<score:int,max:int,label:string,detail:string>,"
-        " entry_barrier struct<score:int,max:int,label:string,detail:string>,"
-        " time_commitment struct<score:int,max:int,label:string,detail:string>,"
-        " strengths array<string>, concerns array<string>, action_items array<string>"
-    ),
-    "compatibility_score": (
-        "profile_id bigint, repo_id bigint, tech_score int, community_score int,"
-        " entry_score int, time_score int, total_score int, grade string,"
-        " recommendation string"
-    ),
     "contributor_churn": (
         "repo_id bigint, quarter string, active_authors bigint, new_authors bigint,"
         " returning_authors bigint, churned_authors bigint, churn_pct double"
@@ -166,10 +161,6 @@ SCHEMAS = {
         "repo_id bigint, week string, prs_opened bigint, prs_merged bigint,"
         " prs_rejected bigint"
     ),
-    "profile_repo_comparison": (
-        "profile_id bigint, repo_id bigint, dimension string, profile_value string,"
-        " repo_value string, match string"
-    ),
     "repos_to_sync": "request_id bigint, owner string, name string, status string, repo_id bigint",
     "repository_features": (
         "repo_id bigint, primary_language string, commit_frequency_per_week double,"
@@ -198,19 +189,7 @@ SCHEMAS = {
         "repo_owner string, repo_name string, entity string, parent_number bigint,"
         " page int, position int, record string"
     ),
-    "score_community_fit": (
-        "profile_id bigint, repo_id bigint, score int, max int, label string,"
-        " detail string"
-    ),
     "score_entry_barrier": "repo_id bigint, score int, max int, label string, detail string",
-    "score_tech_alignment": (
-        "profile_id bigint, repo_id bigint, score int, max int, label string,"
-        " detail string"
-    ),
-    "score_time_commitment": (
-        "profile_id bigint, repo_id bigint, score int, max int, label string,"
-        " detail string"
-    ),
     "stale_pull_requests": (
         "repo_id bigint, stale_prs bigint, unreviewed_stale_prs bigint,"
         " oldest_created_at timestamp"
