@@ -78,7 +78,7 @@ def export_csv(report: DataFrame, repositories: DataFrame, target: str, rows_per
     dealt = owned.join(files, "owner", "left").withColumn(
         "_file", F.pmod(F.xxhash64("repo_id"), F.coalesce("_files", F.lit(1))))
     dealt.repartition("owner", "_file").select(*report.columns, "owner") \
-        .write.partitionBy("owner").options(**CSV_OPTIONS).mode("errorifexists").csv(target)
+        .write.partitionBy("owner").option("maxRecordsPerFile", rows_per_file).options(**CSV_OPTIONS).mode("errorifexists").csv(target)
 
 
 def read_exported_csv(spark, target: str, schema) -> DataFrame:
