@@ -159,4 +159,5 @@ def language_of(model: LanguageModel, df: DataFrame, text: Column | str = "text"
         for texts in batches:
             yield pd.DataFrame([scorer.predict(t) for t in texts], columns=["lang", "score"])
 
-    return identify(F.col(text) if isinstance(text, str) else text)
+    # Spark would run a deterministic function once for each use of its result.
+    return identify.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
