@@ -42,12 +42,12 @@ def _month(c: Column) -> Column:
     return F.date_trunc("month", c)
 
 
-def _prior_history(prs: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+def _prior_history(prs: DataFrame, keys: list[str], prefix: str, known: Column) -> DataFrame:
     """Closed and merged counts per key strictly before each month, plus PRs opened before it.
 
-    Outcomes of held-out pull requests don't count, so training can't see them.
+    Only pull requests for which ``known`` holds count as closed.
     """
-    closed = prs.where((F.col("state") == "closed") & F.col("closed_at").isNotNull() & ~holdout_flag(prs))
+    closed = prs.where((F.col("state") == "closed") & F.col("closed_at").isNotNull() & known)
     closed_m = closed.groupBy(*keys, _month(F.col("closed_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("_c"), F.count_if(F.col("is_merged")).alias("_m"), F.lit(0).alias("_o"))
     opened_m = prs.where(F.col("created_at").isNotNull()).groupBy(
@@ -63,14 +63,18 @@ def _prior_history(prs: DataFrame, keys: list[str], prefix: str) -> DataFrame:
         F.coalesce(F.sum("_o").over(w), F.lit(0)).alias(f"{prefix}_prior_opened"))
 
 
-def merge_features(prs: DataFrame) -> DataFrame:
-    """One feature row per pull request, from opening-time facts and earlier months."""
+def merge_features(prs: DataFrame, known: Column | None = None) -> DataFrame:
+    """One feature row per pull request, from opening-time facts and earlier months.
+
+    ``known`` tells which outcomes may enter the history; all by default.
+    """
+    known = F.lit(True) if known is None else known
     base = prs.select("repo_id", "pr_number", "author_username", "state", "is_merged", "created_at",
                       "closed_at", "additions", "deletions", "labels", "title",
                       _month(F.col("created_at")).alias("month"))
-    repo_hist = _prior_history(prs, ["repo_id"], "repo")
+    repo_hist = _prior_history(prs, ["repo_id"], "repo", known)
     author_hist = _prior_history(prs.where(F.col("author_username").isNotNull()),
-                                 ["repo_id", "author_username"], "author")
+                                 ["repo_id", "author_username"], "author", known)
     joined = (base.join(repo_hist, ["repo_id", "month"], "left")
               .join(author_hist, ["repo_id", "author_username", "month"], "left"))
     title = F.lower(F.coalesce(F.col("title"), F.lit("")))
@@ -115,10 +119,10 @@ def trained(prs: DataFrame):
 
     The feature table is computed once and kept (memory and disk) while the
     model trains, is evaluated and scores; it is released on exit. The model
-    is trained without the held-out rows, so the reported area is honest and
+    is trained without the held-out rows, and their outcomes enter no history, so the reported area is honest and
     the same model scores the open pull requests.
     """
-    feats = merge_features(prs).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = merge_features(prs, known=~holdout_flag(prs)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         closed = feats.where(F.col("state") == "closed").withColumn("label", F.col("is_merged").cast("double"))
         train = closed.where(~holdout_flag(closed))
