@@ -24,6 +24,8 @@ ORDERS = (5, 4, 3, 2, 1)
 WORD = re.compile(r"[^\W\d_]+")
 # Rows of scores that a worker remembers for words outside the model.
 REMEMBERED_WORDS = 200_000
+# Steps in which the share of sampled texts is set; fine enough for any number of rows.
+SHARES = 1 << 52
 
 
 @dataclass
@@ -67,7 +69,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     spark = labelled.sparkSession
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
     share = min(1.0, max_documents / max(1, rows.select("lang").count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(SHARES)) < int(share * SHARES))
     words = materialized(spark, sample.select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("key"))
                          .where("key <> ''").groupBy("lang", "key").agg(F.count("*").alias("n")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n")).toPandas().set_index("lang")["n"]
