@@ -78,6 +78,7 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", tok
         bins, offsets = first_fit_decreasing(rows["length"].to_numpy(), capacity)
         return rows.drop(columns="group").assign(sequence_id=(int(group[0]) << 32) + bins, offset=offsets)
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("key", "start", "ids_crc32"), F.lit(groups)))
+    # Dealt by place in the input, not by content, so that repeated rows spread like all others.
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     return dealt.groupBy("group").applyInPandas(
         place, f"key {kind}, {PIECE}, sequence_id bigint, offset bigint").withColumnRenamed("key", key)
