@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forgelens.llm import language, mixing, near_duplicates, packing, personal_data
 from forgelens.llm.common import read_table
-from forgelens.session import output_dir
+from forgelens.session import materialized, output_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -26,10 +26,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    copies = classes.where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    """Keep one document of each group of near copies: the one with the smallest id.
+
+    Rows that share an id but not their text are different documents. Of rows
+    that repeat both, one stays. A NULL id counts as the largest.
+    """
+    number = F.coalesce(F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.lit("null"))
+    named = docs.withColumn("row", F.concat(number, F.lower(F.hex(F.xxhash64("text")))))
+    classes = near_duplicates.near_duplicate_classes(named, key="row")
+    copies = classes.groupBy("row").agg(F.min("class_id").alias("first"), F.count("*").alias("times")) \
+        .select("row", F.when(F.col("first") != F.col("row"), "copy").when(F.col("times") > 1, "repeated").alias("fate")) \
+        .where("fate is not null")
+    copies = materialized(spark, copies)
+    single = named.join(copies, "row", "left_anti")
+    repeated = named.join(copies.where("fate = 'repeated'"), "row", "left_semi").dropDuplicates(["row"])
+    return single.unionByName(repeated).select(COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -185,6 +185,25 @@ def test_next_document_and_fingerprints(spark):
     assert fingerprints.with_next_document(docs.limit(0), "doc_id", ["text"]).count() == 0
 
 
+def test_repeated_ids_and_rows_lose_no_document(spark, tmp_path):
+    import corpus_pipeline
+    rng = random.Random(8)
+    one, two, three = (" ".join(words(rng, 60)) for _ in range(3))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, one), (None, " ".join(words(rng, 60)))]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(1, one), (2, two), (3, three), (0, rows[-1][1])])
+
+
+def test_repeated_rows_are_packed_in_groups_of_bounded_size(spark):
+    docs = table(spark, []).union(spark.range(4_000).select(F.lit(7).cast("long"), F.lit("the same row")))
+    packed = packing.pack_documents(docs, group_documents=500)
+    groups = packed.groupBy(F.shiftright("sequence_id", 32).alias("group")).count().collect()
+    assert sum(r["count"] for r in groups) == 4_000
+    assert len(groups) == 8 and max(r["count"] for r in groups) < 700
+
+
 def test_pipeline_keeps_one_copy_and_hides_personal_data(spark, tmp_path):
     import corpus_pipeline
     rng, rows = random.Random(9), []
