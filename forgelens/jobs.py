@@ -22,6 +22,7 @@ from forgelens.operators import normalize as N
 from forgelens.operators import profiles as Q_PROFILES
 from forgelens.operators import pulls as P
 from forgelens.operators import quality as Q
+from forgelens.operators import relations as RL
 from forgelens.operators import sync as SY
 from forgelens.plans import report as R
 from forgelens.plans.snapshot import new_run_dir, publish
@@ -410,6 +411,12 @@ def _stored_tables(s: Store) -> dict:
     return {name: getattr(s, name) for name in STORED_TABLES}
 
 
+def _landed_tables(spark, s: Store, synced_at) -> dict:
+    """The six tables after loading every landed repository, the load report and the unreadable pages."""
+    tables, report = L.ingest(_stored_tables(s), parsed_records(spark, s.api_pages), synced_at)
+    return {**tables, "load_report": report, "invalid_pages": A.invalid_page_report(s.api_pages)}
+
+
 def ingest_repositories(spark, root, synced_at=None, out_dir: str | None = None) -> DataFrame:
     """Load every landed repository into a new snapshot of the six tables.
 
@@ -417,16 +424,36 @@ def ingest_repositories(spark, root, synced_at=None, out_dir: str | None = None)
     snapshot. Returns the load report read back from the snapshot.
     """
     s = _store(spark, root)
-    base = out_dir or output_dir(spark, "ingest_repositories")
-    records = parsed_records(spark, s.api_pages)
-    tables, report = L.ingest(_stored_tables(s), records, synced_at)
-    tables = dict(tables)
-    tables["load_report"] = report
-    tables["invalid_pages"] = A.invalid_page_report(s.api_pages)
-    run = write_snapshot(spark, tables, base)
+    run = write_snapshot(spark, _landed_tables(spark, s, synced_at), out_dir or output_dir(spark, "ingest_repositories"))
     return spark.read.parquet(table_path(run, "load_report"))
 
 
+def refresh_health_reports(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS, synced_at=None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Load the landed repositories, renew their health reports and show how each verdict changed.
+
+    The loaded tables and ``health_reports`` are published together. Only the
+    rows of loaded repositories are computed anew; all other reports stay.
+    """
+    s = _store(spark, root)
+    base = out_dir or output_dir(spark, "refresh_health_reports")
+    run = new_run_dir(base)
+    write_tables(_landed_tables(spark, s, synced_at), run)
+    loaded = materialized(spark, N.normalize_repositories(s.api_pages).select("full_name").distinct())
+    before = materialized(spark, R.repository_health_report(
+        s.repositories, s.commits, s.pull_requests, s.issues, s.reviews, as_of, days))
+
+    new = Store(spark, run)
+    touched = materialized(spark, new.repositories.join(loaded, "full_name", "left_semi").select("repo_id").distinct())
+    facts = [getattr(new, name).join(touched, "repo_id", "left_semi")
+             for name in ("repositories", "commits", "pull_requests", "issues", "reviews")]
+    after = materialized(spark, R.repository_health_report(*facts, as_of, days))
+    write_tables({"health_reports": before.join(loaded, "full_name", "left_anti").select(after.columns)
+                  .unionByName(after)}, run)
+    publish(spark, base, run)
+    return R.verdict_changes(loaded, before, after)
+
+
 def repos_to_sync(spark, root, out_dir: str | None = None) -> DataFrame:
     """Classify requests; write the distinct new (owner, name) pairs as the fetch work list."""
     s = _store(spark, root)
@@ -487,3 +514,14 @@ def stale_pull_requests(spark, root, as_of=DEFAULT_AS_OF, min_age_days=30) -> Da
 
 def contributor_churn(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return C.contributor_churn(_store(spark, root).commits, as_of)
+
+
+# Linked names and repositories
+
+def contributor_identities(spark, root, max_names=5) -> DataFrame:
+    return RL.contributor_identities(_store(spark, root).commits, max_names)
+
+
+def fork_families(spark, root) -> DataFrame:
+    s = _store(spark, root)
+    return RL.fork_families(s.repositories, s.commits)

@@ -41,6 +41,19 @@ def repository_health_report(repositories: DataFrame, commits: DataFrame, prs: D
     return with_radar.select("*", *verdict_columns()).select(*REPORT_COLUMNS)
 
 
+def verdict_changes(names: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Overall score and verdict of each ``full_name`` in two reports; one missing from ``before`` is new.
+
+    Of several stored rows with one name, the one with the smallest id counts.
+    """
+    def verdicts(report: DataFrame, when: str) -> DataFrame:
+        return report.groupBy("full_name").agg(F.min_by(F.struct("overall", "verdict"), "repo_id").alias(when))
+    both = names.join(verdicts(before, "b"), "full_name", "left").join(verdicts(after, "a"), "full_name", "left")
+    return both.select("full_name", F.col("b").isNull().alias("is_new"),
+                       F.col("b.overall").alias("overall_before"), F.col("b.verdict").alias("verdict_before"),
+                       F.col("a.overall").alias("overall_after"), F.col("a.verdict").alias("verdict_after"))
+
+
 def compare_repositories(names: DataFrame, report: DataFrame) -> DataFrame:
     """Side-by-side radar and verdict of the listed repositories, ranked by overall score.
 

@@ -53,6 +53,7 @@ SCHEMAS = {
         "repo_id bigint, username string, avatar_url string, total_commits bigint,"
         " first_commit_at timestamp, last_commit_at timestamp"
     ),
+    "contributor_identities": "author_username string, person string, name_count bigint, commits bigint",
     "contributor_retention": (
         "repo_id bigint, cohort_month string, active_month string, cohort_size bigint,"
         " active_count bigint, retention_pct double"
@@ -86,6 +87,13 @@ SCHEMAS = {
         " beginner_friendly double, momentum double"
     ),
     "health_verdict": "repo_id bigint, overall double, verdict string",
+    "fork_families": (
+        "repo_id bigint, family_id bigint, family_size bigint, commits bigint, shared_commits bigint"
+    ),
+    "refresh_health_reports": (
+        "full_name string, is_new boolean, overall_before double, verdict_before string,"
+        " overall_after double, verdict_after string"
+    ),
     "ingest_repositories": "full_name string, table_name string, rows_loaded bigint",
     "invalid_page_report": (
         "repo_owner string, repo_name string, entity string, parent_number bigint,"
