@@ -3,7 +3,9 @@
 Shingles of five words are weighted by their frequency in the text and, mildly,
 by their rarity in the corpus. Consistent samples of the weighted shingles agree
 between two texts as often as their weighted Jaccard similarity; bands of
-samples propose pairs, and the exact similarity decides.
+samples propose pairs, and the exact similarity decides. Buckets first link
+their members to two of them, which joins large groups of copies at little cost;
+then all members that are still apart are compared with each other.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ SHINGLE = 5
 BANDS, ROWS = 12, 4
 CELLS = 1 << 20       # cells in which document frequencies are counted
 PART = 1 << 14        # cells per transferred row
+BLOCK = 256           # documents of a bucket that are compared in one go
+# Samples on which two texts must agree to be compared in full; at a similarity
+# of 0.8, fewer agree for about one pair in ten thousand.
+AGREEING = 27
 DRAWS = 1 << 15       # shingles share this many rows of random draws
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -153,6 +159,40 @@ def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.n
     return shared / larger if larger else 0.0
 
 
+def pairs_still_apart(members: DataFrame, kind: str) -> DataFrame:
+    """``(b, a)`` for all members of a bucket in different groups whose samples mostly agree.
+
+    ``members`` has ``band``, ``first``, ``root`` (the group found so far) and
+    ``sketch``. The members outside a bucket's largest group meet all others,
+    block by block, so a large group of copies is never compared with itself.
+    """
+    groups = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("groups")).where("groups > 1")
+    main = F.col("root") == F.col("top.root")
+    lots = F.ceil(F.when(main, F.col("top.n")).otherwise(F.col("n") - F.col("top.n")) / BLOCK)
+    blocks = members.join(groups.select("band", "top", "n"), "band").select(
+        "band", main.alias("main"), F.pmod(F.xxhash64("first"), lots).alias("lot"), "first", "root", "sketch") \
+        .groupBy("band", "main", "lot").agg(F.collect_list(F.struct("first", "root", "sketch")).alias("docs"))
+    columns = ["first", "root", "sketch"]
+    one = blocks.where("not main").select("band", F.col("lot").alias("lot_x"), *[F.col(f"docs.{c}").alias(f"{c}_x") for c in columns])
+    other = blocks.select("band", "main", F.col("lot").alias("lot_y"), *[F.col(f"docs.{c}").alias(f"{c}_y") for c in columns])
+    met = one.join(other, "band").where("main or lot_x <= lot_y").repartition("band", "main", "lot_x", "lot_y")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                x, y = (np.frombuffer(b"".join(s), dtype=np.uint8).reshape(-1, BANDS * ROWS) for s in (row.sketch_x, row.sketch_y))
+                agree = np.zeros((len(x), len(y)), dtype=np.uint8)
+                for i in range(BANDS * ROWS):
+                    agree += x[:, i, None] == y[None, :, i]
+                i, j = np.nonzero(agree >= AGREEING)
+                apart = np.asarray(row.root_x)[i] != np.asarray(row.root_y)[j]
+                a, b = np.asarray(row.first_x)[i[apart]], np.asarray(row.first_y)[j[apart]]
+                yield pd.DataFrame({"b": np.where(a < b, a, b), "a": np.where(a < b, b, a)})
+
+    return met.mapInPandas(compare, f"b {kind}, a {kind}").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """``(key, class_id)`` of every document; near copies share a class, named by its smallest key.
 
@@ -175,15 +215,16 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
             for doc, body in zip(batch["doc"], batch["text"], strict=True):
                 run = shingles(body, hashes)
                 if len(run):
-                    made.append((doc, xxhash.xxh3_128_hexdigest(run.tobytes()),
-                                 band_keys(samples(*weighted(body, hashes, shares.value)))))
+                    picked = samples(*weighted(body, hashes, shares.value))
+                    made.append((doc, xxhash.xxh3_128_hexdigest(run.tobytes()), band_keys(picked),
+                                 (picked >> np.uint64(56)).astype(np.uint8).tobytes()))
                 else:
-                    made.append((doc, None, None))
-            yield pd.DataFrame(made, columns=["doc", "copy", "bands"])
+                    made.append((doc, None, None, None))
+            yield pd.DataFrame(made, columns=["doc", "copy", "bands", "sketch"])
 
-    signed = materialized(spark, rows.mapInPandas(sign, f"doc {kind}, copy string, bands array<bigint>"))
+    signed = materialized(spark, rows.mapInPandas(sign, f"doc {kind}, copy string, bands array<bigint>, sketch binary"))
     firsts = materialized(spark, signed.where("copy is not null and doc is not null").groupBy("copy").agg(
-        F.min("doc").alias("first"), F.first("bands").alias("bands")))
+        F.min("doc").alias("first"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
     buckets = firsts.select("first", F.explode("bands").alias("band"))
     ends = materialized(spark, buckets.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high"))
                         .where("low <> high"))
@@ -199,10 +240,19 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
                      for x, y in zip(batch["text_a"], batch["text_b"], strict=True)]
             yield batch.loc[close, ["a", "b"]]
 
-    links = pairs.join(rows.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a") \
-        .join(rows.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b") \
-        .mapInPandas(verify, f"a {kind}, b {kind}")
+    def similar(pairs: DataFrame) -> DataFrame:
+        return pairs.join(rows.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a") \
+            .join(rows.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b") \
+            .mapInPandas(verify, f"a {kind}, b {kind}")
+
+    links = materialized(spark, similar(pairs))
     roots = connected_components(links)
+    # Equal double bands imply equal single ones, so these hold all pairs.
+    members = firsts.join(roots, F.col("first") == F.col("node"), "left").select(
+        "first", F.coalesce("root", "first").alias("root"), "sketch", F.explode(F.slice("bands", 1, BANDS)).alias("band"))
+    more = materialized(spark, similar(materialized(spark, pairs_still_apart(members, kind))))
+    if not more.isEmpty():
+        roots = connected_components(links.unionByName(more))
     classes = materialized(spark, firsts.select("copy", "first").join(roots, F.col("first") == F.col("node"), "left")
                            .select("copy", F.coalesce("root", "first").alias("class_id")))
     return signed.select("doc", "copy").join(classes, "copy", "left").select(

@@ -44,6 +44,17 @@ def test_near_duplicates_match_pairwise_comparison(spark):
             assert (found[a] == found[b]) == (likeness >= 0.9), (a, b, likeness)
 
 
+def test_near_copies_within_one_template_are_found(spark):
+    rng, texts = random.Random(12), []
+    template = words(rng, 200)
+    for _ in range(150):
+        own = words(rng, 36)
+        texts += [" ".join(template + own), " ".join(template + own[:-18] + words(rng, 18))]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    assert sum(found[i] == found[i + 1] == i for i in range(0, 300, 2)) >= 148
+    assert len(set(found.values())) >= 150
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_classes(table(spark, ["a"]).limit(0)).count() == 0
 
