@@ -1,8 +1,9 @@
 """Main text of web pages by scoring the element tree.
 
 Paragraphs earn points for length and commas and pass them to their ancestors,
-discounted by how much of their text is links. The element with most points is
-the article; its text and that of fitting siblings is kept.
+discounted by how much of their text is links. Elements marked up as article or
+main text get a bonus. The element with most points is the article; its text and
+that of fitting siblings is kept.
 """
 
 from __future__ import annotations
@@ -36,16 +37,19 @@ FURNITURE = set("ad ads advert adverts advertisement advertisements advertising
                 "subscription signup login share sharing social sidebar widget menu nav navbar navigation breadcrumb "
                 "breadcrumbs footer pagination pager comment comments disqus replies respond related recommended "
                 "contentinfo complementary search hidden".split())
+# These elements count all points below them, at any depth, and so many times. A
+# main element wins over an article in it that has less than 3/4 of its points.
+BONUS = {"article": 1.5, "main": 1.1}
 PAGE_HEADER = {"header", "masthead", "topbar"}
 
 
 class Element:
-    __slots__ = ("tag", "marks", "parent", "children", "score", "length", "linked")
+    __slots__ = ("tag", "marks", "parent", "children", "score", "total", "length", "linked")
 
     def __init__(self, tag: str, marks: set, parent: "Element | None"):
         self.tag, self.marks, self.parent = tag, marks, parent
         self.children: list = []
-        self.score, self.length, self.linked = 0.0, 0, 0
+        self.score, self.total, self.length, self.linked = 0.0, 0.0, 0, 0
 
 
 def _marks(attrs: str) -> set[str]:
@@ -135,14 +139,18 @@ def _score(nodes: list[Element]) -> None:
             node.parent.length += node.length
             node.parent.linked += node.linked
     for node in nodes:
-        if node.tag in INLINE or not (node.tag in ("p", "pre", "td", "blockquote", "li") or own[id(node)].strip()):
+        if node.tag in INLINE or not (node.tag in ("p", "pre", "td", "blockquote", "li", "h1", "h2", "h3") or own[id(node)].strip()):
             continue
         commas = own[id(node)].count(",") + sum(own.get(id(c), "").count(",") for c in node.children if isinstance(c, Element))
         points = (1 + commas + min(node.length / 100, 3)) * (1 - node.linked / max(1, node.length))
+        node.total = points
         share, up = 1.0, node.parent if node.parent is not None else node
         while up is not None and share > 0.05:
             up.score += points * share
             share, up = share / 2, up.parent
+    for node in reversed(nodes):
+        if node.parent is not None:
+            node.parent.total += node.total
 
 
 def _blocks(node: Element, out: list[list[str]]) -> None:
@@ -170,14 +178,7 @@ def main_text(html: str | None) -> str:
         return ""
     nodes = _walk(parse(html))
     _score(nodes)
-    best = max(nodes, key=lambda n: n.score)
-    up = best
-    while up is not None and up.tag not in ("article", "main"):
-        up = up.parent
-    best = up or best
-    articles = [n for n in nodes if n.tag == "article"]
-    if up is None and articles:  # all points lie outside: a very short article
-        best = max(articles, key=lambda n: n.score)
+    best = max(nodes, key=lambda n: max(n.score, n.total * BONUS.get(n.tag, 0)))
     kept = [best]
     if best.parent is not None and best.tag not in ("article", "main"):
         level = max(10.0, 0.2 * best.score)
