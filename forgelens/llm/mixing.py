@@ -1,56 +1,75 @@
 """Interleaving sources at target weights by proportionate-fair (Pfair) scheduling.
 
-Each source is cut into blocks of documents. Its n-th block may not come before
-the source has earned n - 1 blocks at its weight and is due when it has earned
-n. Taking, slot by slot, the released block with the earliest deadline keeps
-every source within one block of its share at all times.
+Each source is cut into blocks of documents. The sources are the leaves of a
+Huffman tree of their weights. At each node two sides share the node's slots:
+the n-th slot of a side is the one where it has earned n - 1/2 slots at its exact
+weight. Going up the tree gives a block's slot without going through the blocks
+before it, and keeps every source within two blocks of its share at all times.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import heapq
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+# The two sides of a node have this many parts in all.
+PARTS = 1 << 30
+
 
 def tempered_weights(sizes: DataFrame, exponent: float = 0.7) -> DataFrame:
     """Weights that grow more slowly than the sources' ``rows``, so small ones are heard."""
     return sizes.select("source", F.pow("rows", F.lit(exponent)).alias("weight"))
 
 
-def period_schedule(weights: DataFrame, period: int = 1_000) -> DataFrame:
-    """Slots of each source within one period of the schedule: ``(source, slots, period)``.
+def split_path(weights: list[float]) -> list[list[int]]:
+    """For each weight its parts at every node from the leaf to the root, negative on the second side."""
+    heap = [(w, i) for i, w in enumerate(weights)]
+    heapq.heapify(heap)
+    above, count = {}, len(heap)
+    while len(heap) > 1:
+        (one, i), (other, j) = heapq.heappop(heap), heapq.heappop(heap)
+        parts = min(PARTS - 1, max(1, round(PARTS * one / (one + other)))) if one + other else PARTS // 2
+        above[i], above[j] = (count, parts), (count, parts - PARTS)
+        heapq.heappush(heap, (one + other, count))
+        count += 1
+    paths = []
+    for node in range(len(weights)):
+        path = []
+        while node in above:
+            node, parts = above[node]
+            path.append(parts)
+        paths.append(path)
+    return paths
 
-    Weights are rounded to whole blocks per period, at least one each, so the
-    schedule repeats: after a period every source has exactly its share. The
-    earliest-deadline choice runs over these slots only, never over the data.
-    """
-    total = weights.agg(F.sum("weight").alias("total"))
-    shares = weights.crossJoin(F.broadcast(total)).select(
-        "source", F.greatest(F.lit(1), F.round(F.col("weight") / F.col("total") * period)).cast("long").alias("blocks"))
-    listed = shares.agg(F.array_sort(F.collect_list(F.struct("blocks", "source"))).alias("s")) \
-        .withColumn("n", F.expr("aggregate(s, 0L, (a, x) -> a + x.blocks)"))
-    # taken: blocks placed so far per source; picks: the source of each slot.
-    picks = F.expr("""
-        aggregate(sequence(0L, n - 1),
-          named_struct('taken', transform(s, x -> 0L), 'picks', cast(array() as array<int>)),
-          (state, slot) -> transform(array(array_min(filter(
-              transform(s, (x, i) -> named_struct(
-                'deadline', ((state.taken[i] + 1) * n + x.blocks - 1) div x.blocks,
-                'i', i,
-                'released', (state.taken[i] * n) div x.blocks <= slot and state.taken[i] < x.blocks)),
-              b -> b.released)).i),
-            pick -> named_struct(
-              'taken', transform(state.taken, (t, i) -> if(i = pick, t + 1, t)),
-              'picks', concat(state.picks, array(pick))))[0],
-          state -> state.picks)""")
-    slots = listed.where("n > 0").select("s", F.col("n").alias("period"), F.posexplode(picks).alias("slot", "i"))
-    return slots.select("period", "slot", F.get("s", F.col("i"))["source"].alias("source")) \
-        .groupBy("source", "period").agg(F.array_sort(F.collect_list(F.col("slot").cast("long"))).alias("slots"))
+
+def schedule(weights: DataFrame) -> DataFrame:
+    """``(source, path)``: what ``slot_of`` needs to place the blocks of each source."""
+    rows = sorted(weights.select("source", "weight").collect(), key=lambda r: (r["weight"], str(r["source"])))
+    paths = split_path([r["weight"] for r in rows])
+    listed = json.dumps([{"source": r["source"], "path": path} for r, path in zip(rows, paths, strict=True)])
+    kind = weights.schema["source"].dataType.simpleString()
+    return weights.sparkSession.range(1).select(
+        F.inline(F.from_json(F.lit(listed), f"array<struct<source: {kind}, path: array<bigint>>>")))
+
+
+def slot_of(block: Column, path: Column) -> Column:
+    """Slot of a source's block, both counted from 0; no two blocks share a slot."""
+    def up(n: Column, parts: Column) -> Column:
+        halves, size, first = 2 * n + 1, 2 * F.abs(parts), (parts > 0).cast("long")
+        # (2n + 1) * PARTS / size, rounded up on the first side, without large products.
+        rest = F.pmod(halves, size)
+        return F.call_function("div", halves, size) * PARTS + \
+            F.call_function("div", rest * PARTS + first * (size - 1), size) - first
+
+    return F.aggregate(path, block.cast("long"), up)
 
 
 def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", weights: dict[str, float] | None = None,
-                block_rows: int = 16, period: int = 1_000, chunk_rows: int = 500) -> DataFrame:
+                block_rows: int = 16, chunk_rows: int = 500) -> DataFrame:
     """Add ``mix_slot`` and ``mix_row``; sorted by them, the sources interleave at their weights.
 
     ``weights`` maps sources to relative weights; sources it doesn't name, and
@@ -59,15 +78,15 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", we
     Within a source the order is random but the same on every run. NULL is a
     source of its own. Other columns stay; an empty table stays empty.
 
-    The schedule holds one number per slot of the period and is broadcast. It
-    suits up to some thousands of sources.
+    The schedule holds a few numbers per source. It is made on the driver and
+    broadcast.
     """
     sizes = docs.groupBy(F.col(source).alias("source")).agg(F.count("*").alias("rows"))
     scales = tempered_weights(sizes)
     if weights:
         given = F.coalesce(*[F.when(F.col("source") == s, F.lit(float(w))) for s, w in weights.items()])
         scales = scales.withColumn("weight", F.coalesce(given, "weight"))
-    plan = period_schedule(scales, period).toDF("_mix_source", "_mix_period", "_mix_slots")
+    plan = schedule(scales).toDF("_mix_source", "_mix_path")
 
     # Rows are numbered within random chunks of a source, so a large source has many tasks.
     chunks = max(1, docs.count() // chunk_rows)
@@ -81,8 +100,7 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", we
     numbered = chunked.withColumn("_mix_number", number - 1).join(
         starts, F.col(source).eqNullSafe(F.col("_mix_from")) & (F.col("_mix_chunk") == F.col("_mix_part")))
     at = F.col("_mix_start") + F.col("_mix_number")
-    block, blocks = F.floor(at / block_rows), F.size("_mix_slots")
-    slot = F.floor(block / blocks) * F.col("_mix_period") + F.get("_mix_slots", (block % blocks).cast("int"))
+    slot = slot_of(F.floor(at / block_rows), F.col("_mix_path"))
     kept = [c for c in docs.columns if c not in ("mix_slot", "mix_row")]
     return numbered.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_mix_source"))) \
         .select(*kept, slot.alias("mix_slot"), (at % block_rows).cast("int").alias("mix_row"))

@@ -76,14 +76,33 @@ def test_components_of_a_long_chain(spark):
     assert roots == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}
 
 
+def placed_blocks(scales, slots):
+    plan = mixing.schedule(scales).join(F.broadcast(scales.withColumnRenamed("source", "s")), F.expr("source <=> s"))
+    blocks = plan.select("source", "path", F.explode(F.sequence(F.lit(0), F.ceil(F.col("weight") * slots + 3))).alias("n"))
+    return blocks.select("source", mixing.slot_of(F.col("n"), F.col("path")).alias("slot")).where(F.col("slot") < slots).collect()
+
+
+def test_thousands_of_sources_keep_their_exact_weights(spark):
+    weights = np.array([0.9, *np.random.default_rng(1).random(2_999) * 0.1 / 1_500])
+    weights /= weights.sum()
+    scales = spark.createDataFrame([(str(i), float(w)) for i, w in enumerate(weights)], "source string, weight double")
+    placed = sorted((r["slot"], int(r["source"])) for r in placed_blocks(scales, 50_000))
+    assert [slot for slot, _ in placed] == list(range(50_000))
+    seen = np.zeros(len(weights))
+    for slot, source in placed:
+        seen[source] += 1
+        if slot % 50 == 0:
+            assert np.abs(seen - weights * (slot + 1)).max() < 2
+
+
 def test_sources_stay_within_one_block_of_their_share(spark):
     sizes = {"a": 400, "b": 300, None: 200, "d": 100}
     rows = [(i, s, "x") for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, mix_slot string")
-    mixed = mixing.mix_sources(docs, weights={"a": 4, "b": 3, "d": 1}, block_rows=5, period=100)
+    mixed = mixing.mix_sources(docs, weights={"a": 4, "b": 3, "d": 1}, block_rows=5)
     assert mixed.count() == 1000
     scales = spark.createDataFrame([("a", 0.4), ("b", 0.3), (None, 0.2), ("d", 0.1)], "source string, weight double")
-    slots = {slot: r["source"] for r in mixing.period_schedule(scales, 100).collect() for slot in r["slots"]}
+    slots = {r["slot"]: r["source"] for r in placed_blocks(scales, 100)}
     assert sorted(slots) == list(range(100))
     seen = dict.fromkeys(sizes, 0)
     for t in range(100):
