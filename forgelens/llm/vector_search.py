@@ -70,7 +70,8 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id",
     the match's key and ``score``; equal scores rank by the smaller key. Queries
     with fewer than ``k`` possible matches get them all. Vectors that are NULL or
     hold NULL or non-finite components take no part; only vectors of the same
-    length are compared. An empty table gives no rows.
+    length are compared. Rows that repeat a key are queries and matches of their
+    own, but never match each other. An empty table gives no rows.
     """
     spark = vectors.sparkSession
     parts = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * scale))
@@ -138,10 +139,10 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id",
                 level = scores == low
                 keep = (scores > low) | level & (np.cumsum(level, axis=1) <= k)
                 q, c = np.nonzero(keep)
-                yield pd.DataFrame({"query_id": queries_[q], key: keys[c], "score": scores[q, c]})
+                yield pd.DataFrame({"block": row.block, "query": q, "query_id": queries_[q], key: keys[c], "score": scores[q, c]})
 
-    found = pairs.join(state, "block").mapInPandas(select, f"query_id bigint, {key} bigint, score bigint")
+    found = pairs.join(state, "block").mapInPandas(select, f"block bigint, query bigint, query_id bigint, {key} bigint, score bigint")
     best = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("s"), F.col(key).alias("i"))))
-    return found.groupBy("query_id").agg(F.slice(best, 1, k).alias("best")) \
+    return found.groupBy("block", "query", "query_id").agg(F.slice(best, 1, k).alias("best")) \
         .select("query_id", F.posexplode("best").alias("at", "hit")) \
         .select("query_id", (F.col("at") + 1).alias("rank"), F.col("hit.i").alias(key), (-F.col("hit.s")).alias("score"))

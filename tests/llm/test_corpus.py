@@ -193,6 +193,13 @@ def test_top_k_equals_brute_force(spark, k):
     assert [tuple(r) for r in two.collect()] == [(60, 1, 61, 3 * 65536)]
 
 
+def test_top_k_of_repeated_keys(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 1.0])] + [(i, [float(i), float(-i)]) for i in range(1, 8)]
+    found = vector_search.top_k(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") == 0, k=5)
+    matches = sorted((r["rank"], r["vec_id"]) for r in found.collect())
+    assert matches == sorted([(n, 8 - n) for n in range(1, 6)] * 2 + [(n, n) for n in range(1, 6)])
+
+
 def test_next_document_and_fingerprints(spark):
     rng = random.Random(6)
     keys = [5, 3, 10**15, -4, 77, 12, 1, 2, 8, 9]
