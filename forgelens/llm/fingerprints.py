@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-SUBSETS = 16
-# Each subset holds this fraction of the possible terms.
-SHARE = 64
+SUBSETS = 64
 
 
 def _terms(text: Column) -> Column:
@@ -22,18 +20,18 @@ def _terms(text: Column) -> Column:
 
 
 def _subset(term: Column) -> Column:
-    return F.pmod(F.xxhash64(term), F.lit(SHARE))
+    return F.pmod(F.xxhash64(term), F.lit(SUBSETS))
 
 
 def fit_lexicon(docs: DataFrame, text: str = "text", common: float = 0.1, rare: float = 0.005) -> list[str]:
-    """Terms of the subsets that occur in a share of documents between ``rare`` and ``common``.
+    """Terms that occur in a share of documents between ``rare`` and ``common``.
 
     Counted over all documents. As each document adds to few terms, at most
     (mean terms per document) / ``rare`` of them can pass, however large the
     corpus is. That bounds what reaches the driver.
     """
     words = docs.select(F.explode(F.array_distinct(_terms(F.col(text)))).alias("term"))
-    counts = words.where((_subset(F.col("term")) < SUBSETS) & (F.col("term") != "")).groupBy("term").count()
+    counts = words.where(F.col("term") != "").groupBy("term").count()
     n = docs.count()
     kept = counts.where((F.col("count") >= max(2.0, rare * n)) & (F.col("count") <= max(2.0, common * n)))
     return sorted(r["term"] for r in kept.select("term").collect())
@@ -54,10 +52,11 @@ def signature(text: str, lexicon: list[str]) -> Column:
 
     def hashes(terms: Column) -> Column:
         return F.transform(slots, lambda r: F.when(F.size(terms) == 0, F.xxhash64(body, r)).otherwise(F.nullif(
-            F.xxhash64(F.array_join(F.filter(terms, lambda t: _subset(t) == r), " ")), F.xxhash64(F.lit("")))))
+            F.xxhash64(F.array_join(F.filter(terms, lambda t: t["subset"] == r)["term"], " ")), F.xxhash64(F.lit("")))))
 
     # The one-element array lets the hashes share the terms, which are costly to find.
-    return F.transform(F.array(known), hashes)[0]
+    dealt = F.transform(known, lambda t: F.struct(_subset(t).alias("subset"), t.alias("term")))
+    return F.transform(F.array(dealt), hashes)[0]
 
 
 def fingerprint(signed: Column) -> Column:

@@ -203,7 +203,7 @@ def test_top_k_of_repeated_keys(spark):
 def test_next_document_and_fingerprints(spark):
     rng = random.Random(6)
     keys = [5, 3, 10**15, -4, 77, 12, 1, 2, 8, 9]
-    texts = [" ".join(words(rng, 30)) for _ in keys]
+    texts = [" ".join(chr(97 + int(w[1])) + chr(97 + int(w[-1])) for w in words(rng, 30)) for _ in keys]
     texts[3], texts[4] = "", texts[5]
     docs = spark.createDataFrame([(k, t, "x") for k, t in zip(keys, texts, strict=True)],
                                  "doc_id bigint, text string, next_text string")
@@ -222,6 +222,14 @@ def test_next_document_and_fingerprints(spark):
     assert fingerprints.with_next_document(docs.limit(0), "doc_id", ["text"]).count() == 0
 
 
+def test_every_lexicon_term_counts_in_the_fingerprint(spark):
+    terms = ["".join(chr(97 + int(d)) for d in f"{i:03}") for i in range(200)]
+    docs = table(spark, [" ".join(terms)] * 2 + [" ".join(terms[:i] + terms[i + 1:]) for i in range(200)])
+    lexicon = fingerprints.fit_lexicon(docs, rare=0.0, common=1.0)
+    signed = docs.select(fingerprints.fingerprint(fingerprints.signature("text", lexicon)).alias("f"))
+    assert lexicon == sorted(terms) and signed.distinct().count() == 201
+
+
 def test_repeated_ids_and_rows_lose_no_document(spark, tmp_path):
     import corpus_pipeline
     rng = random.Random(8)
