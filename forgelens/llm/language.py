@@ -56,35 +56,45 @@ def _ngrams(words: DataFrame) -> DataFrame:
     return grams.groupBy("lang", "key").agg(F.sum("n").alias("n"))
 
 
-def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", max_documents: int = 8_000,
-                       max_words: int = 200_000, max_ngrams: int = 20_000) -> LanguageModel:
+def _frequent(counts: DataFrame, group: list[str], most: int) -> pd.DataFrame:
+    """All counts of the keys that make up at least 1/``most`` of some group."""
+    sizes = counts.groupBy(*group).agg((F.sum("n") / most).alias("least"))
+    keys = counts.join(F.broadcast(sizes), group).where("n >= least").select("key").distinct()
+    return counts.join(keys, "key", "left_semi").toPandas()
+
+
+def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", max_documents: int = 2_000,
+                       max_words: int = 50_000, max_ngrams: int = 5_000) -> LanguageModel:
     """Learn word and n-gram frequencies per language from labelled texts.
 
-    About ``max_documents`` labelled rows are used, chosen by a hash of their
-    text. Only words that make up at least 1/``max_words`` of all training
-    words are kept, and likewise n-grams of each order, so the model never
-    holds more than that many entries. Rows without text or language are left
-    out. No labelled row gives a model without languages.
+    About ``max_documents`` different texts of each language are used, chosen by
+    a hash; a language with fewer is used whole. Only words that make up at least
+    1/``max_words`` of the training words of a language are kept, and likewise
+    n-grams of each order, so no language adds more than that many entries.
+    Rows without text or language are left out. No labelled row gives a model
+    without languages.
     """
     spark = labelled.sparkSession
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
-    share = min(1.0, max_documents / max(1, rows.select("lang").count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(SHARES)) < int(share * SHARES))
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
+    place = F.pmod(F.xxhash64("text"), F.lit(SHARES))
+    shares = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).select(
+        "lang", F.when(F.col("texts") > max_documents, F.lit(max_documents) / F.col("texts") * SHARES).alias("share"))
+    sample = rows.join(F.broadcast(shares), "lang").where(F.col("share").isNull() | (place < F.col("share"))) \
+        .select("lang", "text").distinct()
     words = materialized(spark, sample.select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("key"))
                          .where("key <> ''").groupBy("lang", "key").agg(F.count("*").alias("n")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n")).toPandas().set_index("lang")["n"]
     languages = sorted(totals.index)
     if not languages:
         return LanguageModel([], {}, {})
-    known = words.where(F.col("n") >= float(totals.sum()) / max_words).toPandas()
+    known = _frequent(words, ["lang"], max_words)
 
-    grams = materialized(spark, _ngrams(words))
-    order = F.length("key")
-    sizes = grams.groupBy("lang", order.alias("order")).agg(F.sum("n").alias("n")).toPandas()
+    grams = materialized(spark, _ngrams(words).withColumn("order", F.length("key")))
+    sizes = grams.groupBy("lang", "order").agg(F.sum("n").alias("n")).toPandas()
+    kept = _frequent(grams, ["lang", "order"], max_ngrams)
     tables: dict[str, np.ndarray] = {}
     for size, part in sizes.groupby("order"):
-        kept = grams.where((order == int(size)) & (F.col("n") >= float(part["n"].sum()) / max_ngrams)).toPandas()
-        tables |= _log_frequencies(kept, part.set_index("lang")["n"], languages)
+        tables |= _log_frequencies(kept[kept["order"] == size], part.set_index("lang")["n"], languages)
     return LanguageModel(languages, _log_frequencies(known, totals, languages), tables)
 
 
