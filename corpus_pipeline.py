@@ -57,8 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in sequences of 1,024."""
-    return packing.pack_documents(docs)
+    """Place all tokens in sequences of 1,024 that follow the order in which the documents were written."""
+    return packing.pack_documents(packing.with_written_place(docs, "position"), position="position")
 
 
 STAGES = [

@@ -249,6 +249,19 @@ def test_repeated_rows_are_packed_in_groups_of_bounded_size(spark):
     assert len(groups) == 8 and max(r["count"] for r in groups) < 700
 
 
+def test_sequences_follow_the_mixed_order(spark, tmp_path):
+    import corpus_pipeline
+    docs = spark.range(6_000).selectExpr("id as doc_id", "concat('text ', id) as text", "'en' as lang",
+                                         "if(id < 5000, 'large', 'small') as source", "1L as n_chars")
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    small = packed.groupBy(F.shiftright("sequence_id", 32).alias("part")).agg(
+        F.count("*").alias("n"), F.avg((F.col("doc_id") >= 5000).cast("int")).alias("small")).orderBy("part").collect()
+    target = 1000 ** 0.7 / (1000 ** 0.7 + 5000 ** 0.7)
+    assert [r["n"] for r in small] == [1_000] * 6
+    assert all(abs(r["small"] - target) < 0.04 for r in small[:4]) and small[5]["small"] == 0
+
+
 def test_pipeline_keeps_one_copy_and_hides_personal_data(spark, tmp_path):
     import corpus_pipeline
     rng, rows = random.Random(9), []
