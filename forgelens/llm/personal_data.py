@@ -224,7 +224,12 @@ def find(text: str | None, weights: np.ndarray) -> list[tuple[str, int, int, boo
     if not text:
         return []
     spans = fixed_spans(text)
-    taken = sorted((s, e) for s, e, _ in spans)
+    taken: list[tuple[int, int]] = []  # stretches that the patterns cover, in order and apart
+    for s, e in sorted((s, e) for s, e, _ in spans):
+        if taken and s < taken[-1][1]:
+            taken[-1] = taken[-1][0], max(e, taken[-1][1])
+        else:
+            taken.append((s, e))
     found = [(s, KINDS.index(k), e, True) for s, e, k in spans]
     if weights.any():
         at = 0
@@ -234,7 +239,9 @@ def find(text: str | None, weights: np.ndarray) -> list[tuple[str, int, int, boo
             if at < len(taken) and taken[at][0] <= start and taken[at][1] >= end:
                 continue  # a fixed span covers the region
             for s, e, k in Lattice(text, start, end).best(weights):
-                if not any(a < e and s < b for a, b in taken[max(0, at - 4):at + 64]):
+                while at < len(taken) and taken[at][1] <= s:
+                    at += 1
+                if at == len(taken) or taken[at][0] >= e:
                     found.append((s, KINDS.index(k), e, False))
     return [(KINDS[k], s, e, fixed) for s, k, e, fixed in sorted(set(found))]
 
