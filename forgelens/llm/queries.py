@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelens.llm import batches, fingerprints, html_text, language, mixing, near_duplicates, packing
 from forgelens.llm import personal_data as pii
-from forgelens.llm import secret_scan, vector_search
+from forgelens.llm import secret_scan, token_alignment, vector_search
 from forgelens.llm.common import read_table
 from forgelens.session import output_dir
 
@@ -99,3 +99,16 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         fingerprints.fingerprint(F.col("edited_signed")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("signed"), F.col("edited_signed")).alias("near_edited"),
         fingerprints.likeness(F.col("signed"), F.col("next_signed")).alias("near_next"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers cut every document: groups of tokens over the same bytes, and how usual their links are."""
+    aligned = token_alignment.align_tokens(read_table(spark, root, "documents"))
+    numbers = [(F.octet_length(c) / size).cast("long").alias(name) for c, size, name in (
+        ("a_ids", 4, "n_a"), ("b_ids", 4, "n_b"), ("a_sizes", 4, "n_groups"), ("links", 8, "n_links"))]
+    folder = output_dir(spark, "aligned_tokens")
+    aligned.select("doc_id", *numbers, token_alignment.link_summary().alias("s")).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "s.*") \
+        .write.option("compression", "zstd").parquet(folder)
+    stored = spark.read.parquet(folder)
+    scored = token_alignment.score_links(stored, token_alignment.count_links(stored).toPandas())
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
+from array import array
+from functools import lru_cache
 from itertools import islice
 
-import numpy as np
+import sentencepiece
 import tiktoken
 
 # How byte-level vocabularies cut a text before merging bytes.
@@ -47,6 +50,14 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    made = array("I", ids)
+    if sys.byteorder == "big":
+        made.byteswap()
+    return made.tobytes()
+
+
 class _Words(dict):
     """Ids of words that follow a space, or of line breaks with the word behind them."""
 
@@ -57,7 +68,7 @@ class _Words(dict):
         body = word.removeprefix("\n")
         if not body or body[0].isspace() or body[-1].isspace():
             raise LookupError("white space side by side")
-        ids = np.array(self.encoding.encode_ordinary(word if word[0] == "\n" else " " + word), dtype="<u4").tobytes()
+        ids = packed(self.encoding.encode_ordinary(word if word[0] == "\n" else " " + word))
         if len(word) <= LONGEST_CACHED:
             self[word] = ids
         return ids
@@ -93,4 +104,66 @@ class Encoder:
         return self._ids(head) + rest
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        return packed(self.encoding.encode_ordinary(text))
+
+    def encode_exactly(self, text: str) -> bytes:
+        """As ``encode``: these tokens always spell their text."""
+        return self.encode(text)
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of each token, by id; special tokens have none."""
+        tokens = dict(zip(map(self.encoding.encode_single_token, known := self.encoding.token_byte_values()), known, strict=True))
+        return [tokens.get(i, b"") for i in range(self.vocabulary)]
+
+
+SPACE = "\u2581"  # stands for a space in the pieces
+
+
+class PieceEncoder:
+    """Encodes texts with a ``sentencepiece`` BPE model whose pieces hold spaces only at their start.
+
+    Such a model never joins what stands before a space with the space, nor a line
+    break with anything, so words are encoded on their own and remembered.
+    """
+
+    def __init__(self, path: str):
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.vocabulary = self.model.vocab_size()
+        pieces = [*map(self.model.id_to_piece, range(self.vocabulary))]
+        if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in pieces):
+            raise ValueError(f"{path} has pieces that go on behind a space or a line break")
+        self.spelled = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE, " ").encode()
+                        for i, p in enumerate(pieces)]
+        self.words: dict[str, bytes | None] = {}
+
+    def encode_exactly(self, text: str) -> bytes | None:
+        """Ids of the text as in ``packed``, or None if their pieces don't spell a space and the text."""
+        words = text.replace("\n", " \n").split(" ")
+        if "" in words or text[0] == "\n":  # runs of white space belong together
+            return self._checked(self.model.encode(text), text)
+        if len(self.words) > CACHED_WORDS:
+            self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
+        if unseen := list(set(words).difference(self.words)):
+            for word, ids in zip(unseen, self.model.encode(unseen, num_threads=1), strict=True):
+                found = self._checked(ids, word)
+                # The model puts a space before each word. Before a line break there is none.
+                self.words[word] = found[4:] if found and word[0] == "\n" else found
+        try:
+            return b"".join(map(self.words.__getitem__, words))
+        except TypeError:
+            return None
+
+    def _checked(self, ids: list[int], text: str) -> bytes | None:
+        if b"".join(map(self.spelled.__getitem__, ids)) != b" " + text.encode():
+            return None
+        return packed(ids)
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of each piece, by id."""
+        return self.spelled
+
+
+@lru_cache(maxsize=4)
+def shared_encoder(path: str) -> Encoder | PieceEncoder:
+    """The encoder of a vocabulary file, kept with its words for later tasks of the same worker."""
+    return (Encoder if path.endswith(".json") else PieceEncoder)(path)
