@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelens.llm import batches, fingerprints, html_text, language, mixing, near_duplicates, packing
 from forgelens.llm import personal_data as pii
-from forgelens.llm import secret_scan, token_alignment, vector_search
+from forgelens.llm import secret_scan, text_likelihood, token_alignment, vector_search
 from forgelens.llm.common import read_table
 from forgelens.session import output_dir
 
@@ -112,3 +112,10 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.parquet(folder)
     scored = token_alignment.score_links(stored, token_alignment.count_links(stored).toPandas())
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def scored_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, learned from four fifths of them; the rest is held out."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    return text_likelihood.text_likelihoods(docs.select("doc_id", held_out.alias("held_out"), "text"), ~F.col("held_out"))
