@@ -59,14 +59,12 @@ def _earlier(inputs: np.ndarray, text: np.ndarray) -> np.ndarray:
 DISTANCE = SPAN + np.arange(SPAN)[:, None] - np.arange(2 * SPAN)[None, :]
 
 
-def _attend(tables: dict[str, np.ndarray], inputs: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Masked attention of each window's own tokens over all that it sees."""
-    q, k, v = tables["query"].take(inputs, 0), tables["key"].take(seen, 0), tables["value"].take(seen, 0)
-    scores = q @ k.transpose(0, 2, 1)
+def _shares(tables: dict[str, np.ndarray], scores: np.ndarray) -> np.ndarray:
+    """How much each token of a window looks at each one it may see; changes ``scores``."""
     scores += np.where(DISTANCE >= 0, tables["distance"][np.maximum(DISTANCE, 0)], np.float32(-1e9))
     np.exp(np.minimum(scores, CAP, out=scores), out=scores)
     scores /= (scores @ np.ones(2 * SPAN, dtype=np.float32))[..., None]
-    return q, k, v, scores, tables["token"].take(inputs, 0) + scores @ v
+    return scores
 
 
 def _groups_of(targets: np.ndarray) -> np.ndarray:
@@ -120,10 +118,14 @@ def _guess(tables: dict[str, np.ndarray], state: np.ndarray, targets: np.ndarray
 def log_probabilities(tables: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Natural log probability of each target; 0 where there is none."""
     seen, out = _earlier(inputs, text), np.zeros(targets.size)
+    # Queries and keys depend on the token alone, so all their products fit in one table.
+    scores = (tables["query"] @ tables["key"].T).ravel()
     for at in range(0, len(inputs), CHUNK):
         part = slice(at, at + CHUNK)
-        state = _attend(tables, inputs[part], seen[part])[-1].reshape(-1, WIDTH)
-        found = _guess(tables, state, targets[part].ravel())
+        own, before = inputs[part], seen[part]
+        shares = _shares(tables, scores.take(own[:, :, None] * (NONE + 1) + before[:, None, :], mode="clip"))
+        state = tables["token"].take(own, 0) + shares @ tables["value"].take(before, 0)
+        found = _guess(tables, state.reshape(-1, WIDTH), targets[part].ravel())
         out[at * SPAN + found.order] = found.log
     return out
 
@@ -139,7 +141,9 @@ def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 def gradients(tables: dict[str, np.ndarray], inputs: np.ndarray, seen: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Slope of the mean log probability of the targets for every table."""
     slopes = {name: np.zeros_like(t) for name, t in tables.items()}
-    q, k, v, weights, state = _attend(tables, inputs, seen)
+    q, k, v = tables["query"].take(inputs, 0), tables["key"].take(seen, 0), tables["value"].take(seen, 0)
+    weights = _shares(tables, q @ k.transpose(0, 2, 1))
+    state = tables["token"].take(inputs, 0) + weights @ v
     wanted = targets.ravel()
     found = _guess(tables, state.reshape(-1, WIDTH), wanted)
     count, ends = np.float32(max(1, len(found.order))), found.ends
