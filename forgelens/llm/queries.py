@@ -103,11 +103,8 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How two tokenizers cut every document: groups of tokens over the same bytes, and how usual their links are."""
-    aligned = token_alignment.align_tokens(read_table(spark, root, "documents"))
-    numbers = [(F.octet_length(c) / size).cast("long").alias(name) for c, size, name in (
-        ("a_ids", 4, "n_a"), ("b_ids", 4, "n_b"), ("a_sizes", 4, "n_groups"), ("links", 8, "n_links"))]
     folder = output_dir(spark, "aligned_tokens")
-    aligned.select("doc_id", *numbers, token_alignment.link_summary().alias("s")).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "s.*") \
+    token_alignment.align_tokens(read_table(spark, root, "documents"), tokens=False) \
         .write.option("compression", "zstd").parquet(folder)
     stored = spark.read.parquet(folder)
     scored = token_alignment.score_links(stored, token_alignment.count_links(stored).toPandas())

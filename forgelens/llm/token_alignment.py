@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.llm.tokens import shared_encoder, tokenizer_path
@@ -68,33 +68,6 @@ def align(text: str | None, path_a: str, path_b: str) -> dict[str, bytes]:
                     strict=True))
 
 
-def align_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", byte_vocabulary: str | None = None,
-                 piece_model: str | None = None) -> DataFrame:
-    """The tokens of two vocabularies for each document, in groups that cover the same bytes.
-
-    Side A is the byte-level vocabulary applied to the text behind a space, side B the
-    piece model, which adds that space itself. Strings of special tokens in a text
-    are ordinary text. All columns but ``key`` are arrays of little-endian unsigned
-    32-bit numbers: ``a_ids`` and ``b_ids`` are the tokens, ``a_sizes`` and
-    ``b_sizes`` the number of them in each group, and ``links`` the ids (A, then B) of
-    each two tokens that overlap and end together.
-
-    NULL and empty texts have no tokens, nor has a text that one side's tokens
-    don't spell byte by byte. Every row gives one row.
-    """
-    a, b = tokenizer_path(byte_vocabulary), tokenizer_path(piece_model, "piece_bpe_32k.model")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = pd.DataFrame([align(t, a, b) for t in batch["text"]], columns=ALIGNED)
-            found.insert(0, "key", batch["key"])
-            yield found
-
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
-        run, f"key {kind}, " + ", ".join(f"{c} binary" for c in ALIGNED)).withColumnRenamed("key", key)
-
-
 @lru_cache(maxsize=1)
 def _names(ids: int) -> np.ndarray:
     """Decimal ids with a comma, a bar and a semicolon behind them."""
@@ -114,24 +87,53 @@ def listed_groups(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np
     return _names(ids)[places].tobytes().replace(b"\0", b"")[:-1]
 
 
-def link_summary() -> Column:
-    """``groups_sha256``, ``pairs`` and ``times`` of an aligned document.
+def summarize(found: dict[str, bytes]) -> dict:
+    """Numbers of an aligned text, the hash of its listed groups, and its distinct links with how often each occurs."""
+    a, b, a_sizes, b_sizes, links = (np.frombuffer(found[c], dtype=IDS) for c in ALIGNED)
+    # Two ids side by side in memory read as one number, with the B id in the upper half.
+    pairs, times = np.unique(links.view("<u8"), return_counts=True)
+    return {"n_a": len(a), "n_b": len(b), "n_groups": len(a_sizes), "n_links": len(links) // 2,
+            "groups_sha256": hashlib.sha256(listed_groups(a, b, a_sizes, b_sizes)).hexdigest() if len(a) else "",
+            "pairs": pairs.tobytes(), "times": times.astype(IDS).tobytes()}
+
 
-    The hash is that of the listed groups, empty without tokens; the others are the
-    distinct links and their numbers.
+SUMMARY = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, pairs binary, times binary"
+
+
+def align_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", byte_vocabulary: str | None = None,
+                 piece_model: str | None = None, tokens: bool = True) -> DataFrame:
+    """The tokens of two vocabularies for each document, in groups that cover the same bytes.
+
+    Side A is the byte-level vocabulary applied to the text behind a space, side B the
+    piece model, which adds that space itself. Strings of special tokens in a text
+    are ordinary text. ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count tokens,
+    groups and links: two tokens that overlap and end together. ``groups_sha256``
+    is the hash of the groups as ``listed_groups`` writes them, empty without tokens.
+    ``pairs`` holds the distinct links as 64-bit numbers and ``times`` their counts.
+
+    With ``tokens`` there are also arrays of little-endian unsigned 32-bit numbers:
+    ``a_ids`` and ``b_ids``, ``a_sizes`` and ``b_sizes`` (the tokens in each group), and
+    ``links`` (the A and B id of each).
+
+    NULL and empty texts have no tokens, nor has a text that one side's tokens
+    don't spell byte by byte. Every row gives one row.
     """
-    @F.pandas_udf("groups_sha256 string, pairs binary, times binary")
-    def summarize(a_ids: pd.Series, b_ids: pd.Series, a_sizes: pd.Series, b_sizes: pd.Series, links: pd.Series) -> pd.DataFrame:
-        rows = []
-        for columns in zip(a_ids, b_ids, a_sizes, b_sizes, links, strict=True):
-            *groups, pairs = (np.frombuffer(c, dtype=IDS) for c in columns)
-            # Two ids side by side in memory read as one number, with the B id in the upper half.
-            distinct, times = np.unique(pairs.view("<u8"), return_counts=True)
-            rows.append((hashlib.sha256(listed_groups(*groups)).hexdigest() if len(pairs) else "", distinct.tobytes(),
-                         times.astype(IDS).tobytes()))
-        return pd.DataFrame(rows, columns=["groups_sha256", "pairs", "times"])
-
-    return summarize.asNondeterministic()(*ALIGNED)
+    a, b = tokenizer_path(byte_vocabulary), tokenizer_path(piece_model, "piece_bpe_32k.model")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for body in batch["text"]:
+                found = align(body, a, b)
+                rows.append({**summarize(found), **(found if tokens else {})})
+            made = pd.DataFrame(rows)
+            made.insert(0, "key", batch["key"].to_numpy())
+            yield made
+
+    kind = docs.schema[key].dataType.simpleString()
+    arrays = "".join(f", {c} binary" for c in ALIGNED) if tokens else ""
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
+        run, f"key {kind}, {SUMMARY}{arrays}").withColumnRenamed("key", key)
 
 
 def count_links(summaries: DataFrame) -> DataFrame:
