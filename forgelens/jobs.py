@@ -22,6 +22,7 @@ from forgelens.operators import normalize as N
 from forgelens.operators import profiles as Q_PROFILES
 from forgelens.operators import pulls as P
 from forgelens.operators import quality as Q
+from forgelens.operators import recommend as RC
 from forgelens.operators import relations as RL
 from forgelens.operators import sync as SY
 from forgelens.plans import report as R
@@ -507,6 +508,20 @@ def pr_merge_likelihood(spark, root, out_dir: str | None = None) -> DataFrame:
     return spark.read.parquet(f"{out}/scores")
 
 
+def recommend_next_repositories(spark, root, k=10, out_dir: str | None = None) -> DataFrame:
+    """Repositories that each contributor is most likely to join next.
+
+    ``held_out_shares`` beside the ranking tells how often it finds the repository
+    that somebody joined last, against ranking by number of people.
+    """
+    s = _store(spark, root)
+    out = out_dir or output_dir(spark, "recommend_next_repositories")
+    known = materialized(spark, RC.known_repositories(s.repositories, s.commits, s.pull_requests))
+    write_tables({"ranking": RC.recommend(known, s.repositories, k),
+                  "held_out_shares": RC.held_out_shares(known, s.repositories)}, out)
+    return spark.read.parquet(table_path(out, "ranking"))
+
+
 def stale_pull_requests(spark, root, as_of=DEFAULT_AS_OF, min_age_days=30) -> DataFrame:
     s = _store(spark, root)
     return M.stale_pull_requests(s.pull_requests, s.reviews, as_of, min_age_days)
