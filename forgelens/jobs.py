@@ -29,7 +29,8 @@ from forgelens.plans import report as R
 from forgelens.plans.snapshot import new_run_dir, publish
 from forgelens.session import materialized, output_dir, prepare_session
 from forgelens.sources import api_pages as A
-from forgelens.sources.tables import STORED_TABLES, Store, table_path
+from forgelens.sources.parts import part_of, read_list, read_parts, write_list, write_parts
+from forgelens.sources.tables import SCHEMAS, STORED_TABLES, Store, table_entry, table_path
 from forgelens.streaming import ingest_stream as IS
 from forgelens.streaming import weekly_commits as WC
 
@@ -412,20 +413,41 @@ def _stored_tables(s: Store) -> dict:
     return {name: getattr(s, name) for name in STORED_TABLES}
 
 
-def _landed_tables(spark, s: Store, synced_at) -> dict:
-    """The six tables after loading every landed repository, the load report and the unreadable pages."""
-    tables, report = L.ingest(_stored_tables(s), parsed_records(spark, s.api_pages), synced_at)
-    return {**tables, "load_report": report, "invalid_pages": A.invalid_page_report(s.api_pages)}
+def load_changes(spark, s: Store, records: DataFrame, synced_at, run: str) -> DataFrame:
+    """Load parsed records; ``run`` gets the parts of the six tables that change, and a list of all parts.
+
+    Returns the load report.
+    """
+    landed = materialized(spark, N.normalize_repositories(records, synced_at).select("full_name").distinct())
+    ids = L.resolve_keys(s.repositories, landed).unionByName(s.repositories.withColumn("is_new", F.lit(False))
+                                                            .select("full_name", "repo_id", "is_new"))
+    listed = read_list(spark, s.root)
+    tables = {name: table_entry(listed, s.root, name) for name in STORED_TABLES}
+    parts = {t["parts"] for t in tables.values()}.pop()  # all tables of a store are dealt alike
+    changed = sorted(r["part"] for r in ids.join(landed, "full_name", "left_semi")
+                     .select(part_of(F.col("repo_id"), parts).alias("part")).distinct().collect())
+    stored = {name: read_parts(spark, t, SCHEMAS[name], None if name == "repositories" else changed) for name, t in tables.items()}
+    new, report = L.ingest(stored, records, synced_at)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = pool.map(lambda name: write_parts(spark, new[name], tables[name], run, name, changed), STORED_TABLES)
+        write_list(spark, run, dict(zip(STORED_TABLES, written, strict=True)))
+    return report
 
 
 def ingest_repositories(spark, root, synced_at=None, out_dir: str | None = None) -> DataFrame:
     """Load every landed repository into a new snapshot of the six tables.
 
-    Pages with a wrong-shaped body are written to ``invalid_pages`` beside the
-    snapshot. Returns the load report read back from the snapshot.
+    The snapshot holds only the parts that change and points to all others
+    (``forgelens.sources.parts``); ``read_table`` reads it like plain tables. Pages
+    with a wrong-shaped body are written to ``invalid_pages`` beside it. Returns the
+    load report read back from the snapshot.
     """
     s = _store(spark, root)
-    run = write_snapshot(spark, _landed_tables(spark, s, synced_at), out_dir or output_dir(spark, "ingest_repositories"))
+    base = out_dir or output_dir(spark, "ingest_repositories")
+    run = new_run_dir(base)
+    report = load_changes(spark, s, parsed_records(spark, s.api_pages), synced_at, run)
+    write_tables({"load_report": report, "invalid_pages": A.invalid_page_report(s.api_pages)}, run)
+    publish(spark, base, run)
     return spark.read.parquet(table_path(run, "load_report"))
 
 
@@ -439,7 +461,8 @@ def refresh_health_reports(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS,
     s = _store(spark, root)
     base = out_dir or output_dir(spark, "refresh_health_reports")
     run = new_run_dir(base)
-    write_tables(_landed_tables(spark, s, synced_at), run)
+    report = load_changes(spark, s, parsed_records(spark, s.api_pages), synced_at, run)
+    write_tables({"load_report": report, "invalid_pages": A.invalid_page_report(s.api_pages)}, run)
     loaded = materialized(spark, N.normalize_repositories(s.api_pages).select("full_name").distinct())
     before = materialized(spark, R.repository_health_report(
         s.repositories, s.commits, s.pull_requests, s.issues, s.reviews, as_of, days))
@@ -468,12 +491,11 @@ def sync_requested_repositories(spark, root, synced_at=None, out_dir: str | None
     """Serve the sync requests; landed new repositories are loaded into a new snapshot."""
     s = _store(spark, root)
     base = out_dir or output_dir(spark, "sync_requested_repositories")
-    result, tables, report = SY.sync_requested(s.sync_requests, _stored_tables(s), s.api_pages, synced_at,
-                                               prepare=lambda pages: parsed_records(spark, pages))
-    tables = dict(tables)
-    tables["load_report"] = report
-    tables["sync_results"] = result
-    run = write_snapshot(spark, tables, base)
+    run = new_run_dir(base)
+    result, pages = SY.requested_pages(s.sync_requests, s.repositories, s.api_pages, synced_at,
+                                       prepare=lambda pages: parsed_records(spark, pages))
+    write_tables({"load_report": load_changes(spark, s, pages, synced_at, run), "sync_results": result}, run)
+    publish(spark, base, run)
     return spark.read.parquet(table_path(run, "sync_results"))
 
 

@@ -39,22 +39,21 @@ def fetch_work_list(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == "new").select("owner", "name").distinct()
 
 
-def sync_requested(requests: DataFrame, stored: dict[str, DataFrame], api_pages: DataFrame,
-                   synced_at=None, prepare=None, materialize=None):
-    """Serve requests: load landed data of new repositories once, reuse stored ones.
+def requested_pages(requests: DataFrame, repositories: DataFrame, api_pages: DataFrame, synced_at=None,
+                    prepare=None) -> tuple[DataFrame, DataFrame]:
+    """The answer to each request, and the landed pages of the new repositories that were asked for.
 
     ``prepare`` may turn the selected pages into parsed records once (for
-    example a checkpoint) before the loaders read them. Returns the
-    per-request result, the new table contents and the load report.
+    example a checkpoint) before the loaders read them.
     """
-    classified = repos_to_sync(requests, stored["repositories"])
+    classified = repos_to_sync(requests, repositories)
     wanted = fetch_work_list(classified).select(F.col("owner").alias("repo_owner"),
                                                 F.col("name").alias("repo_name"))
     pages = api_pages.join(wanted, ["repo_owner", "repo_name"], "left_semi")
     if prepare is not None:
         pages = prepare(pages)
     landed = N.normalize_repositories(pages, synced_at).select("repo_owner", "repo_name", "full_name")
-    keys = L.resolve_keys(stored["repositories"], landed)
+    keys = L.resolve_keys(repositories, landed)
     landed_ids = landed.join(keys, "full_name").select(
         F.col("repo_owner").alias("owner"), F.col("repo_name").alias("name"), F.col("repo_id").alias("_lid"))
     out = classified.join(landed_ids, ["owner", "name"], "left")
@@ -67,6 +66,11 @@ def sync_requested(requests: DataFrame, stored: dict[str, DataFrame], api_pages:
         F.when(F.col("status") == "cached", F.col("repo_id"))
         .when(status == "loaded", F.col("_lid")).alias("repo_id"))
     # A repository renamed since may be stored under its new name: it is answered, not reloaded.
-    known = landed.join(stored["repositories"], "full_name", "left_semi").select(*PATH)
-    tables, report = L.ingest(stored, pages.join(known, PATH, "left_anti"), synced_at, materialize=materialize)
-    return result, tables, report
+    known = landed.join(repositories, "full_name", "left_semi").select(*PATH)
+    return result, pages.join(known, PATH, "left_anti")
+
+
+def sync_requested(requests: DataFrame, stored: dict[str, DataFrame], api_pages: DataFrame, synced_at=None):
+    """Serve requests: the per-request result, the new table contents and the load report."""
+    result, pages = requested_pages(requests, stored["repositories"], api_pages, synced_at)
+    return result, *L.ingest(stored, pages, synced_at)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from forgelens.sources.parts import PARTS, read_list, read_parts
+
 _TS = T.TimestampType()
 _STR = T.StringType()
 _LONG = T.LongType()
@@ -80,9 +82,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def table_entry(listed: dict | None, root: str, name: str, key: str = "repo_id") -> dict:
+    """Where the parts of a table lie; for a plain table, all in one folder."""
+    return (listed or {}).get(name) or {"plain": table_path(root, name), "key": key, "parts": PARTS, "folders": {}}
+
+
+def read_table(spark: SparkSession, root: str, name: str, only: list[int] | None = None) -> DataFrame:
+    """Read one table, or the parts in ``only``, with its declared schema."""
+    return read_parts(spark, table_entry(read_list(spark, root), root, name), SCHEMAS[name], only)
 
 
 class Store:
