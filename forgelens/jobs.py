@@ -409,10 +409,6 @@ def contributor_commit_span(spark, root) -> DataFrame:
     return L.contributor_commit_span(s.contributors, s.commits)
 
 
-def _stored_tables(s: Store) -> dict:
-    return {name: getattr(s, name) for name in STORED_TABLES}
-
-
 def load_changes(spark, s: Store, records: DataFrame, synced_at, run: str) -> DataFrame:
     """Load parsed records; ``run`` gets the parts of the six tables that change, and a list of all parts.
 
@@ -510,9 +506,8 @@ def streaming_weekly_commits(spark, root, state_dir: str | None = None) -> DataF
 
 def streaming_ingest(spark, root, state_dir: str | None = None, synced_at=None) -> DataFrame:
     """Stream the landed pages into the store; report rows per landed repository and table."""
-    s = _store(spark, root)
-    store = IS.run_streaming_ingest(spark, root, _stored_tables(s),
-                                    state_dir or output_dir(spark, "streaming_ingest"),
+    prepare_session(spark)
+    store = IS.run_streaming_ingest(spark, root, root, state_dir or output_dir(spark, "streaming_ingest"),
                                     file_glob="api_pages.parquet", synced_at=synced_at)
     return IS.stored_rows_report(spark, store)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.exprs import week_label
 from forgelens.operators import load as L
-from forgelens.sources.tables import API_PAGES, COMMITS, SCHEMAS, STORED_TABLES, read_table, table_path
+from forgelens.sources.tables import API_PAGES, COMMITS, STORED_TABLES, read_table
 from forgelens.streaming.ingest_stream import run_streaming_ingest
 from forgelens.streaming.weekly_commits import run_weekly_commits
 from tests.conftest import data_dir
@@ -83,9 +83,16 @@ def test_streaming_ingest_equals_batch_ingest(spark):
         chunk = rows[i * third:(i + 1) * third]
         if chunk:
             write_file(spark, chunk, API_PAGES, landing, f"part-{i}")
-    store_dir = run_streaming_ingest(spark, landing, stored, state, max_files_per_trigger=1,
+    store_dir = run_streaming_ingest(spark, landing, root, state, max_files_per_trigger=1,
                                      synced_at="2027-01-01T00:00:00")
     want, _ = L.ingest(stored, pages, synced_at="2027-01-01T00:00:00")
     for name in STORED_TABLES:
-        got = spark.read.schema(SCHEMAS[name]).parquet(table_path(store_dir, name))
-        assert _rows(got) == _rows(want[name]), name
+        assert _rows(read_table(spark, store_dir, name)) == _rows(want[name]), name
+
+    # one more page touches only the parts of its repository
+    page = max((r for r in rows if r.entity == "commits"), key=lambda r: (r.fetched_at, r.repo_name))
+    write_file(spark, [page], API_PAGES, landing, "part-9")
+    again = run_streaming_ingest(spark, landing, root, state, max_files_per_trigger=1, synced_at="2027-01-01T00:00:00")
+    assert again != store_dir
+    assert all(len([d for d in os.listdir(f"{again}/{name}.parts") if d.startswith("part=")]) <= 2 for name in STORED_TABLES)
+    assert _rows(read_table(spark, again, "commits")) == _rows(want["commits"])
