@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens import DEFAULT_AS_OF, DEFAULT_DAYS
+from forgelens.operators import activity as AC
 from forgelens.operators import compatibility as K
 from forgelens.operators import contributors as C
 from forgelens.operators import health as H
@@ -25,11 +26,13 @@ from forgelens.operators import quality as Q
 from forgelens.operators import recommend as RC
 from forgelens.operators import relations as RL
 from forgelens.operators import sync as SY
+from forgelens.operators import waits as W
 from forgelens.plans import report as R
 from forgelens.plans.snapshot import new_run_dir, publish
 from forgelens.session import materialized, output_dir, prepare_session
 from forgelens.sources import api_pages as A
 from forgelens.sources.parts import part_of, read_list, read_parts, write_list, write_parts
+from forgelens.sources.record_fields import record_schema_report as field_report
 from forgelens.sources.tables import SCHEMAS, STORED_TABLES, Store, table_entry, table_path
 from forgelens.streaming import ingest_stream as IS
 from forgelens.streaming import weekly_commits as WC
@@ -557,3 +560,31 @@ def contributor_identities(spark, root, max_names=5) -> DataFrame:
 def fork_families(spark, root) -> DataFrame:
     s = _store(spark, root)
     return RL.fork_families(s.repositories, s.commits)
+
+
+# Activity over time
+
+def response_survival(spark, root, as_of=DEFAULT_AS_OF, days=DEFAULT_DAYS) -> DataFrame:
+    s = _store(spark, root)
+    return W.response_survival(s.repositories, s.issues, s.pull_requests, s.reviews, as_of, days)
+
+
+def contributor_spells(spark, root, days=90) -> DataFrame:
+    return AC.contributor_spells(_store(spark, root).commits, days)
+
+
+def activity_shifts(spark, root, as_of=DEFAULT_AS_OF, min_weeks=12) -> DataFrame:
+    s = _store(spark, root)
+    return AC.activity_shifts(s.repositories, s.commits, as_of, min_weeks)
+
+
+def daily_activity_store(spark, root, as_of=DEFAULT_AS_OF, periods=AC.PERIODS, out_dir: str | None = None) -> DataFrame:
+    """Write the daily figures of every repository, and answer ``periods`` from them."""
+    s = _store(spark, root)
+    out = out_dir or output_dir(spark, "daily_activity_store")
+    write_tables({"daily_activity": AC.daily_activity(s.commits, s.pull_requests, s.issues)}, out)
+    return AC.period_activity(spark.read.parquet(table_path(out, "daily_activity")), s.repositories, as_of, periods)
+
+
+def record_schema_report(spark, root) -> DataFrame:
+    return field_report(_store(spark, root).api_pages)
