@@ -394,12 +394,14 @@ def upsert_by_key(spark, root, out_dir: str | None = None) -> DataFrame:
     of giving their ids.
     """
     s = _store(spark, root)
-    merged = L.upsert_pull_requests(s.pull_requests, s.repositories, s.api_pages)
+    merged = L.upsert_pull_requests(s.pull_requests, s.repositories, s.api_pages, keep_ids=True)
     names = materialized(spark, L.resolve_keys(s.repositories, N.normalize_repositories(s.api_pages))
                          .select("full_name", "repo_id"))
-    rows = merged.join(names, "full_name", "left").select(s.pull_requests.columns)
+    ids = names.withColumnRenamed("repo_id", "_named")
+    rows = merged.join(ids, "full_name", "left").withColumn("repo_id", F.coalesce("repo_id", "_named")).select(s.pull_requests.columns)
     run = write_snapshot(spark, {"pull_requests": rows}, out_dir or output_dir(spark, "upsert_by_key"))
-    return spark.read.parquet(table_path(run, "pull_requests")).join(names, "repo_id", "left").select(merged.columns)
+    return spark.read.parquet(table_path(run, "pull_requests")).join(names, "repo_id", "left") \
+        .select([c for c in merged.columns if c != "repo_id"])
 
 
 def append_reviews(spark, root) -> DataFrame:

@@ -96,13 +96,21 @@ def batch_with_full_name(batch: DataFrame, normalized_repositories: DataFrame) -
     return batch.join(normalized_repositories.select(*PATH, "full_name"), PATH)
 
 
-def upsert_pull_requests(stored_prs: DataFrame, repositories: DataFrame, api_pages: DataFrame) -> DataFrame:
-    """The pull-request table keyed by (full_name, pr_number) after merging the landed batch."""
+def upsert_pull_requests(stored_prs: DataFrame, repositories: DataFrame, api_pages: DataFrame,
+                         keep_ids: bool = False) -> DataFrame:
+    """The pull-request table keyed by (full_name, pr_number) after merging the landed batch.
+
+    With ``keep_ids`` stored rows keep their ``repo_id``, which is NULL in landed ones.
+    """
     repos = N.normalize_repositories(api_pages)
     batch = batch_with_full_name(N.normalize_pull_requests(api_pages, keep_order=True), repos)
     batch = last_per_key(batch.drop(*PATH), ["full_name", "pr_number"], ["page", "position"]) \
         .drop("page", "position")
-    stored = with_full_name(stored_prs, repositories).drop("repo_id")
+    stored = with_full_name(stored_prs, repositories)
+    if keep_ids:
+        batch = batch.withColumn("repo_id", F.lit(None).cast("bigint"))
+    else:
+        stored = stored.drop("repo_id")
     cols = ["full_name"] + [c for c in stored.columns if c != "full_name"]
     return upsert(stored.select(*cols), batch, ["full_name", "pr_number"])
 

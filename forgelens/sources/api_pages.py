@@ -33,9 +33,13 @@ def _starts_with(body: Column, char: str) -> Column:
 
 def classified_pages(api_pages: DataFrame) -> DataFrame:
     """Latest pages with the parsed body and a ``reason`` when its shape is wrong."""
-    # In brackets, text behind the first value makes a second element or an error.
-    parsed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
-    pages = latest_pages(api_pages).withColumn("v", F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))))
+    # The parser stops behind the first value. In an array with the body's hash at its end, only a
+    # body that is exactly one value leaves two elements with the hash as the second.
+    mark = F.md5("body")
+    framed = F.concat(F.lit("["), "body", F.lit(',"'), mark, F.lit('"]'))
+    parsed = F.try_variant_get(F.try_parse_json(framed), "$", "array<variant>")
+    whole = (F.size(parsed) == 2) & (F.try_variant_get(F.get(parsed, F.lit(1)), "$", "string") == mark)
+    pages = latest_pages(api_pages).withColumn("v", F.when(whole, F.get(parsed, F.lit(0))))
     is_meta = F.col("entity") == "meta"
     reason = (F.when(F.col("v").isNull(), "unparseable")
               .when(is_meta & ~_starts_with(F.col("body"), "{"), "not_object")
