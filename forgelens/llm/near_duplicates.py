@@ -33,6 +33,7 @@ BLOCK = 256           # documents of a bucket that are compared in one go
 # Samples on which two texts must agree to be compared in full; at a similarity
 # of 0.8, fewer agree for about one pair in ten thousand.
 AGREEING = 27
+MARKS = 1 << 27       # bits in which the documents of proposed pairs are marked: 16 MB
 DRAWS = 1 << 15       # shingles share this many rows of random draws
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -159,8 +160,33 @@ def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.n
     return shared / larger if larger else 0.0
 
 
+def marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``doc`` is among ``keys``, and a few others.
+
+    The keys set bits in a map of fixed size that every task gets, so the texts of
+    all other documents stay where they are.
+    """
+    mark = F.pmod(F.xxhash64("doc"), F.lit(MARKS)) + 1
+    place = F.bitmap_bit_position(mark)
+    marks = keys.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(marks), F.bitmap_bucket_number(mark) == F.col("bucket")) \
+        .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
+
+
+def agreeing(pairs: DataFrame, sketches: DataFrame, kind: str) -> DataFrame:
+    """The pairs whose samples mostly agree."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c]), dtype=np.uint8).reshape(-1, BANDS * ROWS) for c in ("sketch_a", "sketch_b"))
+            yield batch.loc[(x == y).sum(axis=1) >= AGREEING, ["a", "b"]]
+
+    return pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b") \
+        .mapInPandas(compare, f"a {kind}, b {kind}")
+
+
 def pairs_still_apart(members: DataFrame, kind: str) -> DataFrame:
-    """``(b, a)`` for all members of a bucket in different groups whose samples mostly agree.
+    """``(b, a, agree)`` for all members of a bucket in different groups whose samples mostly agree, and their groups.
 
     ``members`` has ``band``, ``first``, ``root`` (the group found so far) and
     ``sketch``. The members outside a bucket's largest group meet all others,
@@ -187,10 +213,13 @@ def pairs_still_apart(members: DataFrame, kind: str) -> DataFrame:
                     agree += x[:, i, None] == y[None, :, i]
                 i, j = np.nonzero(agree >= AGREEING)
                 apart = np.asarray(row.root_x)[i] != np.asarray(row.root_y)[j]
-                a, b = np.asarray(row.first_x)[i[apart]], np.asarray(row.first_y)[j[apart]]
-                yield pd.DataFrame({"b": np.where(a < b, a, b), "a": np.where(a < b, b, a)})
+                i, j = i[apart], j[apart]
+                a, b = np.asarray(row.first_x)[i], np.asarray(row.first_y)[j]
+                p, q = np.asarray(row.root_x)[i], np.asarray(row.root_y)[j]
+                yield pd.DataFrame({"b": np.where(a < b, a, b), "a": np.where(a < b, b, a), "agree": agree[i, j].astype(int),
+                                    "one": np.where(p < q, p, q), "other": np.where(p < q, q, p)})
 
-    return met.mapInPandas(compare, f"b {kind}, a {kind}").distinct()
+    return met.mapInPandas(compare, f"b {kind}, a {kind}, agree int, one {kind}, other {kind}").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -228,9 +257,10 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     buckets = firsts.select("first", F.explode("bands").alias("band"))
     ends = materialized(spark, buckets.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high"))
                         .where("low <> high"))
-    pairs = materialized(spark, buckets.join(ends, "band").select(
+    near_ends = materialized(spark, buckets.join(ends, "band").select(
         F.col("first").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
         .select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).distinct())
+    pairs = materialized(spark, agreeing(near_ends, firsts.select("first", "sketch"), kind))
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _Hashes()
@@ -241,8 +271,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
             yield batch.loc[close, ["a", "b"]]
 
     def similar(pairs: DataFrame) -> DataFrame:
-        return pairs.join(rows.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a") \
-            .join(rows.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b") \
+        pairs = pairs.select("a", "b")
+        texts = marked(rows, pairs.select(F.explode(F.array("a", "b")).alias("doc")))
+        return pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b") \
             .mapInPandas(verify, f"a {kind}, b {kind}")
 
     links = materialized(spark, similar(pairs))
@@ -250,9 +281,16 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     # Equal double bands imply equal single ones, so these hold all pairs.
     members = firsts.join(roots, F.col("first") == F.col("node"), "left").select(
         "first", F.coalesce("root", "first").alias("root"), "sketch", F.explode(F.slice("bands", 1, BANDS)).alias("band"))
-    more = materialized(spark, similar(materialized(spark, pairs_still_apart(members, kind))))
-    if not more.isEmpty():
-        roots = connected_components(links.unionByName(more))
+    left = materialized(spark, pairs_still_apart(members, kind))
+    # For each two groups the likeliest pair is compared first, all others only if it doesn't join them.
+    best = materialized(spark, left.groupBy("one", "other").agg(F.max_by(F.struct("a", "b"), F.struct("agree", "a", "b")).alias("p"))
+                        .select("one", "other", "p.a", "p.b"))
+    joined = materialized(spark, similar(best))
+    if not best.isEmpty():
+        met = best.join(joined, ["a", "b"], "left_semi").select("one", "other")
+        rest = left.join(met, ["one", "other"], "left_anti").join(best, ["a", "b"], "left_anti")
+        links = links.unionByName(joined).unionByName(materialized(spark, similar(rest)))
+        roots = connected_components(links)
     classes = materialized(spark, firsts.select("copy", "first").join(roots, F.col("first") == F.col("node"), "left")
                            .select("copy", F.coalesce("root", "first").alias("class_id")))
     return signed.select("doc", "copy").join(classes, "copy", "left").select(
