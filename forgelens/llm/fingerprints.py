@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 SUBSETS = 64
+# Shares of the lexicon that are dealt into subsets of their own. The first covers all of
+# it; the thinner ones compare longer texts, whose edits touch every full subset.
+THIN = (1, 4, 16, 64)
+CROWDED = 56  # with more subsets in use, most hold two terms or more
 
 
 def _terms(text: Column) -> Column:
@@ -23,6 +27,10 @@ def _subset(term: Column) -> Column:
     return F.pmod(F.xxhash64(term), F.lit(SUBSETS))
 
 
+def _lot(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term, F.lit("lot")), F.lit(max(THIN)))
+
+
 def fit_lexicon(docs: DataFrame, text: str = "text", common: float = 0.1, rare: float = 0.005) -> list[str]:
     """Terms that occur in a share of documents between ``rare`` and ``common``.
 
@@ -40,6 +48,8 @@ def fit_lexicon(docs: DataFrame, text: str = "text", common: float = 0.1, rare:
 def signature(text: str, lexicon: list[str]) -> Column:
     """One hash per lexicon subset for the named column; NULL where the text has none of its terms.
 
+    Subsets of the whole lexicon come first, then those of its thinner shares.
+
     A text without any lexicon term gets hashes of the whole text instead, so
     that equal texts always agree and different ones don't. NULL is an empty text.
     """
@@ -51,25 +61,39 @@ def signature(text: str, lexicon: list[str]) -> Column:
     slots = F.sequence(F.lit(0), F.lit(SUBSETS - 1))
 
     def hashes(terms: Column) -> Column:
-        return F.transform(slots, lambda r: F.when(F.size(terms) == 0, F.xxhash64(body, r)).otherwise(F.nullif(
-            F.xxhash64(F.array_join(F.filter(terms, lambda t: t["subset"] == r)["term"], " ")), F.xxhash64(F.lit("")))))
+        def share(thin: int) -> Column:
+            # The one-element array lets all subsets of a share filter its terms once.
+            own = F.array(F.filter(terms, lambda t: t["lot"] % thin == 0) if thin > 1 else terms)
+            return F.transform(own, lambda part: F.transform(slots, lambda r: F.nullif(
+                F.xxhash64(F.array_join(F.filter(part, lambda t: t["subset"] == r)["term"], " ")), F.xxhash64(F.lit("")))))[0]
 
-    # The one-element array lets the hashes share the terms, which are costly to find.
-    dealt = F.transform(known, lambda t: F.struct(_subset(t).alias("subset"), t.alias("term")))
+        whole = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS * len(THIN) - 1)), lambda r: F.xxhash64(body, r))
+        return F.when(F.size(terms) == 0, whole).otherwise(F.concat(*[share(thin) for thin in THIN]))
+
+    # Likewise for the terms, which are costly to find.
+    dealt = F.transform(known, lambda t: F.struct(_subset(t).alias("subset"), _lot(t).alias("lot"), t.alias("term")))
     return F.transform(F.array(dealt), hashes)[0]
 
 
 def fingerprint(signed: Column) -> Column:
-    """The signature as text: hexadecimal hashes, a dot for subsets without terms."""
-    return F.array_join(F.transform(signed, lambda h: F.coalesce(F.lower(F.hex(h)), F.lit("."))), "-")
+    """The signature of the whole lexicon as text: hexadecimal hashes, a dot for subsets without terms."""
+    return F.array_join(F.transform(F.slice(signed, 1, SUBSETS), lambda h: F.coalesce(F.lower(F.hex(h)), F.lit("."))), "-")
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of subsets on which two signatures agree, among those that either has terms of."""
-    pairs = F.arrays_zip(one.alias("a"), other.alias("b"))
-    used = F.filter(pairs, lambda p: p["a"].isNotNull() | p["b"].isNotNull())
-    same = F.filter(used, lambda p: p["a"] == p["b"])
-    return F.coalesce(F.size(same) / F.nullif(F.size(used), F.lit(0)), F.lit(0.0))
+    """Share of subsets on which two signatures agree, among those that either has terms of.
+
+    Counts the subsets of the largest share of the lexicon that neither text crowds.
+    """
+    found = None
+    for n in range(len(THIN)):
+        a, b = (F.slice(s, n * SUBSETS + 1, SUBSETS) for s in (one, other))
+        used = F.filter(F.arrays_zip(a.alias("a"), b.alias("b")), lambda p: p["a"].isNotNull() | p["b"].isNotNull())
+        share = F.coalesce(F.size(F.filter(used, lambda p: p["a"] == p["b"])) / F.nullif(F.size(used), F.lit(0)), F.lit(0.0))
+        roomy = (F.size(F.array_compact(a)) <= CROWDED) & (F.size(F.array_compact(b)) <= CROWDED)
+        if n == len(THIN) - 1:
+            return found.otherwise(share)
+        found = (F if found is None else found).when(roomy, share)
 
 
 def with_next_document(docs: DataFrame, key: str, columns: list[str], block_rows: int = 512,
@@ -96,7 +120,9 @@ def with_next_document(docs: DataFrame, key: str, columns: list[str], block_rows
     heads = docs.select(F.col(key).alias("id"), block.alias("block")).groupBy("block").agg(F.max("id").alias("head"))
     order = Window.orderBy("block")
     top = F.last("head").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    guests = heads.select(F.coalesce(F.lag("head").over(order), top).alias("_next_head"), F.col("block").alias("_next_of"))
+    # The first block is followed by the last one's head. A head may be NULL, so its absence doesn't tell.
+    above = F.when(F.row_number().over(order) == 1, top).otherwise(F.lag("head").over(order))
+    guests = heads.select(above.alias("_next_head"), F.col("block").alias("_next_of"))
     copies = F.array_compact(F.array(
         F.struct(block.alias("block"), F.lit(False).alias("guest")),
         F.when(F.col("_next_of").isNotNull(), F.struct(F.col("_next_of").alias("block"), F.lit(True).alias("guest")))))
