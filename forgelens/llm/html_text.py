@@ -9,6 +9,7 @@ that of fitting siblings is kept.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -37,6 +38,11 @@ FURNITURE = set("ad ads advert adverts advertisement advertisements advertising
                 "subscription signup login share sharing social sidebar widget menu nav navbar navigation breadcrumb "
                 "breadcrumbs footer pagination pager comment comments disqus replies respond related recommended "
                 "contentinfo complementary search hidden".split())
+# What readers wrote goes however long it is, and so does what isn't shown. Other marked
+# elements stay if they hold most of the page's text, as they then hold the article.
+ALWAYS = set("comment comments disqus replies respond hidden".split())
+# In a class name, these words say what a page has or allows, as in "no-sidebar" and "comments-open".
+STATES = set("has have no not with without is are open opened closed enabled disabled on off active allowed".split())
 # These elements count all points below them, at any depth, and so many times. A
 # main element wins over an article in it that has less than 3/4 of its points.
 BONUS = {"article": 1.5, "main": 1.1}
@@ -62,14 +68,25 @@ def _marks(attrs: str) -> set[str]:
         elif name.startswith("hidden"):
             found.add("hidden")
         else:
-            found.update(re.split(r"[^a-z0-9]+", value))
+            for part in value.split():
+                words = set(re.split(r"[^a-z0-9]+", part))
+                found |= words if not words & STATES else set()
     return found
 
 
 def parse(html: str) -> Element:
     """A forgiving element tree; unclosed and misplaced tags never fail."""
     root = here = Element("body", set(), None)
-    at, end = 0, len(html)
+    at, end, open_tags = 0, len(html), Counter()
+
+    def leave(node: Element) -> Element:
+        """Close all elements down from ``node``; returns its parent."""
+        inner = here
+        while inner is not node.parent:
+            open_tags[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
     while at < end:
         m = TAG.search(html, at)
         if not m:
@@ -82,24 +99,26 @@ def parse(html: str) -> Element:
         if not name or name in ("html", "body"):
             continue
         if m["end"] or m["end2"]:
-            node = here
-            while node.parent is not None and node.tag != name:
-                node = node.parent
-            here = node.parent if node.parent is not None else here
+            if open_tags[name] > 0:
+                node = here
+                while node.tag != name:
+                    node = node.parent
+                here = leave(node)
             continue
         if name not in INLINE:  # a new block ends an open paragraph
             node = here
             while node.parent is not None and (node.tag in INLINE or node.tag == "p"):
                 if node.tag == "p":
-                    here = node.parent
+                    here = leave(node)
                     break
                 node = node.parent
         if name in CLOSES:
             node = here
             while node.parent is not None and node.tag not in LISTS:
+                above = node.parent
                 if node.tag in CLOSES[name]:
-                    here = node.parent
-                node = node.parent
+                    here = leave(node)
+                node = above
         if name in RAW:
             stop = re.compile(f"</{re.escape(name)}[^>]*(?:>|$)", re.I).search(html, at)
             at = stop.end() if stop else end
@@ -109,17 +128,45 @@ def parse(html: str) -> Element:
         here.children.append(node)
         if name not in VOID and not attrs.endswith("/"):
             here = node
+            open_tags[name] += 1
     return root
 
 
+def _measure(nodes: list[Element]) -> None:
+    """Length of the text below each element, and of its links; parents come first in ``nodes``."""
+    for node in nodes:
+        node.length = node.linked = 0
+    for node in reversed(nodes):
+        node.length += sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        if node.tag == "a":
+            node.linked = node.length
+        if node.parent is not None:
+            node.parent.length += node.length
+            node.parent.linked += node.linked
+
+
+def _is_furniture(node: Element, page: Element) -> bool:
+    """Whether the element's marks say that it isn't part of the article."""
+    if node.tag == "main" or node.tag in INLINE:
+        return "hidden" in node.marks
+    if node.marks & ALWAYS:
+        return True
+    return bool(node.marks & FURNITURE) and (2 * node.length <= page.length or 2 * node.linked > node.length)
+
+
 def _walk(root: Element) -> list[Element]:
     """Elements in page order, without page furniture; parents come first."""
+    every, stack = [], [root]
+    while stack:
+        every.append(node := stack.pop())
+        stack.extend(c for c in reversed(node.children) if isinstance(c, Element))
+    _measure(every)
     found, stack = [], [(root, False)]
     while stack:
         node, inside = stack.pop()
         content = inside or node.tag in ("article", "main") or "main" in node.marks
         header = not inside and (node.tag == "header" or node.marks & PAGE_HEADER)
-        if node.parent is not None and (node.tag in DROPPED or node.marks & FURNITURE and node.tag != "main" or header):
+        if node.parent is not None and (node.tag in DROPPED or header or _is_furniture(node, root)):
             node.tag, node.children = "br" if node.tag in INLINE else "div", []
             continue
         found.append(node)
@@ -128,16 +175,8 @@ def _walk(root: Element) -> list[Element]:
 
 
 def _score(nodes: list[Element]) -> None:
-    own = {}
-    for node in reversed(nodes):
-        text = "".join(c for c in node.children if isinstance(c, str))
-        own[id(node)] = text
-        node.length += len(text.strip())
-        if node.tag == "a":
-            node.linked = node.length
-        if node.parent is not None:
-            node.parent.length += node.length
-            node.parent.linked += node.linked
+    _measure(nodes)
+    own = {id(node): "".join(c for c in node.children if isinstance(c, str)) for node in nodes}
     for node in nodes:
         if node.tag in INLINE or not (node.tag in ("p", "pre", "td", "blockquote", "li", "h1", "h2", "h3") or own[id(node)].strip()):
             continue
