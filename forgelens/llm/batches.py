@@ -77,7 +77,8 @@ def packed_batches(docs: DataFrame, key: str = "doc_id", text: str = "text", tok
     16-bit numbers, or 32-bit where vocabulary or length needs them.
 
     Documents longer than a sequence are split without loss. NULL and empty
-    texts consist of the closing ``end_id``. An empty table gives no rows.
+    texts consist of the closing ``end_id``. Strings of special tokens in a text are
+    ordinary text, so no text can end a document early. An empty table gives no rows.
     """
     path, kind = tokenizer_path(tokenizer), docs.schema[key].dataType.simpleString()
 

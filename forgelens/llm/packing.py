@@ -58,7 +58,7 @@ def with_written_place(docs: DataFrame, name: str) -> DataFrame:
 def token_pieces(docs: DataFrame, key: str, text: str, path: str, capacity: int, end_id: int, stretch: Column) -> DataFrame:
     """Documents cut into pieces of at most ``capacity`` ids, each with the checksum of its ids."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = Encoder(path), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = Encoder(path, special=True), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for doc, body, at in zip(batch["key"], batch["text"], batch["stretch"], strict=True):
@@ -81,7 +81,8 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", tok
     Returns one row per piece: the document's key, ``start`` (its ids before
     the piece), ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and
     ``offset`` in the sequence, which has no gaps. ``end_id`` closes each
-    document; a NULL or empty text is that id alone. Repeated documents are
+    document; a NULL or empty text is that id alone. Strings of special tokens in a
+    text become these tokens, as the tokenizers library has it by default. Repeated documents are
     packed as often as they occur; an empty table gives no rows.
 
     ``position`` names a column that numbers the documents from 0. Each stretch of

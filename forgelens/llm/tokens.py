@@ -34,6 +34,11 @@ def _byte_names() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def added_tokens(stored: dict) -> dict[str, int]:
+    """Special tokens of a vocabulary file with their ids."""
+    return {t["content"]: t["id"] for t in stored.get("added_tokens", ())}
+
+
 def load_encoding(path: str) -> tiktoken.Encoding:
     """Read a byte-level BPE vocabulary from a ``tokenizers`` JSON file.
 
@@ -42,7 +47,7 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     with open(path, encoding="utf-8") as f:
         stored = json.load(f)
     model, names = stored["model"], _byte_names()
-    special = {t["content"] for t in stored.get("added_tokens", ())}
+    special = added_tokens(stored)
     merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
     if merged != sorted(merged) or stored["pre_tokenizer"].get("add_prefix_space"):
         raise ValueError(f"{path} is not a byte-level vocabulary in merge order")
@@ -77,12 +82,15 @@ class _Words(dict):
 class Encoder:
     """Encodes texts with a byte-level vocabulary file.
 
-    Strings of special tokens inside a text are ordinary text. The result is
-    the same as encoding each text in one piece.
+    Strings of special tokens inside a text are ordinary text, or with ``special``
+    these tokens. The result is the same as encoding each text in one piece.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = False):
         self.encoding = load_encoding(path)
+        with open(path, encoding="utf-8") as f:
+            self.special = {t: packed([i]) for t, i in added_tokens(json.load(f)).items()} if special else {}
+        self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.vocabulary = self.encoding.n_vocab
         self.words = _Words(self.encoding)
 
@@ -90,6 +98,11 @@ class Encoder:
         """Ids of the text as little-endian unsigned 32-bit numbers; none for NULL."""
         if not text:
             return b""
+        if any(t in text for t in self.special):
+            return b"".join(self.special.get(part) or self._encode(part) for part in self.cut.split(text) if part)
+        return self._encode(text)
+
+    def _encode(self, text: str) -> bytes:
         if len(self.words) > CACHED_WORDS:  # words seen first are mostly the frequent ones
             kept = list(islice(self.words.items(), CACHED_WORDS // 2))
             self.words.clear()

@@ -120,14 +120,16 @@ def test_token_ids_equal_the_tokenizers_library():
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(tokenizer_path())
     whole.encode_special_tokens = True
-    encoder = Encoder(tokenizer_path())
-    for text in TEXTS * 2:
-        ids = np.frombuffer(encoder.encode(text), dtype="<u4").tolist()
-        assert ids == whole.encode(text or "", add_special_tokens=False).ids
+    default = Tokenizer.from_file(tokenizer_path())
+    texts = [*TEXTS, "<|endoftext|>", "a <|endoftext|><|endoftext|> b  <|endoftext|>\n"]
+    for library, encoder in ((whole, Encoder(tokenizer_path())), (default, Encoder(tokenizer_path(), special=True))):
+        for text in texts * 2:
+            ids = np.frombuffer(encoder.encode(text), dtype="<u4").tolist()
+            assert ids == library.encode(text or "", add_special_tokens=False).ids
 
 
 def test_packed_pieces_hold_every_id_once(spark):
-    encoder, ids = Encoder(tokenizer_path()), {}
+    encoder, ids = Encoder(tokenizer_path(), special=True), {}
     for i, text in enumerate(TEXTS):
         ids[i] = np.append(np.frombuffer(encoder.encode(text), dtype="<u4"), 0).astype("<u4")
     rows = packing.pack_documents(table(spark, TEXTS)).collect()
