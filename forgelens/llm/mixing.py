@@ -1,23 +1,24 @@
 """Interleaving sources at target weights by proportionate-fair (Pfair) scheduling.
 
-Each source is cut into blocks of documents. The sources are the leaves of a
-Huffman tree of their weights. At each node two sides share the node's slots:
-the n-th slot of a side is the one where it has earned n - 1/2 slots at its exact
-weight. Going up the tree gives a block's slot without going through the blocks
-before it, and keeps every source within two blocks of its share at all times.
+Each source is cut into blocks of documents, and its weight becomes a number of slots
+in a period. Its n-th block there is released when the source has earned n blocks and is
+due when it has earned n + 1. Always taking the released block that is due first meets
+all deadlines, so a source is never a whole block away from its share. The period
+is scheduled once and repeated.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# The two sides of a node have this many parts in all.
-PARTS = 1 << 30
+# Slots in which a schedule repeats; weights are rounded to whole numbers of them.
+PERIOD = 1 << 17
 
 
 def tempered_weights(sizes: DataFrame, exponent: float = 0.7) -> DataFrame:
@@ -25,47 +26,83 @@ def tempered_weights(sizes: DataFrame, exponent: float = 0.7) -> DataFrame:
     return sizes.select("source", F.pow("rows", F.lit(exponent)).alias("weight"))
 
 
-def split_path(weights: list[float]) -> list[list[int]]:
-    """For each weight its parts at every node from the leaf to the root, negative on the second side."""
-    heap = [(w, i) for i, w in enumerate(weights)]
-    heapq.heapify(heap)
-    above, count = {}, len(heap)
-    while len(heap) > 1:
-        (one, i), (other, j) = heapq.heappop(heap), heapq.heappop(heap)
-        parts = min(PARTS - 1, max(1, round(PARTS * one / (one + other)))) if one + other else PARTS // 2
-        above[i], above[j] = (count, parts), (count, parts - PARTS)
-        heapq.heappush(heap, (one + other, count))
-        count += 1
-    paths = []
-    for node in range(len(weights)):
-        path = []
-        while node in above:
-            node, parts = above[node]
-            path.append(parts)
-        paths.append(path)
-    return paths
-
-
-def schedule(weights: DataFrame) -> DataFrame:
-    """``(source, path)``: what ``slot_of`` needs to place the blocks of each source."""
-    rows = sorted(weights.select("source", "weight").collect(), key=lambda r: (r["weight"], str(r["source"])))
-    paths = split_path([r["weight"] for r in rows])
-    listed = json.dumps([{"source": r["source"], "path": path} for r, path in zip(rows, paths, strict=True)])
-    kind = weights.schema["source"].dataType.simpleString()
-    return weights.sparkSession.range(1).select(
-        F.inline(F.from_json(F.lit(listed), f"array<struct<source: {kind}, path: array<bigint>>>")))
-
-
-def slot_of(block: Column, path: Column) -> Column:
-    """Slot of a source's block, both counted from 0; no two blocks share a slot."""
-    def up(n: Column, parts: Column) -> Column:
-        halves, size, first = 2 * n + 1, 2 * F.abs(parts), (parts > 0).cast("long")
-        # (2n + 1) * PARTS / size, rounded up on the first side, without large products.
-        rest = F.pmod(halves, size)
-        return F.call_function("div", halves, size) * PARTS + \
-            F.call_function("div", rest * PARTS + first * (size - 1), size) - first
-
-    return F.aggregate(path, block.cast("long"), up)
+def whole_shares(weights: list[float], period: int = PERIOD) -> list[int]:
+    """Slots of each weight in a period, by largest remainders; 0 for weights below one slot."""
+    total = sum(weights)
+    exact = [w / total * period if total else period / len(weights) for w in weights]
+    shares = [math.floor(x) for x in exact]
+    large = sorted((i for i, n in enumerate(shares) if n), key=lambda i: (shares[i] - exact[i], i))
+    for i in range(period - sum(shares)):
+        shares[large[i % len(large)]] += 1
+    return shares
+
+
+def earliest_deadlines(shares: list[int]) -> list[list[int]]:
+    """Slots of each source in a period of ``sum(shares)`` slots, all of which are used."""
+    period = sum(shares)
+    released: list[list[int]] = [[] for _ in range(period + 1)]
+    released[0] = [i for i, n in enumerate(shares) if n]
+    slots: list[list[int]] = [[] for _ in shares]
+    waiting: list[tuple[int, int]] = []
+    for slot in range(period):
+        for i in released[slot]:
+            heapq.heappush(waiting, (-(-(len(slots[i]) + 1) * period // shares[i]), i))
+        _, i = heapq.heappop(waiting)
+        slots[i].append(slot)
+        released[min(period, max(slot + 1, len(slots[i]) * period // shares[i]))].append(i)
+    return slots
+
+
+def schedules(weights: list[float]) -> tuple[list[tuple[int, list[int]]], list[list[int]]]:
+    """``(level, slots)`` of each weight, and the slots that each level leaves to the next.
+
+    Weights too small for a slot of their own share an entry, whose slots the next
+    level divides among them in the same way.
+    """
+    found: list = [None] * len(weights)
+    below, members = [], list(range(len(weights)))
+    while members:
+        own = [weights[i] for i in members]
+        total = sum(own)
+        small = [i for i in members if total and weights[i] / total * PERIOD < 1]
+        kept = [i for i in members if i not in set(small)] if small else members
+        common = [max(sum(weights[i] for i in small), total / PERIOD * 1.001)] if small else []
+        slots = earliest_deadlines(whole_shares([*(weights[i] for i in kept), *common]))
+        for i, place in zip(kept, slots, strict=False):
+            found[i] = len(below), place
+        if small:
+            below.append(slots[-1])
+        members = small
+    return found, below
+
+
+def with_slots(blocks: DataFrame, source: str, block: str, weights: DataFrame, name: str = "mix_slot") -> DataFrame:
+    """Add the slot of each source's ``block``, both counted from 0; no two blocks share a slot.
+
+    Sources without a weight drop out.
+    """
+    rows = sorted(weights.select("source", "weight").collect(), key=lambda r: (-r["weight"], str(r["source"])))
+    found, below = schedules([r["weight"] for r in rows])
+    kind, spark = weights.schema["source"].dataType.simpleString(), weights.sparkSession
+    above = [{"entry": len(rows) + n, "share": len(slots)} for n, slots in enumerate(below)]
+    plans = [{"source": r["source"], "path": [{"entry": i, "share": len(slots)}, *above[:level][::-1]]}
+             for i, (r, (level, slots)) in enumerate(zip(rows, found, strict=True))]
+    entries = [{"entry": i, "slots": slots} for i, slots in enumerate([*(slots for _, slots in found), *below])]
+
+    def table(listed: list[dict], schema: str) -> DataFrame:
+        return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(listed)), f"array<struct<{schema}>>")))
+
+    paths = table(plans, f"source: {kind}, path: array<struct<entry: int, share: int>>").toDF("_mix_source", "_mix_path")
+    slots = table(entries, "entry: int, slots: array<int>").select(
+        F.col("entry").alias("_mix_entry"), F.posexplode("slots").alias("_mix_place", "_mix_at"))
+    placed = blocks.join(F.broadcast(paths), F.col(source).eqNullSafe(F.col("_mix_source"))).withColumn(name, F.col(block).cast("bigint"))
+    for step in range(len(below) + 1):  # from a source's own schedule up to the one that all share
+        own = F.get("_mix_path", F.lit(step))
+        at = (F.col("_mix_entry") == own["entry"]) & (F.col("_mix_place") == F.col(name) % own["share"])
+        slot = F.call_function("div", F.col(name), own["share"]) * PERIOD + F.col("_mix_at")
+        placed = placed.join(F.broadcast(slots), at, "left").withColumn(name, F.coalesce(slot, name)) \
+            .drop("_mix_entry", "_mix_place", "_mix_at")
+    return placed.drop("_mix_source", "_mix_path")
 
 
 def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", weights: dict[str, float] | None = None,
@@ -78,15 +115,14 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", we
     Within a source the order is random but the same on every run. NULL is a
     source of its own. Other columns stay; an empty table stays empty.
 
-    The schedule holds a few numbers per source. It is made on the driver and
-    broadcast.
+    The schedule holds ``PERIOD`` numbers, or a few times as many for sources of very
+    different weights. It is made on the driver and broadcast.
     """
     sizes = docs.groupBy(F.col(source).alias("source")).agg(F.count("*").alias("rows"))
     scales = tempered_weights(sizes)
     if weights:
         given = F.coalesce(*[F.when(F.col("source") == s, F.lit(float(w))) for s, w in weights.items()])
         scales = scales.withColumn("weight", F.coalesce(given, "weight"))
-    plan = schedule(scales).toDF("_mix_source", "_mix_path")
 
     # Rows are numbered within random chunks of a source, so a large source has many tasks.
     chunks = max(1, docs.count() // chunk_rows)
@@ -100,7 +136,7 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", we
     numbered = chunked.withColumn("_mix_number", number - 1).join(
         starts, F.col(source).eqNullSafe(F.col("_mix_from")) & (F.col("_mix_chunk") == F.col("_mix_part")))
     at = F.col("_mix_start") + F.col("_mix_number")
-    slot = slot_of(F.floor(at / block_rows), F.col("_mix_path"))
     kept = [c for c in docs.columns if c not in ("mix_slot", "mix_row")]
-    return numbered.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_mix_source"))) \
-        .select(*kept, slot.alias("mix_slot"), (at % block_rows).cast("int").alias("mix_row"))
+    blocks = numbered.select(*kept, F.col(source).alias("_mix_name"), F.floor(at / block_rows).alias("_mix_block"),
+                             (at % block_rows).cast("int").alias("mix_row"))
+    return with_slots(blocks, "_mix_name", "_mix_block", scales).select(*kept, "mix_slot", "mix_row")

@@ -77,9 +77,8 @@ def test_components_of_a_long_chain(spark):
 
 
 def placed_blocks(scales, slots):
-    plan = mixing.schedule(scales).join(F.broadcast(scales.withColumnRenamed("source", "s")), F.expr("source <=> s"))
-    blocks = plan.select("source", "path", F.explode(F.sequence(F.lit(0), F.ceil(F.col("weight") * slots + 3))).alias("n"))
-    return blocks.select("source", mixing.slot_of(F.col("n"), F.col("path")).alias("slot")).where(F.col("slot") < slots).collect()
+    blocks = scales.select("source", F.explode(F.sequence(F.lit(0), F.ceil(F.col("weight") * slots + 3))).alias("n"))
+    return mixing.with_slots(blocks, "source", "n", scales, "slot").where(F.col("slot") < slots).collect()
 
 
 def test_thousands_of_sources_keep_their_exact_weights(spark):
@@ -95,6 +94,17 @@ def test_thousands_of_sources_keep_their_exact_weights(spark):
             assert np.abs(seen - weights * (slot + 1)).max() < 2
 
 
+@pytest.mark.parametrize("weights", [[21, 24, 37, 3, 39, 32], [5], [1, 1], np.random.default_rng(2).random(3_000).tolist()])
+def test_a_period_keeps_every_source_within_one_block(weights):
+    shares = mixing.whole_shares(weights)
+    assert sum(shares) == mixing.PERIOD and np.abs(np.array(shares) - np.array(weights) / sum(weights) * mixing.PERIOD).max() <= 1
+    slots = mixing.earliest_deadlines(shares)
+    assert sorted(s for own in slots for s in own) == list(range(mixing.PERIOD))
+    for share, own in zip(shares, slots, strict=True):  # the deviation is largest just before and just after a block
+        earned = np.array(own) * share / mixing.PERIOD
+        assert (earned - np.arange(share) < 1).all() and (np.arange(1, share + 1) - earned - share / mixing.PERIOD < 1).all()
+
+
 def test_sources_stay_within_one_block_of_their_share(spark):
     sizes = {"a": 400, "b": 300, None: 200, "d": 100}
     rows = [(i, s, "x") for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
