@@ -25,6 +25,7 @@ from forgelens.operators import pulls as P
 from forgelens.operators import quality as Q
 from forgelens.operators import recommend as RC
 from forgelens.operators import relations as RL
+from forgelens.operators import reviewers as RV
 from forgelens.operators import sync as SY
 from forgelens.operators import waits as W
 from forgelens.plans import report as R
@@ -590,3 +591,8 @@ def daily_activity_store(spark, root, as_of=DEFAULT_AS_OF, periods=AC.PERIODS, o
 
 def record_schema_report(spark, root) -> DataFrame:
     return field_report(_store(spark, root).api_pages)
+
+
+def reviewer_rank(spark, root) -> DataFrame:
+    s = _store(spark, root)
+    return RV.reviewer_rank(s.pull_requests, s.reviews)
