@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from forgelens import DEFAULT_AS_OF, DEFAULT_DAYS
 from forgelens.operators import activity as AC
+from forgelens.operators import beginner_issues as BI
 from forgelens.operators import compatibility as K
 from forgelens.operators import contributors as C
+from forgelens.operators import fetching as FP
 from forgelens.operators import health as H
 from forgelens.operators import likelihood as ML
 from forgelens.operators import load as L
 from forgelens.operators import maintainers as M
+from forgelens.operators import newcomers as NC
 from forgelens.operators import normalize as N
 from forgelens.operators import profiles as Q_PROFILES
 from forgelens.operators import pulls as P
@@ -489,6 +492,11 @@ def repos_to_sync(spark, root, out_dir: str | None = None) -> DataFrame:
     return classified
 
 
+def fetch_plan(spark, root) -> DataFrame:
+    s = _store(spark, root)
+    return FP.fetch_plan(s.api_pages, s.sync_requests, s.repositories)
+
+
 def sync_requested_repositories(spark, root, synced_at=None, out_dir: str | None = None) -> DataFrame:
     """Serve the sync requests; landed new repositories are loaded into a new snapshot."""
     s = _store(spark, root)
@@ -531,6 +539,19 @@ def pr_merge_likelihood(spark, root, out_dir: str | None = None) -> DataFrame:
     return spark.read.parquet(f"{out}/scores")
 
 
+def hidden_beginner_issues(spark, root) -> DataFrame:
+    """Open issues that suit beginners without saying so.
+
+    ``held_out_area`` in every row is the model's area under the ROC curve on titles it
+    hasn't seen; near 0.5, the titles don't tell beginner issues apart.
+    """
+    issues = _store(spark, root).issues
+    examples = BI.labelled_titles(issues)
+    model = BI.fit_title_model(examples.where("not held_out"))
+    return BI.hidden_beginner_issues(issues, model).withColumn(
+        "held_out_area", F.lit(BI.held_out_area(model, examples)).cast("double"))
+
+
 def recommend_next_repositories(spark, root, k=10, out_dir: str | None = None) -> DataFrame:
     """Repositories that each contributor is most likely to join next.
 
@@ -550,6 +571,11 @@ def stale_pull_requests(spark, root, as_of=DEFAULT_AS_OF, min_age_days=30) -> Da
     return M.stale_pull_requests(s.pull_requests, s.reviews, as_of, min_age_days)
 
 
+def newcomer_journey(spark, root) -> DataFrame:
+    s = _store(spark, root)
+    return NC.newcomer_journey(s.pull_requests, s.reviews)
+
+
 def contributor_churn(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return C.contributor_churn(_store(spark, root).commits, as_of)
 

@@ -114,9 +114,9 @@ def vlong(path: str, elem: str = "elem") -> Column:
     return F.try_variant_get(F.col(elem), path, "bigint")
 
 
-def vinteger_only(path: str, elem: str = "elem") -> Column:
+def vinteger_only(path: str, elem: Column | str = "elem") -> Column:
     """Integer at ``path`` only when it is a JSON integer."""
-    v = F.try_variant_get(F.col(elem), path, "variant")
+    v = F.try_variant_get(elem, path, "variant")
     return F.when(F.schema_of_variant(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
                   F.variant_get(v, "$", "bigint"))
 
@@ -131,9 +131,9 @@ def parsed_time(text: Column) -> Column:
     return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(text))
 
 
-def vhas_key(key: str, elem: str = "elem") -> Column:
+def vhas_key(key: str, elem: Column | str = "elem") -> Column:
     """The object has a top-level key ``key``, whatever its value (JSON null included)."""
-    return F.try_variant_get(F.col(elem), f"$.{key}", "variant").isNotNull()
+    return F.try_variant_get(elem, f"$.{key}", "variant").isNotNull()
 
 
 def vpresent(path: str, elem: str = "elem") -> Column:
