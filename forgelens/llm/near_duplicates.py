@@ -96,42 +96,47 @@ def document_shares(docs: DataFrame) -> np.ndarray:
     return (cells / n).astype(np.float32)
 
 
-def weighted(text: str | None, hashes: dict, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles in order with their TF-IDF weights.
+def weighted(run: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of a text's ``run`` in order, with their TF-IDF weights.
 
     Frequency counts logarithmically. Rarity moves a weight between 3/4 and 1
     only: the shingles of a large group of copies are common because of the
     copies, and a steeper weight would hide the very group.
     """
-    found, counts = np.unique(shingles(text, hashes), return_counts=True)
+    found, counts = np.unique(run, return_counts=True)
     share = np.clip(shares[(found % np.uint64(CELLS)).astype(np.int64)], 1e-4, 1)
     rarity = -np.log(share) / np.log(1e4)
     return found, ((1 + np.log(counts)) * (0.75 + 0.25 * rarity)).astype(np.float32)
 
 
 @lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Random numbers of the sampling scheme: gamma(2, 1), log gamma(2, 1) and uniform."""
+def _draws() -> np.ndarray:
+    """Random numbers of the sampling scheme, four for each shingle and sample.
+
+    With r from gamma(2, 1), c from gamma(2, 1) and a uniform b, these are 1/r, b, r and
+    log(c) + r*b - r. A weight w has the level floor(log(w)/r + b), and the shingle with
+    the smallest log(c) - r*(level - b) - r is drawn.
+    """
     rng = np.random.Generator(np.random.PCG64(2011))
     size = (DRAWS, BANDS * ROWS)
-    return (rng.gamma(2, 1, size).astype(np.float32), np.log(rng.gamma(2, 1, size)).astype(np.float32),
-            rng.random(size, dtype=np.float32))
+    r, log_c, b = rng.gamma(2, 1, size), np.log(rng.gamma(2, 1, size)), rng.random(size, dtype=np.float32)
+    return np.stack([1 / r, b, r, log_c + r * b - r], axis=1).astype(np.float32)
 
 
 def samples(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One consistent weighted sample per column of draws, as hashes of (shingle, level)."""
-    r, log_c, beta = _draws()
+    draws, columns = _draws(), np.arange(BANDS * ROWS)
     best = np.full(BANDS * ROWS, np.inf, dtype=np.float32)
     picked = np.zeros(BANDS * ROWS, dtype=np.uint64)
     logs = np.log(weights)
-    for at in range(0, len(found), 2048):  # long texts in slices
-        part = found[at:at + 2048]
-        rows = ((part >> np.uint64(20)) % np.uint64(DRAWS)).astype(np.int64)
-        ri, bi = r[rows], beta[rows]
-        level = np.floor(logs[at:at + 2048, None] / ri + bi)
-        value = log_c[rows] - ri * (level - bi) - ri
+    for at in range(0, len(found), 512):  # slices that stay in the processor's cache
+        part = found[at:at + 512]
+        drawn = draws[((part >> np.uint64(20)) % np.uint64(DRAWS)).astype(np.int64)]
+        level = drawn[:, 0] * logs[at:at + 512, None]
+        level += drawn[:, 1]
+        np.floor(level, out=level)
+        value = drawn[:, 3] - drawn[:, 2] * level
         i = value.argmin(axis=0)
-        columns = np.arange(BANDS * ROWS)
         smaller = value[i, columns] < best
         best = np.where(smaller, value[i, columns], best)
         mark = part[i] * MULTIPLIER + level[i, columns].astype(np.int64).astype(np.uint64)
@@ -212,12 +217,13 @@ def pairs_still_apart(members: DataFrame, kind: str) -> DataFrame:
                 for i in range(BANDS * ROWS):
                     agree += x[:, i, None] == y[None, :, i]
                 i, j = np.nonzero(agree >= AGREEING)
-                apart = np.asarray(row.root_x)[i] != np.asarray(row.root_y)[j]
-                i, j = i[apart], j[apart]
-                a, b = np.asarray(row.first_x)[i], np.asarray(row.first_y)[j]
                 p, q = np.asarray(row.root_x)[i], np.asarray(row.root_y)[j]
-                yield pd.DataFrame({"b": np.where(a < b, a, b), "a": np.where(a < b, b, a), "agree": agree[i, j].astype(int),
-                                    "one": np.where(p < q, p, q), "other": np.where(p < q, q, p)})
+                apart = p != q
+                if apart.any():
+                    i, j, p, q = i[apart], j[apart], p[apart], q[apart]
+                    a, b = np.asarray(row.first_x)[i], np.asarray(row.first_y)[j]
+                    yield pd.DataFrame({"b": np.where(a < b, a, b), "a": np.where(a < b, b, a), "agree": agree[i, j].astype(int),
+                                        "one": np.where(p < q, p, q), "other": np.where(p < q, q, p)})
 
     return met.mapInPandas(compare, f"b {kind}, a {kind}, agree int, one {kind}, other {kind}").distinct()
 
@@ -244,7 +250,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
             for doc, body in zip(batch["doc"], batch["text"], strict=True):
                 run = shingles(body, hashes)
                 if len(run):
-                    picked = samples(*weighted(body, hashes, shares.value))
+                    picked = samples(*weighted(run, shares.value))
                     made.append((doc, xxhash.xxh3_128_hexdigest(run.tobytes()), band_keys(picked),
                                  (picked >> np.uint64(56)).astype(np.uint8).tobytes()))
                 else:
@@ -264,7 +270,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _Hashes()
-        known = lru_cache(maxsize=64)(lambda body: weighted(body, hashes, shares.value))
+        known = lru_cache(maxsize=64)(lambda body: weighted(shingles(body, hashes), shares.value))
         for batch in batches:
             close = [similarity(known(x), known(y)) >= threshold
                      for x, y in zip(batch["text_a"], batch["text_b"], strict=True)]
