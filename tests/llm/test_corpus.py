@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.functions.components import connected_components
-from forgelens.llm import batches, fingerprints, mixing, near_duplicates, packing, vector_search
+from forgelens.llm import batches, fingerprints, mixing, near_duplicates, packing, stages, vector_search
 from forgelens.llm.tokens import Encoder, tokenizer_path
 
 
@@ -243,13 +243,12 @@ def test_every_lexicon_term_counts_in_the_fingerprint(spark):
 
 
 def test_repeated_ids_and_rows_lose_no_document(spark, tmp_path):
-    import corpus_pipeline
     rng = random.Random(8)
     one, two, three = (" ".join(words(rng, 60)) for _ in range(3))
     rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, one), (None, " ".join(words(rng, 60)))]
     docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows],
                                  "doc_id bigint, text string, lang string, source string, n_chars bigint")
-    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    kept = stages.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(1, one), (2, two), (3, three), (0, rows[-1][1])])
 
 
@@ -262,11 +261,10 @@ def test_repeated_rows_are_packed_in_groups_of_bounded_size(spark):
 
 
 def test_sequences_follow_the_mixed_order(spark, tmp_path):
-    import corpus_pipeline
     docs = spark.range(6_000).selectExpr("id as doc_id", "concat('text ', id) as text", "'en' as lang",
                                          "if(id < 5000, 'large', 'small') as source", "1L as n_chars")
-    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
-    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    stages.mix_sources(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    packed = stages.pack_sequences(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
     small = packed.groupBy(F.shiftright("sequence_id", 32).alias("part")).agg(
         F.count("*").alias("n"), F.avg((F.col("doc_id") >= 5000).cast("int")).alias("small")).orderBy("part").collect()
     target = 1000 ** 0.7 / (1000 ** 0.7 + 5000 ** 0.7)
@@ -284,6 +282,6 @@ def test_pipeline_keeps_one_copy_and_hides_personal_data(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, "")
-        assert docs.columns == corpus_pipeline.COLUMNS
+        assert docs.columns == stages.COLUMNS
     kept = {r["doc_id"]: r["text"] for r in docs.collect()}
     assert sorted(kept) == [*range(30), 31] and "[EMAIL]" in kept[31]
