@@ -37,7 +37,7 @@ from forgelens.session import materialized, output_dir, prepare_session
 from forgelens.sources import api_pages as A
 from forgelens.sources.parts import part_of, read_list, read_parts, write_list, write_parts
 from forgelens.sources.record_fields import record_schema_report as field_report
-from forgelens.sources.tables import SCHEMAS, STORED_TABLES, Store, table_entry, table_path
+from forgelens.sources.tables import SCHEMAS, STORED_TABLES, Store, stream_place, table_entry, table_path
 from forgelens.streaming import ingest_stream as IS
 from forgelens.streaming import weekly_commits as WC
 
@@ -514,15 +514,16 @@ def sync_requested_repositories(spark, root, synced_at=None, out_dir: str | None
 def streaming_weekly_commits(spark, root, state_dir: str | None = None) -> DataFrame:
     """Stream the commits table through the weekly counter and return the final counts."""
     prepare_session(spark)
-    return WC.run_weekly_commits(spark, root, state_dir or output_dir(spark, "streaming_weekly_commits"),
-                                 file_glob="commits.parquet")
+    folder, files = stream_place(spark, root, "commits")
+    return WC.run_weekly_commits(spark, folder, state_dir or output_dir(spark, "streaming_weekly_commits"), file_glob=files)
 
 
 def streaming_ingest(spark, root, state_dir: str | None = None, synced_at=None) -> DataFrame:
     """Stream the landed pages into the store; report rows per landed repository and table."""
     prepare_session(spark)
-    store = IS.run_streaming_ingest(spark, root, root, state_dir or output_dir(spark, "streaming_ingest"),
-                                    file_glob="api_pages.parquet", synced_at=synced_at)
+    folder, files = stream_place(spark, root, "api_pages")
+    store = IS.run_streaming_ingest(spark, folder, root, state_dir or output_dir(spark, "streaming_ingest"),
+                                    file_glob=files, synced_at=synced_at)
     return IS.stored_rows_report(spark, store)
 
 

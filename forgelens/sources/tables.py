@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from forgelens.plans.snapshot import _fs
 from forgelens.sources.parts import PARTS, read_list, read_parts
 
 _TS = T.TimestampType()
@@ -92,6 +93,16 @@ def read_table(spark: SparkSession, root: str, name: str, only: list[int] | None
     return read_parts(spark, table_entry(read_list(spark, root), root, name), SCHEMAS[name], only)
 
 
+def stream_place(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """The folder and the file names from which a plain table can be streamed.
+
+    A table is a folder of files or a single file; a stream reads folders only, so a
+    single file is picked by its name from the root.
+    """
+    fs, path, _ = _fs(spark, table_path(root, name))
+    return (table_path(root, name), None) if fs.getFileStatus(path).isDirectory() else (root, f"{name}.parquet")
+
+
 class Store:
     """Lazy accessor for the tables under one root folder."""
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from forgelens import jobs
 from forgelens.functions.exprs import week_label
 from forgelens.operators import load as L
 from forgelens.sources.tables import API_PAGES, COMMITS, STORED_TABLES, read_table
@@ -96,3 +97,17 @@ def test_streaming_ingest_equals_batch_ingest(spark):
     assert again != store_dir
     assert all(len([d for d in os.listdir(f"{again}/{name}.parts") if d.startswith("part=")]) <= 2 for name in STORED_TABLES)
     assert _rows(read_table(spark, again, "commits")) == _rows(want["commits"])
+
+
+def test_tables_of_several_files_are_streamed_whole(spark):
+    """Commits and pages are dealt into folders of files, as Spark writes tables."""
+    root, few = data_dir("odd"), tempfile.mkdtemp(prefix="tables-")
+    for name in STORED_TABLES + ("api_pages",):
+        read_table(spark, root, name).repartition(3).write.parquet(f"{few}/{name}.parquet")
+    assert _rows(jobs.streaming_weekly_commits(spark, few)) == Counter(
+        (*key, n) for key, n in batch_counts(read_table(spark, root, "commits")).items())
+    found = {(r.full_name, r.table_name): r.stored_rows for r in jobs.streaming_ingest(spark, few).collect()}
+    want, loaded = L.ingest({n: read_table(spark, root, n) for n in STORED_TABLES}, read_table(spark, root, "api_pages"))
+    names = [r.full_name for r in loaded.select("full_name").distinct().collect()]
+    counts = want["commits"].join(want["repositories"], "repo_id").groupBy("full_name").count().collect()
+    assert names and {k: n for (k, t), n in found.items() if t == "commits" and k in names} == {k: n for k, n in counts if k in names}
