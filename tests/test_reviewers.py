@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 
 from forgelens import jobs
+from forgelens.operators.reviewers import best_mix
 from forgelens.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -34,3 +35,12 @@ def test_scores_equal_a_direct_solution(spark):
         assert abs(row.score / exact[place[name]] - 1) < 1e-6
         assert row.reviewed_prs == sum(len(v) for (_, r), v in reviewed.items() if r == name)
         assert row.authors == sum(r == name for _, r in reviewed)
+
+
+def test_mixing_scores_saves_most_steps():
+    """Steps that shrink at two rates are carried on to their end at once."""
+    end, parts = np.array([3.0, 5.0, 2.0]), np.array([[1.0, 2.0, 0.5], [0.3, -1.0, 1.0]])
+    scores = [end + 0.85 ** k * parts[0] + 0.6 ** k * parts[1] for k in range(3, -1, -1)]
+    moved = np.array([a - b for a, b in zip(scores, scores[1:], strict=False)])
+    mix = best_mix(moved @ moved.T)
+    assert np.allclose(sum(m * s for m, s in zip(mix, scores, strict=False)), end, atol=1e-6)
