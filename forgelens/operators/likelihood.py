@@ -26,6 +26,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelens.session import output_dir
+
 FEATURES = [
     "log_additions", "log_deletions", "size_unknown", "label_count", "title_length", "open_hour",
     "open_weekday", "author_missing", "author_bot", "repo_prior_closed", "repo_prior_rate",
@@ -75,8 +77,9 @@ def merge_features(prs: DataFrame, known: Column | None = None) -> DataFrame:
     repo_hist = _prior_history(prs, ["repo_id"], "repo", known)
     author_hist = _prior_history(prs.where(F.col("author_username").isNotNull()),
                                  ["repo_id", "author_username"], "author", known)
-    joined = (base.join(repo_hist, ["repo_id", "month"], "left")
-              .join(author_hist, ["repo_id", "author_username", "month"], "left"))
+    # The history grows with the store, so it is never sent through the driver to every task.
+    joined = (base.join(repo_hist.hint("merge"), ["repo_id", "month"], "left")
+              .join(author_hist.hint("merge"), ["repo_id", "author_username", "month"], "left"))
     title = F.lower(F.coalesce(F.col("title"), F.lit("")))
     adds = F.coalesce(F.col("additions"), F.lit(0))
     dels = F.coalesce(F.col("deletions"), F.lit(0))
@@ -122,7 +125,13 @@ def trained(prs: DataFrame):
     is trained without the held-out rows, and their outcomes enter no history, so the reported area is honest and
     the same model scores the open pull requests.
     """
-    feats = merge_features(prs, known=~holdout_flag(prs)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Read back from files, the table has as many partitions as its size asks for; each of the
+    # model's many steps runs a task for each. In a fixed order, sums over a partition, and so
+    # the scores, come out alike in every run.
+    spark = prs.sparkSession
+    folder = output_dir(spark, "merge_features")
+    merge_features(prs, known=~holdout_flag(prs)).sortWithinPartitions("repo_id", "pr_number").write.parquet(folder)
+    feats = spark.read.parquet(folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         closed = feats.where(F.col("state") == "closed").withColumn("label", F.col("is_merged").cast("double"))
         train = closed.where(~holdout_flag(closed))

@@ -39,3 +39,9 @@ def test_features_use_only_earlier_months(spark):
     # PR 3 opened in February sees only PR 1 closed in January; PR 2 closed in February is not known yet
     assert feats[3].repo_prior_rate == (1 + 1.0) / (1 + 2.0)
     assert feats[1].repo_prior_rate == 0.5
+
+
+def test_history_is_not_broadcast(spark):
+    feats = merge_features(read_table(spark, data_dir("odd"), "pull_requests"))
+    assert feats.collect()
+    assert "Broadcast" not in feats._jdf.queryExecution().executedPlan().toString()
