@@ -133,7 +133,7 @@ def log_probabilities(tables: dict[str, np.ndarray], inputs: np.ndarray, targets
 def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add each value to its row of ``total``; rows may repeat."""
     rows, values = rows.ravel(), values.reshape(-1, values.shape[-1])
-    order = np.argsort(rows, kind="stable")
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
     first = np.flatnonzero(np.diff(rows[order], prepend=-1))
     total[rows[order][first]] += np.add.reduceat(values[order], first)
 
@@ -141,8 +141,8 @@ def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 def gradients(tables: dict[str, np.ndarray], inputs: np.ndarray, seen: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Slope of the mean log probability of the targets for every table."""
     slopes = {name: np.zeros_like(t) for name, t in tables.items()}
-    q, k, v = tables["query"].take(inputs, 0), tables["key"].take(seen, 0), tables["value"].take(seen, 0)
-    weights = _shares(tables, q @ k.transpose(0, 2, 1))
+    v, pairs = tables["value"].take(seen, 0), inputs[:, :, None] * (NONE + 1) + seen[:, None, :]
+    weights = _shares(tables, (tables["query"] @ tables["key"].T).ravel().take(pairs))
     state = tables["token"].take(inputs, 0) + weights @ v
     wanted = targets.ravel()
     found = _guess(tables, state.reshape(-1, WIDTH), wanted)
@@ -166,8 +166,9 @@ def gradients(tables: dict[str, np.ndarray], inputs: np.ndarray, seen: np.ndarra
     _add_rows(slopes["value"], seen, weights.transpose(0, 2, 1) @ back)
     pull = back @ v.transpose(0, 2, 1)
     pull = weights * (pull - (pull * weights).sum(axis=2, keepdims=True))
-    _add_rows(slopes["query"], inputs, pull @ k)
-    _add_rows(slopes["key"], seen, pull.transpose(0, 2, 1) @ q)
+    # As in the scores, queries and keys only matter by their products.
+    products = np.bincount(pairs.ravel(), weights=pull.ravel(), minlength=(NONE + 1) ** 2).astype(pull.dtype).reshape(NONE + 1, -1)
+    slopes["query"], slopes["key"] = products @ tables["key"], products.T @ tables["query"]
     past = DISTANCE >= 0
     slopes["distance"] += np.bincount(DISTANCE[past], weights=pull.sum(axis=0)[past], minlength=2 * SPAN).astype(np.float32)
     return slopes
@@ -181,33 +182,49 @@ def new_tables(rng: np.random.Generator) -> dict[str, np.ndarray]:
             for name, shape in shapes.items()}
 
 
-def train(texts: list[np.ndarray], vocabulary: int, steps: int = 400, batch: int = 256, rate: float = 0.02, seed: int = 1) -> Model:
-    """Fit a model to texts of token ids by Adam on random windows; the same texts give the same model.
+class Learner:
+    """Improves a model's tables by Adam; the same texts in the same order give the same tables."""
+
+    def __init__(self, tables: dict[str, np.ndarray], seed: int = 1):
+        self.tables = {name: t.copy() for name, t in tables.items()}
+        self.mean, self.square = ({name: np.zeros_like(t) for name, t in tables.items()} for _ in range(2))
+        self.rng, self.steps = np.random.default_rng(seed), 0
+
+    def step(self, inputs: np.ndarray, seen: np.ndarray, targets: np.ndarray, pace: float) -> None:
+        self.steps += 1
+        for name, slope in gradients(self.tables, inputs, seen, targets).items():
+            mean, square = self.mean[name], self.square[name]
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope * slope - square)
+            self.tables[name] += np.float32(pace) * (mean / (1 - 0.9 ** self.steps)) / (
+                np.sqrt(square / (1 - 0.99 ** self.steps)) + np.float32(1e-6))
+
+    def read(self, texts: list[np.ndarray], batch: int = 256, rate: float = 0.005) -> None:
+        """Learn once from every window of the texts, which are rows of tokens, in random order."""
+        inputs, targets, text = windows(texts)
+        seen, order = _earlier(inputs, text), self.rng.permutation(len(inputs))
+        for pick in np.array_split(order, -(-len(order) // batch)):
+            self.step(inputs[pick], seen[pick], targets[pick], rate * min(1, (self.steps + 1) / 30) * len(pick) / batch)
+
+
+def train(texts: list[np.ndarray], counts: np.ndarray, steps: int = 400, batch: int = 256, rate: float = 0.02, seed: int = 1) -> Model:
+    """Fit a model to texts of token ids on random windows; ``counts`` tells how often each id occurs.
 
     The most frequent ids get embeddings of their own. Without any text all
     tokens stay equally likely.
     """
-    counts = np.bincount(np.concatenate([np.empty(0, dtype=np.int64), *texts]).astype(np.int64), minlength=vocabulary)
-    row = np.full(vocabulary, OTHER)
+    row = np.full(len(counts), OTHER)
     row[np.argsort(-counts, kind="stable")[:FREQUENT]] = np.arange(FREQUENT)
     left = np.where(row == OTHER, counts + 0.5, 0.0)
     other = np.log(np.maximum(left, 0.5) / left.sum())
-    rng = np.random.default_rng(seed)
-    tables = new_tables(rng)
+    learner = Learner(new_tables(np.random.default_rng(seed)), seed)
     if texts:
         inputs, targets, text = windows([row[t] for t in texts])
         seen = _earlier(inputs, text)
-        mean, square = ({name: np.zeros_like(t) for name, t in tables.items()} for _ in range(2))
         for step in range(1, steps + 1):
-            pick = rng.integers(0, len(inputs), batch)
-            slopes = gradients(tables, inputs[pick], seen[pick], targets[pick])
-            pace = rate * min(1, step / 30, 2 * (1 - step / (steps + 1)))
-            for name, slope in slopes.items():
-                mean[name] += 0.1 * (slope - mean[name])
-                square[name] += 0.01 * (slope * slope - square[name])
-                tables[name] += np.float32(pace) * (mean[name] / (1 - 0.9 ** step)) / (
-                    np.sqrt(square[name] / (1 - 0.99 ** step)) + np.float32(1e-6))
-    return Model(row, other, tables)
+            pick = learner.rng.integers(0, len(inputs), batch)
+            learner.step(inputs[pick], seen[pick], targets[pick], rate * min(1, step / 30, 2 * (1 - step / (steps + 1))))
+    return Model(row, other, learner.tables)
 
 
 def score(model: Model, texts: list[np.ndarray]) -> np.ndarray:

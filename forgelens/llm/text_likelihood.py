@@ -2,7 +2,8 @@
 
 Words are counted over all training texts. Common ones, of which there can't be many,
 are sent to every task; the counts of all others are joined to the texts. The
-attention model is trained on a bounded sample and scores every token of every text.
+attention model learns from every token of all training texts and scores every token
+of every text.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from forgelens.session import materialized, output_dir
 END = b""             # counted once for each text
 COUNTED = 400_000     # different words that a task counts before it passes them on
 REMEMBERED = 600_000  # words whose ids a worker keeps
+LOTS = 64             # groups in which the tasks' figures are added up first
 FIGURES = "n_tokens bigint, log_common double, n_common bigint, score double, rare array<binary>, times array<int>"
 ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
@@ -73,9 +76,37 @@ def subword_ids(words: list[bytes], path: str) -> np.ndarray:
     return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4")
 
 
-def fit_attention(docs: DataFrame, texts: int, path: str, text: str = "text", max_documents: int = 3_000,
-                  max_characters: int = 16_000) -> attention_lm.Model:
-    """Train the attention model on about ``max_documents`` different texts, chosen by a hash.
+def added_up(vectors: DataFrame) -> np.ndarray | None:
+    """Sum of the ``vector`` column, float64 numbers as binary, in two steps; None without rows."""
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = 0.0
+        for vector in rows["vector"]:
+            total = total + np.frombuffer(vector)
+        return pd.DataFrame({"lot": [0], "vector": [total.tobytes()]})
+
+    schema = "lot int, vector binary"
+    row = vectors.groupBy("lot").applyInPandas(add, schema).groupBy("lot").applyInPandas(add, schema).first()
+    return row and np.frombuffer(row["vector"])
+
+
+def count_subwords(counts: DataFrame, path: str) -> np.ndarray:
+    """How often each subword id occurs in all texts whose words were counted."""
+    size = shared_encoder(path).vocabulary
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size)
+        for batch in batches:
+            found = [subword_ids([bytes(w)], path) for w in batch["word"]]
+            total += np.bincount(np.concatenate(found), np.repeat(batch["n"], [len(f) for f in found]), size)
+        yield pd.DataFrame({"lot": [TaskContext.get().partitionId() % LOTS], "vector": [total.tobytes()]})
+
+    total = added_up(counts.where(F.col("word") != F.lit(END)).mapInPandas(count, "lot int, vector binary"))
+    return np.zeros(size) if total is None else total
+
+
+def first_attention(docs: DataFrame, texts: int, counts: np.ndarray, path: str, max_documents: int = 3_000,
+                    max_characters: int = 16_000) -> attention_lm.Model:
+    """A model from which all tasks start, trained on about ``max_documents`` different texts chosen by a hash.
 
     ``texts`` is the number of rows. Of a longer text a stretch of
     ``max_characters`` is used, so what reaches the driver is bounded.
@@ -83,12 +114,44 @@ def fit_attention(docs: DataFrame, texts: int, path: str, text: str = "text", ma
     mark = F.xxhash64("text")
     start = F.pmod(mark, F.greatest(F.lit(1), F.length("text") - max_characters + 1)).cast("int") + 1
     share = min(1.0, 1.5 * max_documents / max(1, texts))
-    rows = docs.select(F.col(text).alias("text")).where("text is not null").select(
+    rows = docs.where("text is not null").select(
         mark.alias("mark"), F.substring("text", start, F.lit(max_characters)).alias("part")) \
         .where(F.pmod(F.xxhash64("mark"), F.lit(1 << 40)) < int(share * (1 << 40)))
     sample = rows.groupBy("mark").agg(F.first("part").alias("part")).orderBy("mark").limit(max_documents).collect()
     parts = [subword_ids(split_words(r["part"]), path) for r in sorted(sample, key=lambda r: r["mark"])]
-    return attention_lm.train([p for p in parts if len(p)], shared_encoder(path).vocabulary)
+    return attention_lm.train([p for p in parts if len(p)], counts)
+
+
+def fit_attention(docs: DataFrame, texts: int, counts: DataFrame, path: str, text: str = "text",
+                  rate: float = 0.005, max_documents: int = 3_000) -> attention_lm.Model:
+    """Train the attention model on every token of all texts.
+
+    Each task goes on from the same first model, made from ``max_documents`` texts at
+    most, and learns from all its texts; the model is the mean of theirs, by number of
+    tokens. ``texts`` is the number of rows and ``counts`` holds their words.
+    """
+    docs = docs.select(F.col(text).alias("text"))
+    model = first_attention(docs, texts, count_subwords(counts, path), path, max_documents)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        row, learner, tokens = shared.value.row, attention_lm.Learner(shared.value.tables), 0
+        for batch in batches:
+            ids = [row[subword_ids(split_words(body), path)] for body in batch["text"]]
+            if ids:
+                learner.read(ids, rate=rate)
+                tokens += sum(map(len, ids)) + len(ids)
+        if tokens:
+            vector = np.concatenate([[1.0], *(t.ravel() for t in learner.tables.values())]) * tokens
+            yield pd.DataFrame({"lot": [TaskContext.get().partitionId() % LOTS], "vector": [vector.tobytes()]})
+
+    total = added_up(docs.mapInPandas(learn, "lot int, vector binary"))
+    if total is None:
+        return model
+    sizes = np.cumsum([t.size for t in model.tables.values()])[:-1]
+    means = np.split((total[1:] / total[0]).astype(np.float32), sizes)
+    tables = {name: m.reshape(t.shape) for (name, t), m in zip(model.tables.items(), means, strict=True)}
+    return attention_lm.Model(model.row, model.other, tables)
 
 
 def text_likelihoods(docs: DataFrame, training: Column, text: str = "text", tokenizer: str | None = None,
@@ -115,7 +178,7 @@ def text_likelihoods(docs: DataFrame, training: Column, text: str = "text", toke
     often = counts.where((F.col("n") > 0) & (F.col("n") * common >= total))
     known = {bytes(w): math.log10(n + 0.5) for w, n in often.toPandas().itertuples(index=False)}
     texts = counts.where(F.col("word") == F.lit(END)).agg(F.sum("n")).first()[0] or 0
-    shared = spark.sparkContext.broadcast((known, fit_attention(learned, texts, path, text)))
+    shared = spark.sparkContext.broadcast((known, fit_attention(learned, texts, counts, path, text)))
 
     @F.pandas_udf(FIGURES)
     def figures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

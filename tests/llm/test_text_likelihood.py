@@ -9,7 +9,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from forgelens.llm import attention_lm as lm
+from forgelens.llm import text_likelihood
 from forgelens.llm.text_likelihood import text_likelihoods
+from forgelens.llm.tokens import tokenizer_path
 
 SCHEMA = "doc_id bigint, text string, score string, source string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,6 +58,19 @@ def test_without_training_texts_or_rows(spark):
     assert text_likelihoods(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_attention_learns_from_every_text(spark):
+    rng, path = random.Random(6), tokenizer_path()
+    texts = list(made_up_texts(rng, 3_300))
+    docs = spark.createDataFrame([(t,) for t in [*texts[:3_000], None, ""]], "body string").coalesce(2)
+    ids = [text_likelihood.subword_ids(text_likelihood.split_words(t), path) for t in texts]
+    counts = text_likelihood.count_words(docs, "body")
+    subwords = text_likelihood.count_subwords(counts, path)
+    assert (subwords == np.bincount(np.concatenate(ids[:3_000]), minlength=len(subwords))).all()
+    few = text_likelihood.first_attention(docs.toDF("text"), 3_002, subwords, path, max_documents=20)
+    every = text_likelihood.fit_attention(docs, 3_002, counts, path, "body", max_documents=20)
+    assert lm.score(every, ids[3_000:]).sum() > 0.9 * lm.score(few, ids[3_000:]).sum()
+
+
 def plain_log_probability(tables, tokens):
     """One text's targets one by one, by the model's definition."""
     stream, total = [lm.END, *tokens], 0.0
