@@ -125,16 +125,16 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", we
         scales = scales.withColumn("weight", F.coalesce(given, "weight"))
 
     # Rows are numbered within random chunks of a source, so a large source has many tasks.
+    # A struct is never NULL: the join can use the window's partitions, and texts move only once.
     chunks = max(1, docs.count() // chunk_rows)
     order = F.xxhash64(F.lit("order within the source"), F.col(key))
-    chunked = docs.withColumn("_mix_order", order).withColumn("_mix_chunk", F.pmod("_mix_order", F.lit(chunks)))
-    counts = docs.select(F.col(source).alias("_mix_from"), F.pmod(order, F.lit(chunks)).alias("_mix_part")) \
-        .groupBy("_mix_from", "_mix_part").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("_mix_from").orderBy("_mix_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_mix_from", "_mix_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_mix_start"))
-    number = F.row_number().over(Window.partitionBy(source, "_mix_chunk").orderBy("_mix_order", key))
-    numbered = chunked.withColumn("_mix_number", number - 1).join(
-        starts, F.col(source).eqNullSafe(F.col("_mix_from")) & (F.col("_mix_chunk") == F.col("_mix_part")))
+    part = [F.struct(F.col(source).alias("name")).alias("_mix_from"), F.pmod(order, F.lit(chunks)).alias("_mix_chunk")]
+    counts = docs.select(*part).groupBy("_mix_from", "_mix_chunk").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("_mix_from").orderBy("_mix_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_mix_from", "_mix_chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_mix_start"))
+    number = F.row_number().over(Window.partitionBy("_mix_from", "_mix_chunk").orderBy("_mix_order", key))
+    numbered = docs.select("*", *part, order.alias("_mix_order")).withColumn("_mix_number", number - 1) \
+        .join(starts, ["_mix_from", "_mix_chunk"])
     at = F.col("_mix_start") + F.col("_mix_number")
     kept = [c for c in docs.columns if c not in ("mix_slot", "mix_row")]
     blocks = numbered.select(*kept, F.col(source).alias("_mix_name"), F.floor(at / block_rows).alias("_mix_block"),

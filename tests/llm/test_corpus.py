@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import random
+import re
 import zlib
 
 import numpy as np
@@ -123,6 +124,19 @@ def test_sources_stay_within_one_block_of_their_share(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_moves_texts_once(spark, capsys):
+    docs = spark.createDataFrame([(i, "text", "a" if i % 3 else None) for i in range(90)], "doc_id bigint, text string, source string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        mixed = mixing.mix_sources(docs, chunk_rows=10)
+        mixed.explain("formatted")
+        assert mixed.select("doc_id").distinct().count() == mixed.count() == 90
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\n]*\btext#", capsys.readouterr().out)) == 1
+
+
 TEXTS = ["one two  three", None, "", " lead", "tail ", "a\n\nb \n c\td", "é' <|endoftext|> don't", "word " * 3000, "x" * 5000]
 
 
