@@ -5,7 +5,9 @@ by their rarity in the corpus. Consistent samples of the weighted shingles agree
 between two texts as often as their weighted Jaccard similarity; bands of
 samples propose pairs, and the exact similarity decides. Buckets first link
 their members to two of them, which joins large groups of copies at little cost;
-then all members that are still apart are compared with each other.
+then all members that are still apart are compared with each other. These comparisons
+stay within tasks, which pass on only the links that join two groups: their number
+grows with the number of documents, however many resemble each other.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -29,7 +32,11 @@ SHINGLE = 5
 BANDS, ROWS = 12, 4
 CELLS = 1 << 20       # cells in which document frequencies are counted
 PART = 1 << 14        # cells per transferred row
-BLOCK = 256           # documents of a bucket that are compared in one go
+BLOCK = 256           # documents of a bucket whose samples are compared in one go
+LOT = 1 << 18         # shingles of a bucket's documents that are compared in full with as many others in one go
+LEAST = 256           # shingles for which a document counts at least, so that a lot has at most LOT / LEAST documents
+COLUMNS = 2048        # shingles that are compared in one step
+REMEMBERED = 100_000  # words whose hashes a worker keeps: about 20 MB
 # Samples on which two texts must agree to be compared in full; at a similarity
 # of 0.8, fewer agree for about one pair in ten thousand.
 AGREEING = 27
@@ -40,7 +47,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 class _Hashes(dict):
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) >= REMEMBERED:
             self.clear()
         found = self[word] = xxhash.xxh64_intdigest(word)
         return found
@@ -190,21 +197,22 @@ def agreeing(pairs: DataFrame, sketches: DataFrame, kind: str) -> DataFrame:
         .mapInPandas(compare, f"a {kind}, b {kind}")
 
 
-def pairs_still_apart(members: DataFrame, kind: str) -> DataFrame:
-    """``(b, a, agree)`` for all members of a bucket in different groups whose samples mostly agree, and their groups.
+def members_still_apart(members: DataFrame, signatures: DataFrame, kind: str) -> DataFrame:
+    """``(band, first, root, size)`` of a bucket's members whose samples mostly agree with those of another group's member.
 
-    ``members`` has ``band``, ``first``, ``root`` (the group found so far) and
-    ``sketch``. The members outside a bucket's largest group meet all others,
-    block by block, so a large group of copies is never compared with itself.
+    ``members`` has ``band``, ``copy``, ``first`` and ``root`` (the group found so far), ``signatures``
+    has ``copy``, ``size``, ``sketch`` and ``keys``. The members outside a bucket's largest group meet all
+    others, block by block, so a large group of copies is never compared with itself.
+    Two members that share several buckets count in the first of them only.
     """
     groups = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
         F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("groups")).where("groups > 1")
     main = F.col("root") == F.col("top.root")
     lots = F.ceil(F.when(main, F.col("top.n")).otherwise(F.col("n") - F.col("top.n")) / BLOCK)
+    columns = ["first", "root", "size", "sketch", "keys"]
     blocks = members.join(groups.select("band", "top", "n"), "band").select(
-        "band", main.alias("main"), F.pmod(F.xxhash64("first"), lots).alias("lot"), "first", "root", "sketch") \
-        .groupBy("band", "main", "lot").agg(F.collect_list(F.struct("first", "root", "sketch")).alias("docs"))
-    columns = ["first", "root", "sketch"]
+        "band", main.alias("main"), F.pmod(F.xxhash64("first"), lots).alias("lot"), "copy", "first", "root").join(signatures, "copy") \
+        .groupBy("band", "main", "lot").agg(F.collect_list(F.struct(*columns)).alias("docs"))
     one = blocks.where("not main").select("band", F.col("lot").alias("lot_x"), *[F.col(f"docs.{c}").alias(f"{c}_x") for c in columns])
     other = blocks.select("band", "main", F.col("lot").alias("lot_y"), *[F.col(f"docs.{c}").alias(f"{c}_y") for c in columns])
     met = one.join(other, "band").where("main or lot_x <= lot_y").repartition("band", "main", "lot_x", "lot_y")
@@ -216,16 +224,74 @@ def pairs_still_apart(members: DataFrame, kind: str) -> DataFrame:
                 agree = np.zeros((len(x), len(y)), dtype=np.uint8)
                 for i in range(BANDS * ROWS):
                     agree += x[:, i, None] == y[None, :, i]
-                i, j = np.nonzero(agree >= AGREEING)
-                p, q = np.asarray(row.root_x)[i], np.asarray(row.root_y)[j]
-                apart = p != q
-                if apart.any():
-                    i, j, p, q = i[apart], j[apart], p[apart], q[apart]
-                    a, b = np.asarray(row.first_x)[i], np.asarray(row.first_y)[j]
-                    yield pd.DataFrame({"b": np.where(a < b, a, b), "a": np.where(a < b, b, a), "agree": agree[i, j].astype(int),
-                                        "one": np.where(p < q, p, q), "other": np.where(p < q, q, p)})
-
-    return met.mapInPandas(compare, f"b {kind}, a {kind}, agree int, one {kind}, other {kind}").distinct()
+                apart = (agree >= AGREEING) & (np.asarray(row.root_x)[:, None] != np.asarray(row.root_y)[None, :])
+                if not apart.any():
+                    continue
+                x, y = (np.frombuffer(b"".join(k), dtype=np.int64).reshape(-1, BANDS) for k in (row.keys_x, row.keys_y))
+                for i in range(int(np.flatnonzero(x[0] == row.band)[0])):
+                    apart &= x[:, i, None] != y[None, :, i]
+                for found, first, root, size in ((apart.any(axis=1), row.first_x, row.root_x, row.size_x),
+                                                 (apart.any(axis=0), row.first_y, row.root_y, row.size_y)):
+                    if found.any():
+                        yield pd.DataFrame({"band": row.band, "first": np.asarray(first)[found],
+                                            "root": np.asarray(root)[found], "size": np.asarray(size)[found]})
+
+    return met.mapInPandas(compare, f"band bigint, first {kind}, root {kind}, size int").distinct()
+
+
+def meetings(members: DataFrame) -> DataFrame:
+    """The members of each bucket with every ``meeting`` they take part in; any two of different groups share one.
+
+    Buckets are cut into lots of limited size. Two lots meet at a time, but never two
+    of a bucket's largest group.
+    """
+    groups = members.groupBy("band", "root").agg(F.sum(F.col("size") + LEAST).alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("n"))
+    placed = members.join(groups, "band").withColumns({
+        "main": F.col("root") == F.col("top.root"), "mains": F.ceil(F.col("top.n") / LOT),
+        "others": F.greatest(F.lit(1), F.ceil((F.col("n") - F.col("top.n")) / LOT))}) \
+        .withColumn("lot", F.pmod(F.xxhash64("first"), F.when(F.col("main"), F.col("mains")).otherwise(F.col("others"))))
+    # Meetings are numbered by the smaller lot outside the largest group, then by the lot it meets.
+    found = F.expr("""if(main, transform(sequence(0, others - 1), x -> x * (mains + others) + lot), concat(
+        transform(sequence(0, mains - 1), x -> lot * (mains + others) + x),
+        transform(filter(sequence(0, others - 1), x -> x <> lot), x -> least(x, lot) * (mains + others) + mains + greatest(x, lot))))""")
+    return placed.select("band", F.explode(found).alias("meeting"), "first", "root")
+
+
+def most_similar(docs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """What the similarity of each two texts is at most; exact if they repeat their shingles equally often.
+
+    Of a shingle, two texts share the smaller weight, which is no more than the root of both weights' product.
+    """
+    places = np.repeat(np.arange(len(docs)), [len(found) for found, _ in docs])
+    _, columns, times = np.unique(np.concatenate([found for found, _ in docs]), return_inverse=True, return_counts=True)
+    several = np.flatnonzero(times[columns] > 1)
+    several = several[np.argsort(columns[several], kind="stable")]
+    places, columns = places[several], (np.cumsum(times > 1) - 1)[columns[several]]
+    roots = np.sqrt(np.concatenate([weights for _, weights in docs])[several])
+    shared = np.zeros((len(docs), len(docs)), dtype=np.float32)
+    for at in range(0, int(columns[-1]) + 1 if len(columns) else 0, COLUMNS):
+        part = slice(*np.searchsorted(columns, (at, at + COLUMNS)))
+        table = np.zeros((len(docs), COLUMNS), dtype=np.float32)
+        table[places[part], columns[part] - at] = roots[part]
+        shared += table @ table.T
+    whole = np.array([weights.sum(dtype=float) for _, weights in docs], dtype=np.float32)
+    return shared / np.maximum(whole[:, None] + whole[None, :] - shared, np.float32(1e-9))
+
+
+def joining_links(roots: list, docs: list[tuple[np.ndarray, np.ndarray]], threshold: float) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join the groups ``roots`` as far as any pairs do; fewer than there are groups."""
+    group, links = np.unique(np.asarray(roots), return_inverse=True)[1], []
+    close = most_similar(docs) >= threshold - 1e-3 if len(docs) > 2 else np.ones((len(docs), len(docs)), dtype=bool)
+    for i in range(len(docs)):
+        left = np.flatnonzero(close[i, :i] & (group[:i] != group[i]))
+        while len(left):
+            j, left = left[0], left[1:]
+            if similarity(docs[i], docs[j]) >= threshold:
+                links.append((i, int(j)))
+                group[group == group[j]] = group[i]
+                left = left[group[left] != group[i]]
+    return links
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -251,15 +317,16 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
                 run = shingles(body, hashes)
                 if len(run):
                     picked = samples(*weighted(run, shares.value))
-                    made.append((doc, xxhash.xxh3_128_hexdigest(run.tobytes()), band_keys(picked),
+                    bands = band_keys(picked)
+                    made.append((doc, xxhash.xxh3_128_hexdigest(run.tobytes()), len(run), bands, np.array(bands[:BANDS]).tobytes(),
                                  (picked >> np.uint64(56)).astype(np.uint8).tobytes()))
                 else:
-                    made.append((doc, None, None, None))
-            yield pd.DataFrame(made, columns=["doc", "copy", "bands", "sketch"])
+                    made.append((doc, None, 0, None, None, None))
+            yield pd.DataFrame(made, columns=["doc", "copy", "size", "bands", "keys", "sketch"])
 
-    signed = materialized(spark, rows.mapInPandas(sign, f"doc {kind}, copy string, bands array<bigint>, sketch binary"))
+    signed = materialized(spark, rows.mapInPandas(sign, f"doc {kind}, copy string, size int, bands array<bigint>, keys binary, sketch binary"))
     firsts = materialized(spark, signed.where("copy is not null and doc is not null").groupBy("copy").agg(
-        F.min("doc").alias("first"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
+        F.min("doc").alias("first"), *[F.first(c).alias(c) for c in ("size", "bands", "keys", "sketch")]))
     buckets = firsts.select("first", F.explode("bands").alias("band"))
     ends = materialized(spark, buckets.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high"))
                         .where("low <> high"))
@@ -276,27 +343,34 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
                      for x, y in zip(batch["text_a"], batch["text_b"], strict=True)]
             yield batch.loc[close, ["a", "b"]]
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select("a", "b")
-        texts = marked(rows, pairs.select(F.explode(F.array("a", "b")).alias("doc")))
-        return pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b") \
-            .mapInPandas(verify, f"a {kind}, b {kind}")
-
-    links = materialized(spark, similar(pairs))
+    def join_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, links = _Hashes(), []
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        for _, met in groupby(rows, key=lambda row: row[:2]):
+            firsts, roots, docs = [], [], []
+            for _, _, first, root, body in met:
+                firsts.append(first)
+                roots.append(root)
+                docs.append(weighted(shingles(body, hashes), shares.value))
+            links += [(firsts[i], firsts[j]) for i, j in joining_links(roots, docs, threshold)]
+            if len(links) > 1000:
+                yield pd.DataFrame(links, columns=["a", "b"])
+                links = []
+        yield pd.DataFrame(links, columns=["a", "b"])
+
+    texts = marked(rows, pairs.select(F.explode(F.array("a", "b")).alias("doc")))
+    links = materialized(spark, pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                         .mapInPandas(verify, f"a {kind}, b {kind}"))
     roots = connected_components(links)
     # Equal double bands imply equal single ones, so these hold all pairs.
     members = firsts.join(roots, F.col("first") == F.col("node"), "left").select(
-        "first", F.coalesce("root", "first").alias("root"), "sketch", F.explode(F.slice("bands", 1, BANDS)).alias("band"))
-    left = materialized(spark, pairs_still_apart(members, kind))
-    # For each two groups the likeliest pair is compared first, all others only if it doesn't join them.
-    best = materialized(spark, left.groupBy("one", "other").agg(F.max_by(F.struct("a", "b"), F.struct("agree", "a", "b")).alias("p"))
-                        .select("one", "other", "p.a", "p.b"))
-    joined = materialized(spark, similar(best))
-    if not best.isEmpty():
-        met = best.join(joined, ["a", "b"], "left_semi").select("one", "other")
-        rest = left.join(met, ["one", "other"], "left_anti").join(best, ["a", "b"], "left_anti")
-        links = links.unionByName(joined).unionByName(materialized(spark, similar(rest)))
-        roots = connected_components(links)
+        "copy", "first", F.coalesce("root", "first").alias("root"), F.explode(F.slice("bands", 1, BANDS)).alias("band"))
+    apart = materialized(spark, members_still_apart(members, firsts.select("copy", "size", "sketch", "keys"), kind))
+    if not apart.isEmpty():
+        texts = marked(rows, apart.select(F.col("first").alias("doc")))
+        met = meetings(apart).join(texts.toDF("first", "text"), "first").select("band", "meeting", "first", "root", "text")
+        joined = met.repartition("band", "meeting").sortWithinPartitions("band", "meeting").mapInPandas(join_groups, f"a {kind}, b {kind}")
+        roots = connected_components(links.unionByName(materialized(spark, joined)))
     classes = materialized(spark, firsts.select("copy", "first").join(roots, F.col("first") == F.col("node"), "left")
                            .select("copy", F.coalesce("root", "first").alias("class_id")))
     return signed.select("doc", "copy").join(classes, "copy", "left").select(

@@ -56,6 +56,47 @@ def test_near_copies_within_one_template_are_found(spark):
     assert len(set(found.values())) >= 150
 
 
+def test_links_within_a_large_group_of_near_copies_grow_with_its_size(spark):
+    rng, texts = random.Random(4), []
+    template = words(rng, 200)
+    for _ in range(400):  # most of these made-up copies are less than 0.8 similar
+        copy = template.copy()
+        for at in rng.sample(range(200), 5):
+            copy[at] = f"own{rng.random()}"
+        texts.append(" ".join(copy))
+    hashes, shares = near_duplicates._Hashes(), np.full(near_duplicates.CELLS, 0.01, dtype=np.float32)
+    docs = [near_duplicates.weighted(near_duplicates.shingles(t, hashes), shares) for t in texts]
+    for threshold in (0.6, 0.7, 0.8):
+        links = near_duplicates.joining_links(list(range(400)), docs, threshold)
+        assert len(links) < 400
+        rows = spark.createDataFrame(links or [(0, 0)], "a long, b long")
+        near = [(i, j) for i, j in itertools.combinations(range(400), 2) if near_duplicates.similarity(docs[i], docs[j]) >= threshold]
+        every = spark.createDataFrame(near or [(0, 0)], "a long, b long")
+        assert sorted(connected_components(rows).collect()) == sorted(connected_components(every).collect())
+
+
+def test_members_still_apart_meet_whatever_their_number(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LOT", 1_000)
+    rows = [(1, i, i % 7 if i < 30 else 0, 10) for i in range(60)] + [(2, 1, 1, 10), (2, 2, 2, 5_000)]
+    members = spark.createDataFrame(rows, "band bigint, first bigint, root bigint, size int")
+    met = {}
+    for row in near_duplicates.meetings(members).collect():
+        met.setdefault((row["band"], row["meeting"]), []).append((row["first"], row["root"]))
+    together = {(band, *sorted((a, b))) for (band, _), docs in met.items() for (a, p), (b, q) in itertools.combinations(docs, 2) if p != q}
+    assert together == {(x[0], x[1], y[1]) for x, y in itertools.combinations(rows, 2) if x[0] == y[0] and x[2] != y[2]}
+    assert max(map(len, met.values())) < 30
+
+
+def test_different_texts_of_one_template_may_share_a_key(spark):
+    rng = random.Random(8)
+    template = words(rng, 200)
+    rows = [(i // 2, " ".join(template + words(rng, 60))) for i in range(60)]
+    docs = spark.createDataFrame([*rows, (99, rows[7][1] + " end")], "doc_id bigint, text string")
+    found = near_duplicates.near_duplicate_classes(docs).collect()
+    assert len(found) == 61
+    assert {r["class_id"] for r in found if r["doc_id"] in (3, 99)} == {3}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_classes(table(spark, ["a"]).limit(0)).count() == 0
 
