@@ -97,6 +97,15 @@ def test_different_texts_of_one_template_may_share_a_key(spark):
     assert {r["class_id"] for r in found if r["doc_id"] in (3, 99)} == {3}
 
 
+def test_workers_remember_a_limited_number_of_words():
+    hashes = near_duplicates._Hashes()
+    most = 0
+    for i in range(250_000):
+        assert hashes[f"w{i}"] == near_duplicates.xxhash.xxh64_intdigest(f"w{i}")
+        most = max(most, len(hashes))
+    assert most <= 100_000
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_classes(table(spark, ["a"]).limit(0)).count() == 0
 
