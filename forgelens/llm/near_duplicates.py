@@ -7,7 +7,8 @@ samples propose pairs, and the exact similarity decides. Buckets first link
 their members to two of them, which joins large groups of copies at little cost;
 then all members that are still apart are compared with each other. These comparisons
 stay within tasks, which pass on only the links that join two groups: their number
-grows with the number of documents, however many resemble each other.
+grows with the number of documents, however many resemble each other. Between tasks,
+numbers stand for the documents' keys, which may be long.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from forgelens.functions.components import connected_components
 from forgelens.session import materialized
@@ -83,7 +85,7 @@ def document_shares(docs: DataFrame) -> np.ndarray:
                 cells[found] += 1
                 n += len(found) > 0
         if n:
-            lot = TaskContext.get().partitionId() % 1024
+            lot = TaskContext.get().partitionId() // 32 % 1024
             yield pd.DataFrame({"part": range(CELLS // PART), "lot": lot, "n": n, "counts": [
                 cells[i:i + PART].tobytes() for i in range(0, CELLS, PART)]})
 
@@ -187,21 +189,21 @@ def marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def agreeing(pairs: DataFrame, sketches: DataFrame, kind: str) -> DataFrame:
-    """The pairs whose samples mostly agree."""
+    """The pairs whose samples mostly agree, with the keys of both; ``sketches`` has number, key and samples."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(batch[c]), dtype=np.uint8).reshape(-1, BANDS * ROWS) for c in ("sketch_a", "sketch_b"))
-            yield batch.loc[(x == y).sum(axis=1) >= AGREEING, ["a", "b"]]
+            yield batch.loc[(x == y).sum(axis=1) >= AGREEING, ["a", "b", "doc_a", "doc_b"]]
 
-    return pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b") \
-        .mapInPandas(compare, f"a {kind}, b {kind}")
+    return pairs.join(sketches.toDF("a", "doc_a", "sketch_a"), "a").join(sketches.toDF("b", "doc_b", "sketch_b"), "b") \
+        .mapInPandas(compare, f"a bigint, b bigint, doc_a {kind}, doc_b {kind}")
 
 
-def members_still_apart(members: DataFrame, signatures: DataFrame, kind: str) -> DataFrame:
+def members_still_apart(members: DataFrame, signatures: DataFrame) -> DataFrame:
     """``(band, first, root, size)`` of a bucket's members whose samples mostly agree with those of another group's member.
 
-    ``members`` has ``band``, ``copy``, ``first`` and ``root`` (the group found so far), ``signatures``
-    has ``copy``, ``size``, ``sketch`` and ``keys``. The members outside a bucket's largest group meet all
+    ``members`` has ``band``, ``at``, ``first`` and ``root`` (the group found so far), ``signatures``
+    has ``at``, ``size``, ``sketch`` and ``keys``. The members outside a bucket's largest group meet all
     others, block by block, so a large group of copies is never compared with itself.
     Two members that share several buckets count in the first of them only.
     """
@@ -211,7 +213,7 @@ def members_still_apart(members: DataFrame, signatures: DataFrame, kind: str) ->
     lots = F.ceil(F.when(main, F.col("top.n")).otherwise(F.col("n") - F.col("top.n")) / BLOCK)
     columns = ["first", "root", "size", "sketch", "keys"]
     blocks = members.join(groups.select("band", "top", "n"), "band").select(
-        "band", main.alias("main"), F.pmod(F.xxhash64("first"), lots).alias("lot"), "copy", "first", "root").join(signatures, "copy") \
+        "band", main.alias("main"), F.pmod(F.xxhash64("first"), lots).alias("lot"), "at", "first", "root").join(signatures, "at") \
         .groupBy("band", "main", "lot").agg(F.collect_list(F.struct(*columns)).alias("docs"))
     one = blocks.where("not main").select("band", F.col("lot").alias("lot_x"), *[F.col(f"docs.{c}").alias(f"{c}_x") for c in columns])
     other = blocks.select("band", "main", F.col("lot").alias("lot_y"), *[F.col(f"docs.{c}").alias(f"{c}_y") for c in columns])
@@ -227,7 +229,7 @@ def members_still_apart(members: DataFrame, signatures: DataFrame, kind: str) ->
                 apart = (agree >= AGREEING) & (np.asarray(row.root_x)[:, None] != np.asarray(row.root_y)[None, :])
                 if not apart.any():
                     continue
-                x, y = (np.frombuffer(b"".join(k), dtype=np.int64).reshape(-1, BANDS) for k in (row.keys_x, row.keys_y))
+                x, y = (np.concatenate(k).reshape(-1, BANDS) for k in (row.keys_x, row.keys_y))
                 for i in range(int(np.flatnonzero(x[0] == row.band)[0])):
                     apart &= x[:, i, None] != y[None, :, i]
                 for found, first, root, size in ((apart.any(axis=1), row.first_x, row.root_x, row.size_x),
@@ -236,7 +238,7 @@ def members_still_apart(members: DataFrame, signatures: DataFrame, kind: str) ->
                         yield pd.DataFrame({"band": row.band, "first": np.asarray(first)[found],
                                             "root": np.asarray(root)[found], "size": np.asarray(size)[found]})
 
-    return met.mapInPandas(compare, f"band bigint, first {kind}, root {kind}, size int").distinct()
+    return met.mapInPandas(compare, "band bigint, first bigint, root bigint, size int").distinct()
 
 
 def meetings(members: DataFrame) -> DataFrame:
@@ -317,23 +319,25 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
                 run = shingles(body, hashes)
                 if len(run):
                     picked = samples(*weighted(run, shares.value))
-                    bands = band_keys(picked)
-                    made.append((doc, xxhash.xxh3_128_hexdigest(run.tobytes()), len(run), bands, np.array(bands[:BANDS]).tobytes(),
+                    made.append((doc, xxhash.xxh3_128_digest(run.tobytes()), len(run), band_keys(picked),
                                  (picked >> np.uint64(56)).astype(np.uint8).tobytes()))
                 else:
-                    made.append((doc, None, 0, None, None, None))
-            yield pd.DataFrame(made, columns=["doc", "copy", "size", "bands", "keys", "sketch"])
+                    made.append((doc, None, 0, None, None))
+            yield pd.DataFrame(made, columns=["doc", "copy", "size", "bands", "sketch"])
 
-    signed = materialized(spark, rows.mapInPandas(sign, f"doc {kind}, copy string, size int, bands array<bigint>, keys binary, sketch binary"))
+    signed = materialized(spark, rows.mapInPandas(sign, f"doc {kind}, copy binary, size int, bands array<bigint>, sketch binary")
+                          .withColumn("at", F.monotonically_increasing_id()))
+    # Each text has a number, ``at``, and so has its smallest key: ``first``, which texts with the same key share.
     firsts = materialized(spark, signed.where("copy is not null and doc is not null").groupBy("copy").agg(
-        F.min("doc").alias("first"), *[F.first(c).alias(c) for c in ("size", "bands", "keys", "sketch")]))
+        F.min(F.struct("doc", "at")).alias("least"), *[F.first(c).alias(c) for c in ("size", "bands", "sketch")])
+        .select("copy", "least.*", "size", "bands", "sketch").withColumn("first", F.min("at").over(Window.partitionBy("doc"))))
     buckets = firsts.select("first", F.explode("bands").alias("band"))
     ends = materialized(spark, buckets.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high"))
                         .where("low <> high"))
     near_ends = materialized(spark, buckets.join(ends, "band").select(
         F.col("first").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
         .select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).distinct())
-    pairs = materialized(spark, agreeing(near_ends, firsts.select("first", "sketch"), kind))
+    pairs = materialized(spark, agreeing(near_ends, firsts.select("first", "doc", "sketch"), kind))
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _Hashes()
@@ -358,20 +362,24 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
                 links = []
         yield pd.DataFrame(links, columns=["a", "b"])
 
-    texts = marked(rows, pairs.select(F.explode(F.array("a", "b")).alias("doc")))
-    links = materialized(spark, pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-                         .mapInPandas(verify, f"a {kind}, b {kind}"))
+    texts = marked(rows, pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")))
+    links = materialized(spark, pairs.join(texts.toDF("doc_a", "text_a"), "doc_a").join(texts.toDF("doc_b", "text_b"), "doc_b")
+                         .mapInPandas(verify, "a bigint, b bigint"))
     roots = connected_components(links)
     # Equal double bands imply equal single ones, so these hold all pairs.
     members = firsts.join(roots, F.col("first") == F.col("node"), "left").select(
-        "copy", "first", F.coalesce("root", "first").alias("root"), F.explode(F.slice("bands", 1, BANDS)).alias("band"))
-    apart = materialized(spark, members_still_apart(members, firsts.select("copy", "size", "sketch", "keys"), kind))
+        "at", "first", F.coalesce("root", "first").alias("root"), F.explode(F.slice("bands", 1, BANDS)).alias("band"))
+    signatures = firsts.select("at", "size", "sketch", F.slice("bands", 1, BANDS).alias("keys"))
+    apart = materialized(spark, members_still_apart(members, signatures))
     if not apart.isEmpty():
-        texts = marked(rows, apart.select(F.col("first").alias("doc")))
-        met = meetings(apart).join(texts.toDF("first", "text"), "first").select("band", "meeting", "first", "root", "text")
-        joined = met.repartition("band", "meeting").sortWithinPartitions("band", "meeting").mapInPandas(join_groups, f"a {kind}, b {kind}")
+        named = materialized(spark, apart.select("first").distinct().join(firsts.select("first", "doc").distinct(), "first"))
+        texts = marked(rows, named.select("doc")).join(named, "doc").select("first", "text")
+        met = meetings(apart).join(texts, "first").select("band", "meeting", "first", "root", "text")
+        joined = met.repartition("band", "meeting").sortWithinPartitions("band", "meeting").mapInPandas(join_groups, "a bigint, b bigint")
         roots = connected_components(links.unionByName(materialized(spark, joined)))
-    classes = materialized(spark, firsts.select("copy", "first").join(roots, F.col("first") == F.col("node"), "left")
-                           .select("copy", F.coalesce("root", "first").alias("class_id")))
+    smallest = roots.join(firsts, F.col("first") == F.col("node")).groupBy("root").agg(F.min("doc").alias("class_id"))
+    classes = materialized(spark, firsts.select("copy", "first", "doc").join(
+        roots.join(smallest, "root").select("node", "class_id"), F.col("first") == F.col("node"), "left")
+        .select("copy", F.coalesce("class_id", "doc").alias("class_id")))
     return signed.select("doc", "copy").join(classes, "copy", "left").select(
         F.col("doc").alias(key), F.coalesce("class_id", "doc").alias("class_id"))

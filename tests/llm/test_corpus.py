@@ -97,6 +97,23 @@ def test_different_texts_of_one_template_may_share_a_key(spark):
     assert {r["class_id"] for r in found if r["doc_id"] in (3, 99)} == {3}
 
 
+def test_buckets_do_not_repeat_long_keys(spark, monkeypatch):
+    rng, kept = random.Random(9), []
+    texts = [" ".join(words(rng, 80)) for _ in range(20)]
+    rows = [(f"{i:02}{'k' * 500}", t) for i, t in enumerate([*texts, *[f"{t} end" for t in texts]])]
+
+    def measured(session, frame, materialized=near_duplicates.materialized):
+        out = materialized(session, frame)
+        strings = [F.coalesce(F.length(c), F.lit(0)) for c, kind in out.dtypes if kind == "string"]
+        kept.append(out.agg(F.sum(sum(strings, F.lit(0)))).first()[0] or 0)
+        return out
+
+    monkeypatch.setattr(near_duplicates, "materialized", measured)
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id string, text string"))
+    assert {r["doc_id"][:2]: r["class_id"][:2] for r in found.collect()} == {f"{i:02}": f"{i % 20:02}" for i in range(40)}
+    assert max(kept) <= 2 * sum(len(key) for key, _ in rows)
+
+
 def test_workers_remember_a_limited_number_of_words():
     hashes = near_duplicates._Hashes()
     most = 0
